@@ -1,0 +1,50 @@
+"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and the fully qualified path on it."""
+    raw = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = raw.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(raw)
+
+
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, which need not exist."""
+    return hadoop_path(spark, path)[1].toUri().toString()
+
+
+def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute URIs of the files and folders that a path or glob pattern names."""
+    file_system, path = hadoop_path(spark, pattern)
+    return [match.getPath().toUri().toString() for match in file_system.globStatus(path) or []]
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, path = hadoop_path(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its missing parents."""
+    file_system, path = hadoop_path(spark, folder)
+    if not file_system.mkdirs(path):
+        raise OSError(f"could not create {folder}")
+
+
+def create_marker(spark: SparkSession, file: str) -> None:
+    """Create an empty file, failing if it exists."""
+    file_system, path = hadoop_path(spark, file)
+    file_system.create(path, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, path = hadoop_path(spark, source)
+    if not file_system.rename(path, hadoop_path(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")

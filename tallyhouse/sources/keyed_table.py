@@ -1,0 +1,118 @@
+"""A Parquet table with one row per key that can be updated without ever being half written.
+
+Plain Parquet cannot be changed in place, so each write goes to a new numbered folder and counts
+only once an empty marker file names it. The marker also names the load that was written. A load
+is therefore either applied and recorded, or neither, wherever a run stops::
+
+    table/0000000001/part-...parquet
+    table/0000000002/part-...parquet
+    table/_commits/0000000001.full.2024-01
+    table/_commits/0000000002.changes.2024-02
+
+One job at a time may write to a table; any number may read it.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.sources.filesystem import create_marker, list_names
+
+_FULL = "full"
+_CHANGES = "changes"
+
+
+class _Commit(NamedTuple):
+    version: int
+    kind: str
+    load: str
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """The table at ``path``, with the columns of the DDL text ``schema``; empty until written.
+
+    After ``max_changes`` upserts in a row, the next one writes the whole table again, which
+    keeps reads from slowing down.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str]
+    max_changes: int = 16
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose key is in ``keys``."""
+        live = _live(self._commits())
+        rows = self._rows(live)
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
+        return (self._newest(rows) if len(live) > 1 else rows).select(self._columns())
+
+    def has_load(self, load: str) -> bool:
+        """Whether a write under this load name has been completed."""
+        return any(commit.load == load for commit in self._commits())
+
+    def replace(self, rows: DataFrame, load: str = "unnamed") -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself."""
+        self._commit(rows, _FULL, load, _next_version(self._commits()))
+
+    def upsert(self, rows: DataFrame, load: str = "unnamed") -> None:
+        """Update the keys in ``rows``, which has one row per key, and insert the new ones."""
+        commits = self._commits()
+        live, version = _live(commits), _next_version(commits)
+        if sum(commit.kind == _CHANGES for commit in live) < self.max_changes:
+            self._commit(rows, _CHANGES, load, version)
+        else:
+            merged = self._newest(self._rows(live).unionByName(self._stamped(rows, version)))
+            self._commit(merged, _FULL, load, version)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that new reads no longer use, for a retention policy to dispose of."""
+        commits = self._commits()
+        superseded = commits[: len(commits) - len(_live(commits))]
+        return [self._folder(commit.version) for commit in superseded]
+
+    def _commit(self, rows: DataFrame, kind: str, load: str, version: int) -> None:
+        self._stamped(rows, version).write.mode("overwrite").parquet(self._folder(version))
+        marker = f"{version:010d}.{kind}.{quote(load, safe='')}"
+        create_marker(self.spark, f"{self.path}/_commits/{marker}")
+
+    def _commits(self) -> list[_Commit]:
+        markers = (name.split(".", 2) for name in list_names(self.spark, f"{self.path}/_commits"))
+        return [_Commit(int(version), kind, unquote(load)) for version, kind, load in markers]
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{version:010d}"
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).fieldNames()
+
+    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
+        folders = [self._folder(commit.version) for commit in commits]
+        return self.spark.read.schema(f"{self.schema}, _version int").parquet(*folders)
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.select(*self._columns(), F.lit(version).alias("_version"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in self.key]
+        return rows.groupBy(*self.key).agg(
+            *(F.max_by(name, "_version").alias(name) for name in values)
+        )
+
+
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The last full write and the changes after it."""
+    last_full = max((at for at, commit in enumerate(commits) if commit.kind == _FULL), default=0)
+    return commits[last_full:]
+
+
+def _next_version(commits: list[_Commit]) -> int:
+    return commits[-1].version + 1 if commits else 1

@@ -1,0 +1,43 @@
+"""Checks that replacing an output folder cannot destroy what a job reads or has just written."""
+
+import os
+from collections.abc import Sequence
+from itertools import combinations, product
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.errors import OutputOverlapError
+from tallyhouse.sources.filesystem import matching_uris, to_uri
+
+
+def require_separate(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
+    """Refuse an output that is, holds or lies inside an input or another output.
+
+    An output inside an input folder would be read as input by the next run.
+    """
+    sources = [uri for path in inputs for uri in (to_uri(spark, path), *matching_uris(spark, path))]
+    targets = [to_uri(spark, path) for path in outputs]
+    for target, other in [*product(targets, sources), *combinations(targets, 2)]:
+        here, there = _location(target), _location(other)
+        if here.is_relative_to(there) or there.is_relative_to(here):
+            raise OutputOverlapError(f"the output {target} overlaps {other}")
+
+
+def require_unread(df: DataFrame, *outputs: str) -> None:
+    """Refuse outputs that overlap each other, or that are or hold a file which ``df`` reads."""
+    require_separate(df.sparkSession, [], outputs)
+    targets = {output: _location(to_uri(df.sparkSession, output)) for output in outputs}
+    for file, (output, target) in product(df.inputFiles(), targets.items()):
+        if _location(file).is_relative_to(target):
+            raise OutputOverlapError(f"the output {output} holds the input {file}")
+
+
+def _location(uri: str) -> PurePosixPath:
+    """One spelling per place, whatever escapes, ports or local links the URI goes through."""
+    parts = urlsplit(uri)
+    path = unquote(parts.path)
+    if parts.scheme == "file":
+        path = os.path.realpath(path)
+    return PurePosixPath(parts.scheme, f"{parts.username}@{parts.hostname}", path.lstrip("/"))

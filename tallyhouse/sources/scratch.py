@@ -1,0 +1,60 @@
+"""Intermediate data, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+Data there outlives any executor. Each use gets a new folder with a random name, and those
+folders are the only ones that this library ever removes.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.errors import MissingSharedFolderError
+from tallyhouse.sources.filesystem import hadoop_path, make_folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared folder. Only a local session falls back to this machine's disk."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return f"file://{tempfile.gettempdir()}"
+    raise MissingSharedFolderError(
+        f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach"
+    )
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Create a folder that lasts until the application ends, for data that is read lazily."""
+    folder = f"{shared_folder(spark).rstrip('/')}/tallyhouse-{label}-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Create a scratch folder and remove it as soon as the ``with`` block ends."""
+    folder = scratch_folder(spark, label)
+    file_system, path = hadoop_path(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a scratch table and read it back, without its lineage.
+
+    Unlike a checkpoint, a Parquet table tells the planner its true size and can be read one
+    column at a time.
+    """
+    table = f"{scratch_folder(df.sparkSession, label)}/table"
+    df.write.parquet(table)
+    return df.sparkSession.read.schema(df.schema).parquet(table)
