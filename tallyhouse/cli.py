@@ -92,7 +92,8 @@ def _seller_reports(add: AddCommand) -> None:
         ("seller-ranking", "busiest first, ties by seller", CountOrder.COUNT_DESC_KEY_ASC),
         ("sellers-by-count-asc", "quietest first", CountOrder.COUNT_ASC),
     ):
-        command = add(name, f"invoices per seller, {how}", ["inputs", "output"], partial(run, order))
+        summary = f"invoices per seller, {how}"
+        command = add(name, summary, ["inputs", "output"], partial(run, order))
         command.add_argument("--single-file", action="store_true", help="write just one file")
 
 
@@ -111,7 +112,7 @@ def _category_reports(add: AddCommand) -> None:
         ("top-categories-named", "largest first", CountOrder.COUNT_DESC_KEY_DESC),
         ("top-categories-by-id", "in id order", CountOrder.KEY),
     ):
-        _add_k(add(name, f"the largest categories with names, {how}", paths, partial(run_named, order)))
+        _add_k(add(name, f"the named top categories, {how}", paths, partial(run_named, order)))
 
 
 def _loads(add: AddCommand) -> None:
@@ -143,11 +144,11 @@ def _loads(add: AddCommand) -> None:
 
 def _exports(add: AddCommand) -> None:
     def invoices(spark: SparkSession, args: Namespace) -> None:
-        exports.export_invoices_by_seller(text.scan_invoices(spark, args.inputs), args.output)
+        exports.export_invoices_by_seller(text.scan_lines(spark, args.inputs), args.output)
 
     def books(spark: SparkSession, args: Namespace) -> None:
         names = text.scan_categories(spark, args.categories, on_bad="drop")
-        exports.export_books_with_names(records.parse_books(_lines(spark, args)), names, args.output)
+        exports.export_books_with_names(text.scan_lines(spark, args.inputs), names, args.output)
 
     def merge(spark: SparkSession, args: Namespace) -> None:
         stored_reports.write_merged_counts(_lines(spark, args), args.output, args.quarantine)
@@ -157,12 +158,9 @@ def _exports(add: AddCommand) -> None:
         stored_reports.write_sorted_per_file(counts, args.output)
 
     add("export-invoices", "all invoices in seller order", ["inputs", "output"], invoices)
-    for name, summary, paths, run in (
-        ("export-books", "all records with category names", ["categories", "output"], books),
-        ("merge-counts", "add up stored reports", ["output", "quarantine"], merge),
-        ("sort-counts", "sort each stored report by rising count", ["output"], sort),
-    ):
-        _add_archived(add(name, summary, ["inputs", *paths], run))
+    add("export-books", "all records with names", ["inputs", "categories", "output"], books)
+    _add_archived(add("merge-counts", "add up reports", ["inputs", "output", "quarantine"], merge))
+    _add_archived(add("sort-counts", "sort each report by count", ["inputs", "output"], sort))
 
 
 def _updates(add: AddCommand) -> None:
@@ -214,7 +212,8 @@ def _streams(add: AddCommand) -> None:
         ("stream-weekly-categories", "seven-day top tens", categories.keep_weekly_top_categories),
         ("stream-category-books", "books per category", categories.keep_current_category_counts),
     ):
-        commands.append(add(name, f"keep {kept} current", ["line_table", "folder"], partial(run, job)))
+        summary = f"keep {kept} current"
+        commands.append(add(name, summary, ["line_table", "folder"], partial(run, job)))
     for command in commands:
         command.add_argument("--every", help="keep running with this interval, e.g. '5 minutes'")
         command.add_argument("--files-per-batch", type=int, help="most files to take at a time")

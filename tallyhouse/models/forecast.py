@@ -25,7 +25,7 @@ def forecast_week(invoices: DataFrame, week_end: date | None) -> DataFrame:
     """``forecast_cnt`` of the seven landing days up to ``week_end``, for sellers known before.
 
     Only earlier invoices are learned from. ``actual_cnt`` and ``previous_cnt``, the counts of
-    that week and the one before, are there to judge the forecast once the week is over.
+    that week and the one before, are there to score the forecast once the week is over.
     """
     history = materialize(_weekly_counts(invoices, week_end), "weeks")
     return history.select(

@@ -40,7 +40,8 @@ def activity_segments(invoices: DataFrame, segments: int = 4, min_invoices: int
 
 
 def _best_model(profiles: DataFrame, segments: int) -> KMeansModel:
-    k_means = KMeans(k=segments, featuresCol="profile", predictionCol="segment", tol=1e-3)
+    # Only the row solver copes with fewer distinct profiles than segments.
+    k_means = KMeans(k=segments, featuresCol="profile", predictionCol="segment", solver="row")
     models = [k_means.setSeed(seed).fit(profiles) for seed in SEEDS]
     return min(models, key=lambda model: model.summary.trainingCost)
 

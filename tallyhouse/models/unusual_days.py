@@ -34,7 +34,7 @@ MAX_DELAY_DAYS = 90
 def unusual_seller_days(invoices: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """One row per flagged seller and ``day``, with ``kind``, ``cnt``, ``usual_cnt`` and ``score``.
 
-    A silence is judged as a whole: each of its ``run_days`` days carries the score of the run.
+    A silence is classified as a whole: each of its ``run_days`` days carries the score of the run.
     """
     days = materialize(_with_usual_count(_daily_counts(invoices)), "seller-days")
     flagged = _bursts_and_dips(days, min_score).unionByName(_silences(days, min_score))

@@ -75,7 +75,7 @@ def _trace(nodes: DataFrame, totals: Sequence[str]) -> DataFrame:
     )
     state = materialize(start, "hierarchy")
     while not state.where(F.col("head").isNull()).isEmpty():
-        state = materialize(_add_totals_from_below(_double(state), state, totals), "hierarchy")
+        state = materialize(_add_from_below(_double(state), state, totals), "hierarchy")
     return state
 
 
@@ -84,7 +84,7 @@ def _double(state: DataFrame) -> DataFrame:
         F.col("code").alias("ancestor"),
         *(F.col(name).alias(f"above_{name}") for name in ("ancestor", "least", "head")),
     )
-    # The same least code on two stretches in a row means that the way went round its ring.
+    # The same least code on two stretches in a row means that the way has circled a ring.
     ring_head = F.when(F.col("least") == F.col("above_least"), F.col("least"))
     moved = state.join(above, "ancestor").withColumns(
         {
@@ -96,7 +96,7 @@ def _double(state: DataFrame) -> DataFrame:
     return state.where(F.col("ancestor").isNull()).unionByName(moved.select(state.columns))
 
 
-def _add_totals_from_below(doubled: DataFrame, state: DataFrame, totals: Sequence[str]) -> DataFrame:
+def _add_from_below(doubled: DataFrame, state: DataFrame, totals: Sequence[str]) -> DataFrame:
     if not totals:
         return doubled
     from_below = state.groupBy(F.col("ancestor").alias("code")).agg(

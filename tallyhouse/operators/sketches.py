@@ -84,7 +84,9 @@ def heavy_keys(df: DataFrame, key: str, share: float, error: float) -> DataFrame
     return estimates.where(F.col("est_cnt") >= cut * F.col("total"))
 
 
-def repeatable_sample(df: DataFrame, row_id: Sequence[str], fraction: float, seed: int) -> DataFrame:
+def repeatable_sample(
+    df: DataFrame, row_id: Sequence[str], fraction: float, seed: int
+) -> DataFrame:
     """Each row on its own with probability ``fraction``, drawn by a hash of its identity.
 
     Unlike ``DataFrame.sample``, the draw does not depend on how the rows are partitioned.

@@ -1,58 +1,64 @@
-"""Text exports of every invoice and every book record, for systems that read flat files."""
+"""Text exports of every invoice and every book record, for systems that read flat files.
+
+Both take raw lines, from a line table or a scan of text files. The columns beside ``line`` say
+where a line came from, and are used to spread a crowded key over many tasks.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup_skewed
 from tallyhouse.operators.rows import format_row
-from tallyhouse.sources.records import parse_invoices
+from tallyhouse.sources.records import parse_books, parse_invoices
 from tallyhouse.sources.records_sql import BOOKS, INVOICES, NAMES
 from tallyhouse.sources.scratch import scratch_folder, temporary_folder
 from tallyhouse.sources.sinks import sink_overwrite
-from tallyhouse.sources.tables import read_books, read_categories, read_invoices
+from tallyhouse.sources.tables import read_categories, read_lines
 from tallyhouse.sources.text import scan_report
 
+EXPORTED_BOOK_COLUMNS = ("book_id", "title", "category_id", "category_name")
+
 
-def export_invoices_by_seller(invoices: DataFrame, output: str) -> None:
+def export_invoices_by_seller(lines: DataFrame, output: str) -> None:
     """Replace ``output`` with the original invoice lines, ordered by seller and then by text.
 
-    The part files in name order form the export. A busy seller simply spans several of them.
+    The part files in name order form the export. A busy seller simply spans several of them,
+    and so do the copies of a much repeated line.
     """
-    # Copies of one line look the same in any order; telling them apart lets tasks share them.
-    order = ["seller_code", "line", F.monotonically_increasing_id()]
-    sink_overwrite(invoices.select("line"), output, order)
-
+    order = ["seller_code", "line", F.hash(*_origin(lines))]
+    sink_overwrite(parse_invoices(lines), output, order, columns=["line"])
 
-def books_with_names(books: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every record with its ``category_name`` and its ``export_line``.
 
-    The line is book id, title, category id and name between tabs; a missing name reads ``null``.
-    """
-    row_id = ["file_path", "line_no"]
-    named = lookup_skewed(books, categories, "category_id", "category_name", row_id)
-    exported = ["book_id", "title", "category_id", "category_name"]
-    lines = format_row(named, exported, name="export_line")
-    return lines.select(*row_id, "category_id", "category_name", "export_line")
+def books_with_names(lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every record with its ``category_name`` and its tab-separated ``export_line``."""
+    books = parse_books(lines)
+    named = lookup_skewed(books, categories, "category_id", "category_name", _origin(lines))
+    return format_row(named, EXPORTED_BOOK_COLUMNS, name="export_line")
 
 
-def export_books_with_names(books: DataFrame, categories: DataFrame, output: str) -> DataFrame:
+def export_books_with_names(lines: DataFrame, categories: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` with one named line per record, in any order, and return the records."""
-    named = books_with_names(books, categories)
-    sink_overwrite(named.select("export_line"), output)
+    named = books_with_names(lines, categories)
+    sink_overwrite(named, output, columns=["export_line"])
     return named
 
 
+def _origin(lines: DataFrame) -> list[str]:
+    return lines.drop("line").columns
+
+
 def query_export_invoices_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written export of all invoices in seller order, line by line."""
     with temporary_folder(spark, "invoice-export") as output:
-        export_invoices_by_seller(read_invoices(spark, data_dir), output)
+        export_invoices_by_seller(read_lines(spark, data_dir, "invoice_lines"), output)
         return parse_invoices(scan_report(spark, output)).select("pos", "seller_code", "line")
 
 
 def query_export_books_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported book record with its category name."""
-    books, categories = read_books(spark, data_dir), read_categories(spark, data_dir)
-    return export_books_with_names(books, categories, scratch_folder(spark, "book-export"))
+    lines, categories = read_lines(spark, data_dir, "book_lines"), read_categories(spark, data_dir)
+    named = export_books_with_names(lines, categories, scratch_folder(spark, "book-export"))
+    return named.select("file_path", "line_no", "category_id", "category_name", "export_line")
 
 
 INVOICES_BY_SELLER_SQL = f"""

@@ -4,7 +4,7 @@ A *load* is a set of newly landed lines with a name of its own, such as its mont
 load can be offered again, after a stop or by mistake, and still counts once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import day_of
@@ -68,8 +68,7 @@ def apply_daily_load(invoices: DataFrame, folder: str, load: str) -> None:
     _replace_partitions(by_day.withColumn("load", F.lit(load)), f"{folder}/loads", "load")
 
     per_load = invoices.sparkSession.read.schema(_PER_LOAD_SCHEMA).parquet(f"{folder}/loads")
-    # The list has at most one entry per calendar day, and as a literal it reaches the scan.
-    touched = per_load.where(F.col("load") == load).agg(F.collect_set("issue_day")).first()[0]
+    touched = _issue_days(per_load.where(F.col("load") == load))
     days = (
         per_load.where(F.col("issue_day").isin(touched))
         .groupBy("issue_day", "seller_code")
@@ -78,6 +77,16 @@ def apply_daily_load(invoices: DataFrame, folder: str, load: str) -> None:
     _replace_partitions(days.hint("rebalance", "issue_day"), f"{folder}/daily", "issue_day")
 
 
+def _issue_days(counts: DataFrame) -> list[Column]:
+    """The distinct days as literals, which unlike a join let the scan skip files.
+
+    The calendar bounds the list. The days travel as text, since Python dates before 1583 do not
+    survive the way back into Spark.
+    """
+    days = counts.agg(F.collect_set("issue_day").cast("array<string>")).first()[0]
+    return [F.lit(day).cast("date") for day in days]
+
+
 def _replace_partitions(rows: DataFrame, table: str, column: str) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(column).parquet(table)

@@ -11,9 +11,9 @@ from tallyhouse.sources.tables import read_invoices, read_lines
 
 def invoice_file_audit(lines: DataFrame) -> DataFrame:
     """Per file: how many lines are blank, short, long or accepted, and how many lack a seller."""
-    judged = INVOICE.split(lines).withColumn("status", INVOICE.status())
+    classified = INVOICE.split(lines).withColumn("status", INVOICE.status())
     status = F.col("status")
-    return judged.groupBy("file_path").agg(
+    return classified.groupBy("file_path").agg(
         F.count("*").alias("n_lines"),
         *(
             F.count_if(status == name).alias(f"n_{name}")

@@ -15,7 +15,7 @@ from tallyhouse.sources.records import (
     BOOK,
     INVOICE,
     Layout,
-    judge_counts,
+    classify_counts,
     parse_books,
     parse_invoices,
 )
@@ -66,7 +66,7 @@ def stored_count_table(lines: DataFrame, strict: bool = True) -> DataFrame:
 
     A strict run fails on the first line that is not ``ok``; a lenient one returns them all.
     """
-    counts = judge_counts(lines)
+    counts = classify_counts(lines)
     if strict:
         complaint = F.format_string("%s, line %d: %s", "file_path", "line_no", "status")
         counts = require_rows(counts, F.col("status") == "ok", "fail", complaint)

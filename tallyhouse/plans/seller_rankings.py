@@ -44,8 +44,9 @@ def seller_rank_changes(invoices: DataFrame, stored_counts: DataFrame) -> DataFr
     current = count_by_key(invoices, "seller_code").withColumn("is_stored", F.lit(False))
     stored = merge_counts(stored_counts, "seller_code").withColumn("is_stored", F.lit(True))
     # Both rankings come out of one sort.
-    both = with_position(current.unionByName(stored), BUSIEST_FIRST.of("seller_code"), ["is_stored"])
-    placed = with_shared_place(both, ["is_stored", "cnt"])
+    both = current.unionByName(stored)
+    numbered = with_position(both, BUSIEST_FIRST.of("seller_code"), within=["is_stored"])
+    placed = with_shared_place(numbered, ["is_stored", "cnt"])
     then, now = F.col("is_stored"), ~F.col("is_stored")
     sellers = placed.groupBy("seller_code").agg(
         F.max(F.when(now, F.col("cnt"))).alias("cnt"),

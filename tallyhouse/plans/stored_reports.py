@@ -4,17 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import sum_of_counts
+from tallyhouse.operators.lookup import lookup_skewed
 from tallyhouse.operators.ordering import CountOrder, sort_within_partitions
 from tallyhouse.operators.positions import with_position
 from tallyhouse.operators.rows import format_row
 from tallyhouse.sources.overlap import require_unread
-from tallyhouse.sources.records import judge_counts, parse_counts
+from tallyhouse.sources.records import classify_counts, parse_counts
 from tallyhouse.sources.records_sql import STORED_COUNTS
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.sinks import replace_table, sink_overwrite
 from tallyhouse.sources.tables import read_lines, read_stored_counts
 
-LINES_PER_PART = 20_000_000
+LINES_PER_PART = 5_000_000
 
 # The order of a file is checked in stretches of this many line numbers.
 STRETCH_LINES = 16_384
@@ -36,9 +37,9 @@ def write_merged_counts(lines: DataFrame, output: str, quarantine: str) -> DataF
     Lines without a valid count replace the ``quarantine`` table.
     """
     require_unread(lines, output, quarantine)
-    broken = judge_counts(lines).where(F.col("status") != "ok")
+    broken = classify_counts(lines).where(F.col("status") != "ok")
     replace_table(broken.select(*lines.columns, F.col("status").alias("reason")), quarantine)
-    totals = merged_counts(parse_counts(lines, on_bad="drop"))
+    totals = materialize(merged_counts(parse_counts(lines, on_bad="drop")), "totals")
     sink_overwrite(totals.select("seller_code", "cnt"), output, CountOrder.KEY.of("seller_code"))
     return totals
 
@@ -59,8 +60,9 @@ def write_sorted_per_file(
     """
     require_unread(counts, output)
     ranked = sorted_per_file(counts)
-    part = F.floor((F.col("pos") - 1) / lines_per_part)
-    parts = ranked.repartitionByRange("file_path", part).withColumn("report", _folder_name())
+    folders = ranked.select("file_path").distinct().withColumn("report", _folder_name())
+    placed = lookup_skewed(ranked, folders, "file_path", "report", row_id=["line_no"])
+    parts = placed.repartitionByRange("report", F.floor((F.col("pos") - 1) / lines_per_part))
     text = format_row(sort_within_partitions(parts, "report", "pos"), ["seller_code", "cnt"])
     (
         text.select("report", "line")
@@ -78,9 +80,9 @@ def count_file_audit(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> Da
     ``by_code``, ``by_count_desc`` and ``by_count_asc`` look at the valid lines only, and all
     hold for a report with fewer than two.
     """
-    judged = judge_counts(lines)
+    classified = classify_counts(lines)
     valid = F.col("status") == "ok"
-    per_code = judged.groupBy("file_path", "seller_code").agg(
+    per_code = classified.groupBy("file_path", "seller_code").agg(
         F.count_if(valid).alias("n_valid"), F.count_if(~valid).alias("n_invalid")
     )
     sizes = per_code.groupBy("file_path").agg(
@@ -88,7 +90,7 @@ def count_file_audit(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> Da
         F.sum("n_invalid").alias("n_invalid"),
         F.count_if(F.col("n_valid") > 1).alias("n_repeated_codes"),
     )
-    orders = _kept_orders(judged.where(valid), stretch_lines)
+    orders = _kept_orders(classified.where(valid), stretch_lines)
     return sizes.join(orders, "file_path", "left").fillna(True)
 
 

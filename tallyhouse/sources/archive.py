@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.periods import month_of
 from tallyhouse.sources.filesystem import list_names, make_folder
 from tallyhouse.sources.overlap import require_separate
-from tallyhouse.sources.scratch import scratch_folder, temporary_folder
+from tallyhouse.sources.scratch import PARQUET_OPTIONS, scratch_folder, temporary_folder
 from tallyhouse.sources.sinks import sink_tsv
 from tallyhouse.sources.tables import read_line_table
 from tallyhouse.sources.text import Paths, as_list, scan_landed_lines
@@ -57,7 +57,8 @@ def as_monthly_loads(lines: DataFrame) -> Iterator[dict[str, str]]:
     spark = lines.sparkSession
     with temporary_folder(spark, "loads") as folder:
         loads = f"{folder}/lines"
-        lines.withColumn("month", month_of("landed_at")).write.partitionBy("month").parquet(loads)
+        by_month = lines.withColumn("month", month_of("landed_at"))
+        by_month.write.options(**PARQUET_OPTIONS).partitionBy("month").parquet(loads)
         yield {
             name.removeprefix("month=").removesuffix("-01"): f"{loads}/{name}"
             for name in list_names(spark, loads)

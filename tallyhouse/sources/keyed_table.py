@@ -53,7 +53,7 @@ class KeyedTable:
         rows = self._rows(live)
         if keys is not None:
             rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
-        return (self._newest(rows) if len(live) > 1 else rows).select(self._columns())
+        return self._conformed(self._newest(rows) if len(live) > 1 else rows)
 
     def has_load(self, load: str) -> bool:
         """Whether a write under this load name has been completed."""
@@ -91,15 +91,15 @@ class KeyedTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/{version:010d}"
 
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
 
     def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
         folders = [self._folder(commit.version) for commit in commits]
         return self.spark.read.schema(f"{self.schema}, _version int").parquet(*folders)
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.select(*self._columns(), F.lit(version).alias("_version"))
+        return self._conformed(rows).withColumn("_version", F.lit(version))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.key]

@@ -45,8 +45,8 @@ class Layout:
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """All other lines as they came, with the ``reason`` for setting them aside."""
-        judged = self.split(lines).select(*lines.columns, self.status().alias("reason"))
-        return judged.where(F.col("reason") != "accepted")
+        classified = self.split(lines).select(*lines.columns, self.status().alias("reason"))
+        return classified.where(F.col("reason") != "accepted")
 
     def status(self) -> Column:
         """Whether a split line is ``accepted``, ``blank``, ``short`` or ``long``."""
@@ -101,7 +101,7 @@ def parse_counts(lines: DataFrame, on_bad: OnBad = "fail") -> DataFrame:
     return parse_count(COUNT.split(lines), "cnt", on_bad)
 
 
-def judge_counts(lines: DataFrame) -> DataFrame:
+def classify_counts(lines: DataFrame) -> DataFrame:
     """Every count line with its ``status``: ``ok``, ``short`` or ``bad_count``.
 
     ``seller_code`` is null on short lines, and ``cnt`` on all that are not ok.

@@ -16,13 +16,16 @@ from tallyhouse.sources.filesystem import hadoop_path, make_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let many tasks share a scratch file, even one that a single task wrote.
+PARQUET_OPTIONS = {"parquet.block.size": 8 * 1024 * 1024}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session falls back to this machine's disk."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if spark.sparkContext.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
     raise MissingSharedFolderError(
         f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach"
@@ -55,6 +58,16 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, a Parquet table tells the planner its true size and can be read one
     column at a time.
     """
-    table = f"{scratch_folder(df.sparkSession, label)}/table"
-    df.write.parquet(table)
-    return df.sparkSession.read.schema(df.schema).parquet(table)
+    return _store(df, scratch_folder(df.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table is removed when the ``with`` block ends."""
+    with temporary_folder(df.sparkSession, label) as folder:
+        yield _store(df, folder)
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    df.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/table")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")

@@ -7,7 +7,7 @@ that the folder holds none of its input.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import format_row
@@ -20,22 +20,30 @@ MAX_ORDERED_FILES = 100_000
 
 
 def sink_tsv(
-    df: DataFrame, path: str, order_by: Sequence[str | Column] = (), single_file: bool = False
+    df: DataFrame,
+    path: str,
+    order_by: Sequence[str | Column] = (),
+    single_file: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> None:
-    """Write all columns as tab-separated lines to a folder that does not exist yet.
+    """Write ``columns``, by default all, as tab-separated lines to a folder that is not there yet.
 
     With ``order_by``, the part files taken in name order form one sorted text. ``single_file``
     gives the same text in one file, which one task has to write.
     """
-    _write_text(df, path, order_by, single_file, mode="errorifexists")
+    _text_writer(df, order_by, single_file, columns).text(path)
 
 
 def sink_overwrite(
-    df: DataFrame, path: str, order_by: Sequence[str | Column] = (), single_file: bool = False
+    df: DataFrame,
+    path: str,
+    order_by: Sequence[str | Column] = (),
+    single_file: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> None:
     """Like :func:`sink_tsv`, but replace all that the folder holds, a stopped run's files too."""
     require_unread(df, path)
-    _write_text(df, path, order_by, single_file, mode="overwrite")
+    _text_writer(df, order_by, single_file, columns).mode("overwrite").text(path)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -45,12 +53,14 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _write_text(
-    df: DataFrame, path: str, order_by: Sequence[str | Column], single_file: bool, mode: str
-) -> None:
-    lines = format_row(_arrange(df, order_by, single_file), df.columns)
-    text = lines.select(_keep_leading_mark(F.col("line")))
-    text.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
+def _text_writer(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    single_file: bool,
+    columns: Sequence[str] | None,
+) -> DataFrameWriter:
+    lines = format_row(_arrange(df, order_by, single_file), columns or df.columns)
+    return lines.select(_keep_leading_mark(F.col("line"))).write.option("maxRecordsPerFile", 0)
 
 
 def _arrange(df: DataFrame, order_by: Sequence[str | Column], single_file: bool) -> DataFrame:

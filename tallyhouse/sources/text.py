@@ -22,8 +22,11 @@ def as_list(paths: Paths) -> list[str]:
 
 
 def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row per line, blank and repeated ones included: ``file_path`` (a URI) and ``line``."""
-    return _scan(spark, paths).select("file_path", "line")
+    """One row per ``line``, blank and repeated ones included, with where it was read.
+
+    ``file_path`` is a URI, and ``split_start`` is the byte at which the reading task began.
+    """
+    return _scan(spark, paths).drop("changed_at")
 
 
 def scan_folders(spark: SparkSession, folders: Mapping[str, Paths]) -> DataFrame:
@@ -76,7 +79,7 @@ def scan_report(spark: SparkSession, folder: str) -> DataFrame:
 
     The report is read at once, so the result stays valid when the folder is replaced later.
     """
-    lines = _scan(spark, folder).drop("changed_at")
+    lines = scan_lines(spark, folder)
     numbered = number_blocks(lines, ["file_path", "split_start"], [], "pos", one_per_split=True)
     return numbered.select("pos", "line")
 

@@ -11,9 +11,10 @@ from tallyhouse.plans.category_reports import LARGEST_FIRST
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.records import parse_books
 from tallyhouse.sources.records_sql import BOOKS, CATEGORY_COUNTS, NAMES
+from tallyhouse.sources.scratch import temporary_table
 from tallyhouse.sources.tables import ARRIVAL_ORDER, ARRIVAL_SCHEMA, read_categories, read_lines
 from tallyhouse.streaming.runner import replay
-from tallyhouse.streaming.steps import add_once, computed_once, daily_counts, run_updates
+from tallyhouse.streaming.steps import add_once, daily_counts, run_updates
 
 WINDOW_DAYS = 7
 
@@ -66,8 +67,8 @@ def keep_weekly_top_categories(
     days = KeyedTable(spark, f"{folder}/days", schema, ["day", "category_id"])
     lists = weekly_top_table(spark, folder)
 
-    def store(changed: DataFrame, _: int) -> None:
-        with computed_once(changed):
+    def store(batch: DataFrame, _: int) -> None:
+        with temporary_table(batch, "batch") as changed:
             days.upsert(changed)
             touched = changed.select(_window_starts()).distinct()
             counts = (
@@ -100,8 +101,8 @@ def keep_current_category_counts(lines: DataFrame, folder: str, every: str | Non
     books = KeyedTable(spark, f"{folder}/books", schema, ["book_id"])
     counts = _book_counts_table(spark, folder)
 
-    def store(latest: DataFrame, batch_id: int) -> None:
-        with computed_once(latest):
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(batch, "batch") as latest:
             add_once(counts, _net_moves(leaving=books.read(latest), entering=latest), batch_id)
             books.upsert(latest)
 

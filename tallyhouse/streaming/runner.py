@@ -13,12 +13,13 @@ from tallyhouse.sources.scratch import scratch_folder, temporary_folder
 from tallyhouse.sources.tables import LINE_SCHEMA
 
 # Used where the session has not chosen otherwise. State grows with sellers and invoice numbers,
-# so it is kept off the heap; and no job here has output that waits for an empty batch.
+# so it is kept off the heap, and its rows are not counted, which would cost a read per write.
+# No job here has output that waits for an empty batch.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 

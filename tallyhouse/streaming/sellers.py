@@ -13,7 +13,7 @@ from tallyhouse.sources.records import parse_invoices
 from tallyhouse.sources.records_sql import INVOICES
 from tallyhouse.sources.tables import LINE_SCHEMA, read_lines
 from tallyhouse.streaming.runner import replay, run_streams
-from tallyhouse.streaming.steps import add_once, computed_once, daily_counts, run_updates
+from tallyhouse.streaming.steps import add_once, daily_counts, run_updates
 
 # An invoice is on time if it lands at most this many days of 24 hours after it was issued.
 ON_TIME_DAYS = 3
@@ -91,8 +91,7 @@ def keep_distinct_seller_counts(lines: DataFrame, folder: str, every: str | None
             F.count_if(numbered & F.col("is_new")).alias("n_numbered"),
             F.sum(F.when(numbered, 0).otherwise(F.col("cnt"))).alias("n_unnumbered"),
         )
-        with computed_once(increments):
-            add_once(table, increments, batch_id)
+        add_once(table, increments, batch_id)
 
     run_updates(seen, store, folder, every)
 

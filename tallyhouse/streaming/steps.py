@@ -1,7 +1,6 @@
 """Steps that several streaming jobs share."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import utc_day, utc_midnight
 from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.scratch import temporary_table
 from tallyhouse.streaming.runner import run_streams
 
 
@@ -42,23 +42,9 @@ def daily_counts(rows: DataFrame, day: Column, key: str, open_days: int) -> Data
 def add_once(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:
     """Add a batch's increments, one row per key, to stored counts, unless it was added before."""
     load = f"batch-{batch_id}"
-    if table.has_load(load):
-        return
-    counts = [name for name in increments.columns if name not in table.key]
-    both = table.read(increments).unionByName(increments)
-    table.upsert(both.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in counts)), load)
-
-
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute all of a batch now and hold it for several uses.
-
-    Its lineage stays, so a lost executor only causes recomputation. Computing it also commits
-    the stream's state, which must happen even if the result turns out to be stored already.
-    """
-    batch.persist()
-    try:
-        batch.count()
-        yield batch
-    finally:
-        batch.unpersist()
+    sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.key]
+    # Computing a batch also commits the stream's state, so even a repeated one is computed.
+    with temporary_table(increments, "batch") as added:
+        if not table.has_load(load):
+            both = table.read(added).unionByName(added)
+            table.upsert(both.groupBy(*table.key).agg(*sums), load)
