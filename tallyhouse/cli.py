@@ -165,11 +165,11 @@ def _exports(add: AddCommand) -> None:
 
 def _updates(add: AddCommand) -> None:
     def totals(spark: SparkSession, args: Namespace) -> None:
-        invoices = records.parse_invoices(_lines(spark, args))
+        invoices = records.parse_invoices(_lines(spark, args, numbered=False))
         incremental_counts.apply_seller_load(invoices, args.folder, args.load)
 
     def daily(spark: SparkSession, args: Namespace) -> None:
-        invoices = records.parse_invoices(_lines(spark, args))
+        invoices = records.parse_invoices(_lines(spark, args, numbered=False))
         incremental_counts.apply_daily_load(invoices, args.folder, args.load)
 
     def catalog(spark: SparkSession, args: Namespace) -> None:
@@ -232,10 +232,10 @@ def _add_archived(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
-def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
+def _lines(spark: SparkSession, args: Namespace, numbered: bool = True) -> DataFrame:
     if args.archived:
         return read_line_table(spark, *args.inputs)
-    return text.scan_landed_lines(spark, args.inputs)
+    return (text.scan_numbered_lines if numbered else text.scan_lines)(spark, args.inputs)
 
 
 def _paths(args: Namespace, kinds: dict[str, str]) -> list[str]:

@@ -26,6 +26,7 @@ def utc_midnight(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
-def utc_day(instant: Column) -> Column:
-    """The date of an instant in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+def utc_clock(instant: Column) -> Column:
+    """What the UTC clock shows at an instant, as a timestamp without time zone."""
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch

@@ -1,26 +1,29 @@
 """Suggesting a book's section from its title, so that records with unusable ids can be counted.
 
-The model is multinomial naive Bayes on the words of the title. It is fitted from word counts
-that each task adds up first, and it predicts row by row without a shuffle.
+The model is multinomial naive Bayes on the words of the title. Words are hashed, so its size
+is fixed and no vocabulary is gathered. It is fitted in one pass and predicts without a shuffle.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.category_ids import section_of
+from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_books
 
 # Books whose id ends in one of these digits are never learned from, so they can test the model.
 HELD_OUT_ENDINGS = ("0", "5")
 
-# With at most 100 sections, this bounds the model at about 100 MB.
-VOCABULARY_SIZE = 2**17
+WORD_FORM = r"[\p{L}\p{M}\p{N}]+"
 
-SMOOTHING = 0.3
+# With at most 100 sections, this bounds the model at about 50 MB.
+WORD_BUCKETS = 2**16
+
+SMOOTHING = 0.1
 
 
 def predict_sections(books: DataFrame) -> DataFrame:
@@ -28,19 +31,40 @@ def predict_sections(books: DataFrame) -> DataFrame:
 
     The prediction is null only if there was no record to learn from.
     """
-    records = materialize(
-        books.select(
-            "file_path",
-            "line_no",
-            section_of(F.col("category_id")).alias("section"),
-            F.right("book_id", F.lit(1)).isin(*HELD_OUT_ENDINGS).alias("held_out"),
-            _words(F.col("title")).alias("words"),
-        ),
-        "titles",
+    return _predict(_titles(books))
+
+
+def section_totals(books: DataFrame) -> DataFrame:
+    """Per section: ``cnt`` records by their id and ``n_suggested`` more by their title.
+
+    ``hit_rate`` says how far to trust the suggestions: it is the share of held-out records put
+    into this section that really belong there, or null if there were none.
+    """
+    titles = _titles(books)
+    is_right = (F.col("section") == F.col("predicted_section")).cast("int")
+    suggested = (
+        _predict(titles)
+        .groupBy("predicted_section")
+        .agg(
+            F.count_if(F.col("section").isNull()).alias("n_suggested"),
+            F.avg(is_right).alias("hit_rate"),
+        )
+        .withColumnRenamed("predicted_section", "section")
     )
-    is_training = F.col("section").isNotNull() & ~F.col("held_out")
-    training, asked = records.where(is_training), records.where(~is_training)
+    known = count_by_key(titles.where(F.col("section").isNotNull()), "section")
+    return known.join(suggested, "section", "full").fillna(0, ["cnt", "n_suggested"])
+
+
+def _titles(books: DataFrame) -> DataFrame:
+    """The few columns that fitting and predicting need, parsed once."""
+    section = section_of(F.col("category_id")).alias("section")
+    held_out = F.right("book_id", F.lit(1)).isin(*HELD_OUT_ENDINGS).alias("held_out")
+    return materialize(books.select("file_path", "line_no", "title", section, held_out), "titles")
+
 
+def _predict(titles: DataFrame) -> DataFrame:
+    is_training = F.col("section").isNotNull() & ~F.col("held_out")
+    training, asked = titles.where(is_training), titles.where(~is_training)
     sections = sorted(training.agg(F.collect_set("section")).first()[0])
     predicted = F.lit(None).cast("string")
     if sections:
@@ -49,31 +73,21 @@ def predict_sections(books: DataFrame) -> DataFrame:
     return asked.select("file_path", "line_no", "section", predicted.alias("predicted_section"))
 
 
-def section_accuracy(predictions: DataFrame) -> DataFrame:
-    """Per true section: its held-out records and the share of them that is predicted right."""
-    is_right = (F.col("predicted_section") == F.col("section")).cast("int")
-    return (
-        predictions.where(F.col("section").isNotNull())
-        .groupBy("section")
-        .agg(F.count("*").alias("n_records"), F.avg(is_right).alias("accuracy"))
-    )
-
-
-def _words(title: Column) -> Column:
-    """The title's words in lower case. Having none is itself a word, the empty one."""
-    words = F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
-
-
 def _fit(training: DataFrame, sections: list[str]) -> PipelineModel:
     label = F.array_position(F.lit(sections), F.col("section")) - 1
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=SMOOTHING),
+        RegexTokenizer(inputCol="title", outputCol="words", pattern=WORD_FORM, gaps=False),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
+        NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol=""),
     ]
-    return Pipeline(stages=stages).fit(training.select("words", label.alias("label")))
+    return Pipeline(stages=stages).fit(training.select("title", label.alias("label")))
 
 
 def query_predict_book_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested sections for the held-out records and for those with an unusable category id."""
     return predict_sections(read_books(spark, data_dir))
+
+
+def query_section_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per section, including those placed there by their title."""
+    return section_totals(read_books(spark, data_dir))

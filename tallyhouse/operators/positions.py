@@ -31,8 +31,7 @@ def with_position(
 
 def number_sorted(df: DataFrame, within: Sequence[str] = (), name: str = "pos") -> DataFrame:
     """Like :func:`with_position`, for rows that have just been sorted, by ``within`` first."""
-    numbered = number_blocks(_with_block(df), ["_block"], within, name, one_per_split=not within)
-    return numbered.drop("_block")
+    return number_blocks(_with_block(df), ["_block"], within, name).drop("_block")
 
 
 def with_running_total(df: DataFrame, order: Sequence[str | Column], value: str) -> DataFrame:
@@ -70,20 +69,19 @@ def with_shared_place(
 
 
 def number_blocks(
-    df: DataFrame, block: Sequence[str], within: Sequence[str], name: str, one_per_split: bool
+    df: DataFrame, block: Sequence[str], within: Sequence[str] = (), name: str = "pos"
 ) -> DataFrame:
     """Number rows from 1 by their ``block`` columns, then by their present order in the block.
 
     The rows of one block and one value of ``within`` must lie together in one partition.
-    ``one_per_split`` states that there is only one such run per partition or file split. Their
-    summaries are then no larger than the job's own list of splits, and are broadcast.
     """
     keys = [*within, *block]
     rows = _freeze(df)
     runs = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
     shift = _sum_before("_rows", block, within) + 1 - F.col("_first")
-    shifts = runs.select(*keys, shift.alias("_shift"))
-    shifted = _attach(rows, F.broadcast(shifts) if one_per_split else shifts, keys)
+    # Once stored, their size is known, so Spark broadcasts the shifts whenever they are few.
+    shifts = materialize(runs.select(*keys, shift.alias("_shift")), "shifts")
+    shifted = _attach(rows, shifts, keys)
     return shifted.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 

@@ -38,6 +38,25 @@ def book_field_profile(lines: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def shifted_book_records(lines: DataFrame) -> DataFrame:
+    """Book lines whose category id has slipped to another position, by a lost or an extra field.
+
+    ``category_id`` is the first well-formed id in the line and ``field_index`` its position.
+    ``counted_as`` is what the reports take for the id, or null where they drop the line.
+    """
+    records = BOOK.split(lines).withColumnRenamed("category_id", "counted_as")
+    in_place = F.coalesce(is_well_formed(F.col("counted_as")), F.lit(False))
+    found_at = F.array_position(F.transform("fields", is_well_formed), True) - 1
+    suspects = records.where(~in_place).withColumn("field_index", found_at.cast("int"))
+    return suspects.where(F.col("field_index") >= 0).select(
+        "file_path",
+        "line_no",
+        "field_index",
+        F.get("fields", "field_index").alias("category_id"),
+        "counted_as",
+    )
+
+
 def category_list_audit(list_lines: DataFrame, edit_lines: DataFrame) -> DataFrame:
     """One row per line and problem in the category list and its edits.
 
@@ -92,6 +111,11 @@ def query_book_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return book_field_profile(lines, read_categories(spark, data_dir))
 
 
+def query_shifted_book_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book lines that are dropped or miscounted because their fields have shifted."""
+    return shifted_book_records(read_lines(spark, data_dir, "book_lines"))
+
+
 def query_category_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the category list and its edits that would stop a job or give doubtful names."""
     return category_list_audit(
@@ -115,6 +139,16 @@ SELECT field_index, count(*) AS n_values, count(*) FILTER (cell = '') AS n_empty
        count(*) FILTER (category_id <> '') AS n_category_ids
 FROM cells LEFT JOIN names ON cell = category_id GROUP BY field_index"""
 
+SHIFTED_BOOK_RECORDS_SQL = f"""
+WITH cells AS (
+    SELECT file_path, line_no, (generate_subscripts(f, 1) - 1)::INTEGER AS field_index,
+           unnest(f) AS category_id, f[11] AS counted_as
+    FROM {BOOK_FIELDS})
+SELECT * FROM cells WHERE {WELL_FORMED_ID}
+WINDOW same_line AS (PARTITION BY file_path, line_no)
+QUALIFY field_index = min(field_index) OVER same_line
+    AND NOT bool_or(field_index = 10) OVER same_line"""
+
 CATEGORY_LIST_AUDIT_SQL = f"""
 WITH entries AS (
     SELECT *, coalesce(f[1], '') AS category_id, f[2] AS name,

@@ -1,12 +1,19 @@
-"""How far the seller reports can be trusted: the lines they drop and those they count twice."""
+"""How far the seller reports can be trusted: lines dropped, doubled, misspelt or late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.periods import day_of, month_label, month_of
 from tallyhouse.operators.aggregates import count_by_key
-from tallyhouse.sources.records import INVOICE
-from tallyhouse.sources.records_sql import INVOICE_FIELDS, INVOICES
-from tallyhouse.sources.tables import read_invoices, read_lines
+from tallyhouse.operators.lookup import lookup_skewed
+from tallyhouse.sources.records import INVOICE, dated
+from tallyhouse.sources.records_sql import INVOICE_FIELDS, INVOICES, SELLERS
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import ARRIVAL_ORDER, read_invoices, read_lines
+
+# The printable ASCII characters, and their full-width forms in the same order.
+ASCII = "".join(map(chr, range(0x21, 0x7F)))
+FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
 
 def invoice_file_audit(lines: DataFrame) -> DataFrame:
@@ -44,6 +51,71 @@ def seller_repeat_counts(invoices: DataFrame) -> DataFrame:
     )
 
 
+def net_seller_totals(invoices: DataFrame) -> DataFrame:
+    """Per seller: invoices and money as reported, and net of resent and corrected invoices.
+
+    Of the lines with one number, only the last to arrive is in the net figures. Lines without a
+    number cannot be matched, so all of them are. Malformed amounts add nothing.
+    """
+    own_group = F.when(F.col("invoice_no") == "", F.struct("file_path", "line_no"))
+    numbers = invoices.groupBy("seller_code", "invoice_no", own_group).agg(
+        F.count("*").alias("cnt"),
+        F.sum("amount").alias("amount"),
+        F.max_by("amount", F.struct(*ARRIVAL_ORDER)).alias("last_amount"),
+    )
+
+    def total(amount: str) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
+
+    return numbers.groupBy("seller_code").agg(
+        F.sum("cnt").alias("cnt"),
+        F.count("*").alias("net_cnt"),
+        total("amount").alias("total_amount"),
+        total("last_amount").alias("net_amount"),
+    )
+
+
+def seller_code_variants(invoices: DataFrame) -> DataFrame:
+    """Codes that look like another spelling of a busier code, and so split a seller's count.
+
+    One row per variant with its ``cnt``, beside the ``usual_code`` and its ``usual_cnt``.
+    """
+    counts = count_by_key(invoices, "seller_code").withColumn("core", _core(F.col("seller_code")))
+    spellings = materialize(counts, "spellings").where(F.col("core") != "")
+    is_clean = (F.col("seller_code") == F.col("core")).alias("is_clean")
+    busiest = F.max(F.struct("cnt", is_clean, "seller_code"))
+    cores = spellings.groupBy("core").agg(busiest.alias("usual"), F.count("*").alias("n_codes"))
+    split_up = cores.where(F.col("n_codes") > 1)
+    matched = lookup_skewed(spellings, split_up, "core", "usual", row_id=["seller_code"])
+    return matched.select(
+        "seller_code",
+        "cnt",
+        F.col("usual.seller_code").alias("usual_code"),
+        F.col("usual.cnt").alias("usual_cnt"),
+    ).where(F.col("seller_code") != F.col("usual_code"))
+
+
+def landing_delays(invoices: DataFrame) -> DataFrame:
+    """Per landing month: dated invoices by the days from issue to landing.
+
+    ``share_landed`` is the share with at most that delay, which shows how long a day's counts
+    stay incomplete. The window runs over one row per delay, not over invoices.
+    """
+    delay = F.datediff(day_of("landed_at"), day_of("issued_at")).alias("delay_days")
+    counts = count_by_key(dated(invoices), month_of("landed_at").alias("month"), delay)
+    month = Window.partitionBy("month")
+    share = F.sum("cnt").over(month.orderBy("delay_days")) / F.sum("cnt").over(month)
+    return counts.select(
+        month_label("month").alias("landed_month"), "delay_days", "cnt", share.alias("share_landed")
+    )
+
+
+def _core(code: Column) -> Column:
+    """A code in narrow capitals, cut at any tab or ``#``, without stray marks at its ends."""
+    narrow = F.translate(code, FULL_WIDTH + ASCII, ASCII.upper() * 2)
+    return F.regexp_extract(narrow, r"[A-Z0-9](?:[^\t#]*[A-Z0-9])?", 0)
+
+
 def query_invoice_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each invoice file the reports drop, and why."""
     return invoice_file_audit(read_lines(spark, data_dir, "invoice_lines"))
@@ -54,6 +126,21 @@ def query_seller_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_repeat_counts(read_invoices(spark, data_dir))
 
 
+def query_net_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's invoices and money, with only the last version of every invoice counted."""
+    return net_seller_totals(read_invoices(spark, data_dir))
+
+
+def query_seller_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller codes that differ from a busier one only in case, width or stray characters."""
+    return seller_code_variants(read_invoices(spark, data_dir))
+
+
+def query_invoice_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days invoices take to land, month by month."""
+    return landing_delays(read_invoices(spark, data_dir))
+
+
 INVOICE_FILE_AUDIT_SQL = f"""
 SELECT file_path, count(*) AS n_lines, count(*) FILTER (len(f) = 0) AS n_blank,
        count(*) FILTER (len(f) BETWEEN 1 AND 5) AS n_short, count(*) FILTER (len(f) > 6) AS n_long,
@@ -68,3 +155,35 @@ SELECT seller_code, count(*) AS cnt, count(DISTINCT f) AS n_distinct,
        count(DISTINCT nullif(invoice_no, '')) FILTER (f <> least_version) AS n_conflicts
 FROM (SELECT *, min(f) OVER (PARTITION BY seller_code, invoice_no) AS least_version FROM invoices)
 GROUP BY seller_code"""
+
+NET_SELLER_TOTALS_SQL = f"""
+WITH {INVOICES},
+versions AS (
+    SELECT *, invoice_no = '' OR lead(line_no) OVER arrival IS NULL AS is_last FROM invoices
+    WINDOW arrival AS (PARTITION BY seller_code, invoice_no ORDER BY landed_at, file_path, line_no))
+SELECT seller_code, count(*) AS cnt, count(*) FILTER (is_last) AS net_cnt,
+       coalesce(sum(amount), 0)::DECIMAL(28, 2) AS total_amount,
+       coalesce(sum(amount) FILTER (is_last), 0)::DECIMAL(28, 2) AS net_amount
+FROM versions GROUP BY seller_code"""
+
+SELLER_CODE_VARIANTS_SQL = rf"""
+WITH {SELLERS},
+spellings AS (
+    SELECT *, translate(seller_code, $q${FULL_WIDTH + ASCII}$q$, $q${ASCII.upper() * 2}$q$) AS caps,
+           regexp_extract(caps, '[A-Z0-9]([^\t#]*[A-Z0-9])?') AS core
+    FROM sellers)
+SELECT seller_code, cnt, first_value(seller_code) OVER alike AS usual_code,
+       first_value(cnt) OVER alike AS usual_cnt
+FROM spellings WHERE core <> ''
+WINDOW alike AS (PARTITION BY core ORDER BY cnt DESC, seller_code = core DESC, seller_code DESC)
+QUALIFY seller_code <> usual_code"""
+
+LANDING_DELAYS_SQL = f"""
+WITH {INVOICES},
+counts AS (
+    SELECT strftime(landed_at, '%Y-%m') AS landed_month,
+           (landed_at::DATE - issued_at::DATE)::INTEGER AS delay_days, count(*) AS cnt
+    FROM invoices WHERE issued_at IS NOT NULL GROUP BY 1, 2)
+SELECT *, sum(cnt) OVER (PARTITION BY landed_month ORDER BY delay_days)
+          / sum(cnt) OVER (PARTITION BY landed_month) AS share_landed
+FROM counts"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import count_by_key
+from tallyhouse.operators.lookup import lookup_skewed
 from tallyhouse.operators.rows import union_inputs
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_lines
@@ -42,6 +43,29 @@ def resent_files(lines: DataFrame, line_hash: Callable[[str], Column] = F.xxhash
             return union_inputs(*copies).select("file_path", "original_path", "n_lines")
 
 
+def overlapping_files(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Files that mostly repeat an earlier one, such as a delivery sent again but cut short.
+
+    Each distinct non-blank line is credited to the first file that held it, so files are never
+    compared in pairs. A file is returned with each ``source_path`` that was first for at least
+    ``min_share`` of its ``n_distinct`` lines, ``n_shared`` of them.
+    """
+    landings = lines.groupBy("file_path").agg(F.min("landed_at").alias("first_landed"))
+    texts = lines.where(F.trim("line") != "")
+    dated = lookup_skewed(texts, landings, "file_path", "first_landed", row_id=["line_no"])
+    holdings = materialize(dated.select("line", "first_landed", "file_path").distinct(), "lines")
+
+    first = F.min(F.struct("first_landed", "file_path"))["file_path"]
+    per_line = holdings.groupBy("line").agg(first.alias("source_path"), F.count("*").alias("files"))
+    repeated = materialize(per_line.where(F.col("files") > 1), "repeated-lines")
+    credited = lookup_skewed(holdings, repeated, "line", "source_path", row_id=["file_path"])
+
+    shares = credited.groupBy("file_path", "source_path").agg(F.count("*").alias("n_shared"))
+    sizes = holdings.groupBy("file_path").agg(F.count("*").alias("n_distinct"))
+    from_others = shares.where(F.col("source_path") != F.col("file_path")).join(sizes, "file_path")
+    return from_others.where(F.col("n_shared") >= min_share * F.col("n_distinct"))
+
+
 def _later_files(files: DataFrame) -> DataFrame:
     """The files that are not the first with their fingerprint, with that first one's path."""
     first = F.min(F.struct("landed_at", "file_path"))["file_path"]
@@ -70,6 +94,11 @@ def query_resent_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return resent_files(read_lines(spark, data_dir, "invoice_lines"))
 
 
+def query_overlapping_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice files of which half or more had been delivered before in one other file."""
+    return overlapping_files(read_lines(spark, data_dir, "invoice_lines"))
+
+
 RESENT_FILES_SQL = """
 WITH files AS (
     SELECT file_path, min(landed_at) AS landed_at, count(*) AS n_lines,
@@ -80,3 +109,16 @@ SELECT file_path,
            AS original_path,
        n_lines
 FROM files QUALIFY file_path <> original_path"""
+
+OVERLAPPING_FILES_SQL = """
+WITH holdings AS (
+    SELECT DISTINCT file_path, line, min(landed_at) OVER (PARTITION BY file_path) AS first_landed
+    FROM invoice_lines QUALIFY trim(line, ' ') <> ''),
+credited AS (
+    SELECT file_path, count(*) OVER (PARTITION BY file_path) AS n_distinct,
+           first_value(file_path) OVER (PARTITION BY line ORDER BY first_landed, file_path)
+               AS source_path
+    FROM holdings)
+SELECT file_path, source_path, count(*) AS n_shared, n_distinct
+FROM credited WHERE source_path <> file_path
+GROUP BY file_path, source_path, n_distinct HAVING 2 * n_shared >= n_distinct"""

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import sum_of_counts
-from tallyhouse.operators.lookup import lookup_skewed
 from tallyhouse.operators.ordering import CountOrder, sort_within_partitions
 from tallyhouse.operators.positions import with_position
 from tallyhouse.operators.rows import format_row
@@ -60,9 +59,8 @@ def write_sorted_per_file(
     """
     require_unread(counts, output)
     ranked = sorted_per_file(counts)
-    folders = ranked.select("file_path").distinct().withColumn("report", _folder_name())
-    placed = lookup_skewed(ranked, folders, "file_path", "report", row_id=["line_no"])
-    parts = placed.repartitionByRange("report", F.floor((F.col("pos") - 1) / lines_per_part))
+    part = F.floor((F.col("pos") - 1) / lines_per_part)
+    parts = ranked.withColumn("report", _folder_name()).repartitionByRange("report", part)
     text = format_row(sort_within_partitions(parts, "report", "pos"), ["seller_code", "cnt"])
     (
         text.select("report", "line")
@@ -131,9 +129,9 @@ def _chain_pieces(pieces: DataFrame, whole: list[str], order: str) -> DataFrame:
 
 
 def _folder_name() -> Column:
-    """A short, safe folder name that resembles the report's path and is unique to it."""
-    readable = F.regexp_replace(F.right("file_path", F.lit(120)), "[^A-Za-z0-9.-]", "_")
-    return F.concat_ws("-", readable, F.md5("file_path"))
+    """The end of the report's path, short enough for any file system, and a hash of all of it."""
+    ending = F.replace(F.right("file_path", F.lit(50)), F.lit("/"), F.lit("_"))
+    return F.concat_ws("-", ending, F.hex(F.xxhash64("file_path")))
 
 
 def query_merge_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,3 +16,8 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallyhouse")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")

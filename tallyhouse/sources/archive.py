@@ -15,7 +15,7 @@ from tallyhouse.sources.overlap import require_separate
 from tallyhouse.sources.scratch import PARQUET_OPTIONS, scratch_folder, temporary_folder
 from tallyhouse.sources.sinks import sink_tsv
 from tallyhouse.sources.tables import read_line_table
-from tallyhouse.sources.text import Paths, as_list, scan_landed_lines
+from tallyhouse.sources.text import Paths, as_list, scan_numbered_lines
 
 
 def archive_text_files(spark: SparkSession, inputs: Paths, table: str) -> None:
@@ -25,7 +25,7 @@ def archive_text_files(spark: SparkSession, inputs: Paths, table: str) -> None:
     """
     require_separate(spark, as_list(inputs), [table])
     make_folder(spark, table)
-    lines = scan_landed_lines(spark, inputs)
+    lines = scan_numbered_lines(spark, inputs)
     files = lines.select("file_path").distinct()
     known = read_line_table(spark, table).join(files, "file_path", "left_semi")
     lines.join(known, ["file_path", "line_no"], "left_anti").write.mode("append").parquet(table)

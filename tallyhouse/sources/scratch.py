@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MissingSharedFolderError
+from tallyhouse.session import is_local
 from tallyhouse.sources.filesystem import hadoop_path, make_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise MissingSharedFolderError(
         f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach"
@@ -50,6 +51,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
     finally:
         file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

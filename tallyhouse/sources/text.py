@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.periods import utc_clock
 from tallyhouse.operators.positions import number_blocks
 from tallyhouse.operators.rows import OnBad, union_inputs
 from tallyhouse.sources.records import parse_books, parse_categories, parse_counts, parse_invoices
@@ -22,11 +23,19 @@ def as_list(paths: Paths) -> list[str]:
 
 
 def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row per ``line``, blank and repeated ones included, with where it was read.
+    """One row per ``line``, blank and repeated ones included, with where it came from.
 
-    ``file_path`` is a URI, and ``split_start`` is the byte at which the reading task began.
+    ``file_path`` is a URI and ``split_start`` the byte at which the reading task began.
+    ``landed_at`` is the time the file was last changed, on the UTC clock.
     """
-    return _scan(spark, paths).drop("changed_at")
+    # Spark alone would read a hidden file whose name holds "=", taking it for a partition.
+    text = spark.read.text(as_list(paths), recursiveFileLookup=True, pathGlobFilter="[!_.]*")
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        utc_clock(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        F.col("value").alias("line"),
+    )
 
 
 def scan_folders(spark: SparkSession, folders: Mapping[str, Paths]) -> DataFrame:
@@ -61,17 +70,14 @@ def scan_counts(
     return counts.select(F.col("seller_code").alias(key), "cnt")
 
 
-def scan_landed_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Text files in the shape of a line table, so that every job can run on them.
+def scan_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Text files in the shape of a line table, for the jobs that need ``line_no``.
 
-    ``line_no`` counts each file's lines from 1, also where many tasks share a large file.
-    ``landed_at`` is the time the file was last changed, on the UTC clock.
+    Each file's lines count from 1, also where many tasks share a large file. This costs one
+    scratch copy of the lines.
     """
-    since_epoch = F.col("changed_at") - F.timestamp_seconds(F.lit(0))
-    landed_at = F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
-    lines = _scan(spark, paths)
-    numbered = number_blocks(lines, ["split_start"], ["file_path"], "line_no", one_per_split=True)
-    return numbered.select("file_path", "line_no", landed_at.alias("landed_at"), "line")
+    numbered = number_blocks(scan_lines(spark, paths), ["split_start"], ["file_path"], "line_no")
+    return numbered.select("file_path", "line_no", "landed_at", "line")
 
 
 def scan_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,17 +85,5 @@ def scan_report(spark: SparkSession, folder: str) -> DataFrame:
 
     The report is read at once, so the result stays valid when the folder is replaced later.
     """
-    lines = scan_lines(spark, folder)
-    numbered = number_blocks(lines, ["file_path", "split_start"], [], "pos", one_per_split=True)
-    return numbered.select("pos", "line")
-
-
-def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
-    # Spark alone would read a hidden file whose name holds "=", taking it for a partition.
-    text = spark.read.text(as_list(paths), recursiveFileLookup=True, pathGlobFilter="[!_.]*")
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_modification_time").alias("changed_at"),
-        F.col("value").alias("line"),
-    )
+    lines = scan_lines(spark, folder).drop("landed_at")
+    return number_blocks(lines, ["file_path", "split_start"]).select("pos", "line")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.errors import OutOfOrderStreamError
+from tallyhouse.session import is_local
 from tallyhouse.sources.archive import as_monthly_loads
 from tallyhouse.sources.filesystem import move
 from tallyhouse.sources.scratch import scratch_folder, temporary_folder
@@ -45,7 +46,7 @@ def run_streams(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     with ExitStack() as started:
         running = []
-        with _session_defaults(spark, STREAM_DEFAULTS):
+        with _stream_defaults(spark):
             for name, writer in writers.items():
                 checkpoint = f"{folder}/checkpoints/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -83,8 +84,12 @@ def _has_finished(query: StreamingQuery) -> bool:
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream keeps those that it started with."""
+    defaults = dict(STREAM_DEFAULTS)
+    if is_local(spark):
+        # Each partition opens a state store of its own, and Spark would make 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.periods import utc_day, utc_midnight
+from tallyhouse.functions.periods import utc_clock, utc_midnight
 from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.scratch import temporary_table
@@ -36,7 +36,7 @@ def daily_counts(rows: DataFrame, day: Column, key: str, open_days: int) -> Data
     timed = rows.select(utc_midnight(day).alias("midnight"), key)
     open_rows = timed.withWatermark("midnight", f"{open_days} days")
     counts = count_by_key(open_rows, F.window("midnight", "1 day"), key)
-    return counts.select(utc_day(F.col("window.start")).alias("day"), key, "cnt")
+    return counts.select(utc_clock(F.col("window.start")).cast("date").alias("day"), key, "cnt")
 
 
 def add_once(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:

@@ -28,13 +28,12 @@ def daily_invoices(spark, counts_by_seller):
 
 
 def test_sections_of_held_out_books_are_mostly_right(spark, sample_dir):
-    predictions = sections.query_predict_book_section(spark, sample_dir)
+    predictions = rows(sections.query_predict_book_section(spark, sample_dir))
     asked = f"""WITH {BOOKS}
         SELECT file_path, line_no, CASE WHEN {WELL_FORMED_ID} THEN category_id[:2] END AS section
         FROM books WHERE section IS NULL OR book_id[-1] IN ('0', '5')"""
-    assert Counter(row[:3] for row in rows(predictions)) == Counter(sql_rows(asked, sample_dir))
-    _, sizes, accuracies = zip(*rows(sections.section_accuracy(predictions)))
-    assert np.average(accuracies, weights=sizes) >= 0.7
+    assert Counter(row[:3] for row in predictions) == Counter(sql_rows(asked, sample_dir))
+    assert np.mean([section == guess for *_, section, guess in predictions if section]) >= 0.7
 
 
 def test_held_out_books_are_not_learned_from(spark):
@@ -46,6 +45,8 @@ def test_held_out_books_are_not_learned_from(spark):
     predicted = rows(sections.predict_sections(books).orderBy("line_no"))
     expected = [*[("99", "07")] * 10, (None, "07"), (None, "41"), (None, "41")]
     assert [row[2:] for row in predicted] == expected
+    totals = sorted(rows(sections.section_totals(books)))
+    assert totals == [("07", 1, 1, 0.0), ("41", 2, 2, None), ("99", 10, 0, None)]
 
 
 @pytest.mark.parametrize(("titles", "expected"), [([], None), ([""], "41")])

@@ -26,6 +26,7 @@ from tallyhouse.streaming import categories, intake, sellers
 from tests.helpers import assert_matches_sql
 
 STATEMENTS = {
+    catalog_audits.query_shifted_book_records: catalog_audits.SHIFTED_BOOK_RECORDS_SQL,
     catalog_audits.query_book_field_profile: catalog_audits.BOOK_FIELD_PROFILE_SQL,
     catalog_audits.query_category_list_audit: catalog_audits.CATEGORY_LIST_AUDIT_SQL,
     catalog_audits.query_category_coverage: catalog_audits.CATEGORY_COVERAGE_SQL,
@@ -52,6 +53,9 @@ STATEMENTS = {
     intake.query_stream_invoice_intake: intake.INTAKE_SQL,
     invoice_audits.query_invoice_file_audit: invoice_audits.INVOICE_FILE_AUDIT_SQL,
     invoice_audits.query_seller_repeat_counts: invoice_audits.SELLER_REPEAT_COUNTS_SQL,
+    invoice_audits.query_net_seller_totals: invoice_audits.NET_SELLER_TOTALS_SQL,
+    invoice_audits.query_seller_code_variants: invoice_audits.SELLER_CODE_VARIANTS_SQL,
+    invoice_audits.query_invoice_landing_delays: invoice_audits.LANDING_DELAYS_SQL,
     line_views.query_scan_lines: line_views.INVOICE_TEXT_SQL,
     line_views.query_scan_invoices: line_views.SCANNED_INVOICES_SQL,
     line_views.query_scan_books: line_views.SCANNED_BOOKS_SQL,
@@ -83,6 +87,7 @@ STATEMENTS = {
     quick_counts.query_sort_within_partitions: quick_counts.STORED_COUNT_ROWS_SQL,
     quick_counts.query_top_k: quick_counts.TOP_BUYERS_SQL,
     resent_files.query_resent_invoice_files: resent_files.RESENT_FILES_SQL,
+    resent_files.query_overlapping_invoice_files: resent_files.OVERLAPPING_FILES_SQL,
     seller_rankings.query_lifetime_seller_ranking: seller_rankings.LIFETIME_SELLER_RANKING_SQL,
     seller_rankings.query_seller_cumulative_share: seller_rankings.SELLER_CUMULATIVE_SHARE_SQL,
     seller_rankings.query_seller_rank_changes: seller_rankings.SELLER_RANK_CHANGES_SQL,

@@ -19,8 +19,8 @@ from tallyhouse.sources.text import (
     scan_counts,
     scan_folders,
     scan_invoices,
-    scan_landed_lines,
     scan_lines,
+    scan_numbered_lines,
     scan_report,
 )
 from tests.helpers import (
@@ -78,7 +78,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     folder = write_text(tmp_path, a=range(1, 1001), b=range(1001, 1004), c=range(1004, 1500))
     with session_settings(spark, SMALL_SPLITS):
         assert scan_lines(spark, folder).select("split_start").distinct().count() > 3
-        per_file, throughout = scan_landed_lines(spark, folder), scan_report(spark, folder)
+        per_file, throughout = scan_numbered_lines(spark, folder), scan_report(spark, folder)
     assert sorted(rows(throughout)) == [(n, str(n)) for n in range(1, 1500)]
     before = {"a": 0, "b": 1000, "c": 1003}
     numbered = [(before[row.file_path[-1]] + row.line_no, row.line) for row in per_file.collect()]
