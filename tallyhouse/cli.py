@@ -195,28 +195,30 @@ def _updates(add: AddCommand) -> None:
 
 def _streams(add: AddCommand) -> None:
     def run(job: Callable[..., None], spark: SparkSession, args: Namespace) -> None:
-        lines = stream_lines(spark, args.line_table, args.files_per_batch)
-        job(lines, args.folder, every=args.every)
-
-    def run_top(spark: SparkSession, args: Namespace) -> None:
-        names = text.scan_categories(spark, args.categories, on_bad="drop")
-        run(partial(categories.keep_top_categories, categories=names), spark, args)
-
-    paths = ["line_table", "categories", "folder"]
-    commands = [add("stream-top-categories", "keep the named top ten current", paths, run_top)]
-    for name, kept, job in (
-        ("stream-intake", "the invoice table and its quarantine", intake.take_in_invoices),
-        ("stream-seller-counts", "seller counts", sellers.keep_seller_counts),
-        ("stream-daily-counts", "on-time daily counts", sellers.keep_daily_seller_counts),
-        ("stream-distinct-counts", "distinct invoice counts", sellers.keep_distinct_seller_counts),
-        ("stream-weekly-categories", "seven-day top tens", categories.keep_weekly_top_categories),
-        ("stream-category-books", "books per category", categories.keep_current_category_counts),
-    ):
-        summary = f"keep {kept} current"
-        commands.append(add(name, summary, ["line_table", "folder"], partial(run, job)))
-    for command in commands:
+        options = {"every": args.every}
+        if "categories" in args:
+            options["categories"] = text.scan_categories(spark, args.categories, on_bad="drop")
+        if "any_order" in args:
+            options["any_order"] = args.any_order
+        job(stream_lines(spark, args.line_table, args.files_per_batch), args.folder, **options)
+
+    def stream(name: str, kept: str, job: Callable[..., None], *lookups: str) -> ArgumentParser:
+        paths = ["line_table", *lookups, "folder"]
+        command = add(f"stream-{name}", f"keep {kept} current", paths, partial(run, job))
         command.add_argument("--every", help="keep running with this interval, e.g. '5 minutes'")
         command.add_argument("--files-per-batch", type=int, help="most files to take at a time")
+        return command
+
+    stream("intake", "the invoice table and its quarantine", intake.take_in_invoices)
+    stream("seller-counts", "seller counts", sellers.keep_seller_counts)
+    stream("distinct-counts", "distinct invoice counts", sellers.keep_distinct_seller_counts)
+    stream("top-categories", "the named top ten", categories.keep_top_categories, "categories")
+    stream("category-books", "books per category", categories.keep_current_category_counts)
+    for command in (
+        stream("daily-counts", "on-time daily counts", sellers.keep_daily_seller_counts),
+        stream("weekly-categories", "seven-day top tens", categories.keep_weekly_top_categories),
+    ):
+        command.add_argument("--any-order", action="store_true", help="never close a day")
 
 
 def _run_query(spark: SparkSession, args: Namespace) -> None:

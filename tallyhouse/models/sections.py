@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.category_ids import section_of
 from tallyhouse.operators.aggregates import count_by_key
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_books
 
@@ -80,7 +81,10 @@ def _fit(training: DataFrame, sections: list[str]) -> PipelineModel:
         HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
         NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol=""),
     ]
-    return Pipeline(stages=stages).fit(training.select("title", label.alias("label")))
+    # Every task sends one full vector of word counts per section, so use no more tasks than needed.
+    tasks = shuffle_partitions(training.sparkSession)
+    labelled = training.select("title", label.alias("label")).coalesce(tasks)
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def query_predict_book_section(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import one_value_per_key
+from tallyhouse.session import shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # What a hash table spends on each entry besides the text of its key and value.
 _ENTRY_OVERHEAD_BYTES = 64
 
+# Salts are hashed to tasks, so several per task are needed to even them out.
+_SALTS_PER_TASK = 4
+
 
 def lookup_left_join(
     left: DataFrame, dim: DataFrame, key: str, value: str, small_left: bool = False
@@ -62,7 +66,7 @@ def _salted_left_join(
     left: DataFrame, values: DataFrame, key: str, row_id: Sequence[str]
 ) -> DataFrame:
     """Join on (key, salt), copying each value only to the salts that its records use."""
-    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    salts = _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
     salted = left.withColumn("_salt", F.pmod(F.xxhash64(*row_id), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(values, key)
     return salted.join(copies, [key, "_salt"], "left")

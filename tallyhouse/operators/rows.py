@@ -47,12 +47,15 @@ def project_fields(
 def require_rows(df: DataFrame, sound: Column, on_bad: OnBad, complaint: Column) -> DataFrame:
     """Keep the ``sound`` rows. Others are dropped, or fail the job with ``complaint``.
 
-    The check is a filter, not a column, so that column pruning cannot remove it.
+    The error names the row's file and line where it has them. The check is a filter, not a
+    column, so that column pruning cannot remove it.
     """
     if on_bad == "drop":
         return df.where(sound)
     if on_bad == "fail":
-        return df.where(F.when(sound, True).otherwise(F.raise_error(complaint)))
+        origin = [name for name in ("file_path", "line_no") if name in df.columns]
+        error = F.raise_error(F.concat_ws(": ", *origin, complaint))
+        return df.where(F.when(sound, True).otherwise(error))
     raise ValueError(f"on_bad must be 'fail' or 'drop', not {on_bad!r}")
 
 

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The first level of merging: enough for the summaries of a million input splits.
+_MERGING_TASKS = 1000
+
 
 @dataclass(frozen=True)
 class CountMin:
@@ -67,20 +70,29 @@ def heavy_keys(df: DataFrame, key: str, share: float, error: float) -> DataFrame
     """The keys that hold at least ``share`` of the rows, with ``est_cnt`` and the exact ``total``.
 
     None under ``share - error`` is returned, and estimates are within ``error`` of the total.
-    Each task passes on one frequent-items summary, whose size depends on ``error`` alone.
+    Each task passes on one frequent-items summary, whose size depends on ``error`` alone. The
+    summaries are merged in two levels, so that no task has to take in all of them.
     """
     if not 0 < error < share <= 1:
         raise ValueError("need 0 < error < share <= 1")
+    candidates = math.ceil(1 / (share - error))
     # A summary of m items is off by at most 3.5 / m of the total, which here is under half the
     # allowed error. A cut halfway between the two shares is therefore safe on both sides.
-    tracked = math.ceil(8 / error)
+    items = F.lit(max(math.ceil(8 / error), candidates))
     cut = share - error / 2
-    candidates = math.ceil(1 / (share - error))
-    leaders = F.call_function(
-        "approx_top_k", F.col(key), F.lit(candidates), F.lit(max(tracked, candidates))
+
+    merger = F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS))
+    summaries = df.groupBy(merger).agg(
+        F.call_function("approx_top_k_accumulate", F.col(key), items).alias("summary"),
+        F.count("*").alias("total"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), items)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
+    # Without a grouping key, Spark's combine function fails on a task that received no summary.
+    overall = summaries.groupBy(F.lit("all")).agg(
+        leaders.alias("leaders"), F.sum("total").alias("total")
     )
-    summary = df.agg(leaders.alias("leaders"), F.count("*").alias("total"))
-    estimates = summary.select(F.inline("leaders").alias(key, "est_cnt"), "total")
+    estimates = overall.select(F.inline("leaders").alias(key, "est_cnt"), "total")
     return estimates.where(F.col("est_cnt") >= cut * F.col("total"))
 
 

@@ -16,7 +16,7 @@ from tallyhouse.operators.rows import parse_count, project_fields, split_fields
 from tallyhouse.sources.archive import as_text_folder
 from tallyhouse.sources.overlap import require_separate
 from tallyhouse.sources.records_sql import CATEGORY_COUNTS, NAMES
-from tallyhouse.sources.scratch import temporary_folder
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import sink_overwrite
 from tallyhouse.sources.tables import read_categories, read_lines
 from tallyhouse.sources.text import (
@@ -95,12 +95,10 @@ def read_category_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written list of the ten categories with the most records."""
-    with (
-        as_text_folder(read_lines(spark, data_dir, "book_lines")) as books,
-        temporary_folder(spark, "top-categories") as output,
-    ):
+    output = scratch_folder(spark, "top-categories")
+    with as_text_folder(read_lines(spark, data_dir, "book_lines")) as books:
         write_top_categories(spark, books, output)
-        return read_category_report(spark, output).drop("report_line")
+    return read_category_report(spark, output).drop("report_line")
 
 
 def query_top_categories_named(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,16 +112,14 @@ def query_top_categories_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _named_report_from_archive(spark: SparkSession, data_dir: str, order: CountOrder) -> DataFrame:
+    top, report = scratch_folder(spark, "top-categories"), scratch_folder(spark, "category-report")
     with (
         as_text_folder(read_lines(spark, data_dir, "book_lines")) as books,
         as_text_folder(read_lines(spark, data_dir, "category_lines")) as categories,
-        temporary_folder(spark, "category-report") as folder,
     ):
-        output = f"{folder}/report"
-        write_named_top_categories(spark, books, categories, f"{folder}/top", output, order)
-        report = read_category_report(spark, output)
-    # In the text, a missing name and the name "null" look the same.
-    named = name_leaders(report, read_categories(spark, data_dir))
+        write_named_top_categories(spark, books, categories, top, report, order)
+    # The name is looked up again, since in the text a missing one and the name "null" look alike.
+    named = name_leaders(read_category_report(spark, report), read_categories(spark, data_dir))
     return named.select("category_id", "cnt", "category_name", "pos", "report_line")
 
 

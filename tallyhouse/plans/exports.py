@@ -11,7 +11,7 @@ from tallyhouse.operators.lookup import lookup_skewed
 from tallyhouse.operators.rows import format_row
 from tallyhouse.sources.records import parse_books, parse_invoices
 from tallyhouse.sources.records_sql import BOOKS, INVOICES, NAMES
-from tallyhouse.sources.scratch import scratch_folder, temporary_folder
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import sink_overwrite
 from tallyhouse.sources.tables import read_categories, read_lines
 from tallyhouse.sources.text import scan_report
@@ -49,9 +49,9 @@ def _origin(lines: DataFrame) -> list[str]:
 
 def query_export_invoices_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written export of all invoices in seller order, line by line."""
-    with temporary_folder(spark, "invoice-export") as output:
-        export_invoices_by_seller(read_lines(spark, data_dir, "invoice_lines"), output)
-        return parse_invoices(scan_report(spark, output)).select("pos", "seller_code", "line")
+    output = scratch_folder(spark, "invoice-export")
+    export_invoices_by_seller(read_lines(spark, data_dir, "invoice_lines"), output)
+    return parse_invoices(scan_report(spark, output)).select("pos", "seller_code", "line")
 
 
 def query_export_books_with_names(spark: SparkSession, data_dir: str) -> DataFrame:

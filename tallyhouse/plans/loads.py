@@ -68,7 +68,7 @@ def stored_count_table(lines: DataFrame, strict: bool = True) -> DataFrame:
     """
     counts = classify_counts(lines)
     if strict:
-        complaint = F.format_string("%s, line %d: %s", "file_path", "line_no", "status")
+        complaint = F.format_string("not a valid count line: '%s'", "line")
         counts = require_rows(counts, F.col("status") == "ok", "fail", complaint)
     return counts.select("file_path", "line_no", "status", "seller_code", "cnt")
 

@@ -15,7 +15,7 @@ from tallyhouse.operators.ordering import (
 )
 from tallyhouse.operators.positions import number_sorted, with_shared_place
 from tallyhouse.sources.records_sql import BOOKS, INVOICES, SELLERS, STORED_COUNTS, UNITS
-from tallyhouse.sources.scratch import temporary_folder
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import sink_tsv
 from tallyhouse.sources.tables import (
     read_books,
@@ -137,9 +137,9 @@ TOP_BUYERS_SQL = f"WITH {_BUYERS} SELECT * FROM buyers ORDER BY cnt DESC, buyer_
 
 def query_sink_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written directory of all sellers with their counts and names, line by line."""
-    with temporary_folder(spark, "seller-directory") as folder:
-        sink_tsv(query_lookup_left_join(spark, data_dir), f"{folder}/report", ["seller_code"])
-        return scan_report(spark, f"{folder}/report")
+    report = f"{scratch_folder(spark, 'seller-directory')}/report"
+    sink_tsv(query_lookup_left_join(spark, data_dir), report, ["seller_code"])
+    return scan_report(spark, report)
 
 
 SELLER_DIRECTORY_SQL = f"""

@@ -20,7 +20,7 @@ from tallyhouse.operators.positions import with_shared_place
 from tallyhouse.sources.archive import as_text_folder
 from tallyhouse.sources.overlap import require_separate
 from tallyhouse.sources.records_sql import SELLERS
-from tallyhouse.sources.scratch import temporary_folder
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import sink_overwrite
 from tallyhouse.sources.tables import read_lines
 from tallyhouse.sources.text import Paths, as_list, scan_invoices, scan_report
@@ -97,12 +97,10 @@ def query_sellers_by_count_asc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_from_archive(spark: SparkSession, data_dir: str, order: CountOrder) -> DataFrame:
-    with (
-        as_text_folder(read_lines(spark, data_dir, "invoice_lines")) as invoices,
-        temporary_folder(spark, "seller-report") as report,
-    ):
+    report = scratch_folder(spark, "seller-report")
+    with as_text_folder(read_lines(spark, data_dir, "invoice_lines")) as invoices:
         write_seller_report(spark, invoices, report, order)
-        return read_seller_report(spark, report)
+    return read_seller_report(spark, report)
 
 
 SELLER_COUNTS_SQL = f"""

@@ -1,4 +1,4 @@
-"""A Spark session for working on one machine. On a cluster, use the one spark-submit sets up."""
+"""A session for working on one machine, and what the library needs to know about any session."""
 
 from collections.abc import Mapping
 
@@ -21,3 +21,9 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import format_row
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.overlap import require_unread
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -69,17 +70,11 @@ def _arrange(df: DataFrame, order_by: Sequence[str | Column], single_file: bool)
         return df.repartition(1) if single_file else df
     if single_file:
         return df.repartition(1).sortWithinPartitions(*order_by)
-    if _sort_partitions(df) > MAX_ORDERED_FILES:
+    if shuffle_partitions(df.sparkSession) > MAX_ORDERED_FILES:
         return df.repartitionByRange(MAX_ORDERED_FILES, *order_by).sortWithinPartitions(*order_by)
     return df.orderBy(*order_by)
 
 
-def _sort_partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
-
-
 def _keep_leading_mark(line: Column) -> Column:
     """Readers drop one U+FEFF at the start of a file, so a line that has one there gets two."""
     first_row_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)

@@ -55,9 +55,13 @@ def weekly_top_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def keep_weekly_top_categories(
-    lines: DataFrame, folder: str, every: str | None = None, k: int = DEFAULT_K
+    lines: DataFrame,
+    folder: str,
+    every: str | None = None,
+    any_order: bool = False,
+    k: int = DEFAULT_K,
 ) -> None:
-    """Keep :func:`weekly_top_table` current from lines that come in landing order.
+    """Keep :func:`weekly_top_table` current, from lines in landing order unless ``any_order``.
 
     A record is counted once, for its day, instead of once for each of its seven windows. The
     windows that a batch touches are then added up from the stored days.
@@ -81,7 +85,8 @@ def keep_weekly_top_categories(
             order = LARGEST_FIRST.of("category_id")
             lists.upsert(top_k_per_group(counts, ["window_start"], order, k))
 
-    per_day = daily_counts(parse_books(lines), day_of("landed_at"), "category_id", WINDOW_DAYS)
+    open_days = None if any_order else WINDOW_DAYS
+    per_day = daily_counts(parse_books(lines), day_of("landed_at"), "category_id", open_days)
     run_updates(per_day, store, folder, every)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,6 +27,9 @@ STREAM_DEFAULTS = {
 
 _POLL_SECONDS = 5
 
+# Jobs in different threads share the session's settings, so they start one at a time.
+_STARTING = Lock()
+
 
 def stream_lines(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a line table as a stream, oldest files first."""
@@ -46,7 +50,7 @@ def run_streams(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     with ExitStack() as started:
         running = []
-        with _stream_defaults(spark):
+        with _STARTING, _stream_defaults(spark):
             for name, writer in writers.items():
                 checkpoint = f"{folder}/checkpoints/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -78,7 +82,7 @@ def _has_finished(query: StreamingQuery) -> bool:
     if any(operator.numRowsDroppedByWatermark for operator in operators):
         raise OutOfOrderStreamError(
             "lines arrived out of landing order, after their day was closed, and were not"
-            " counted; rebuild the job's folder from the archive"
+            " counted; run the job into a new folder and allow any order"
         )
     return finished
 

@@ -44,18 +44,21 @@ def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{LINE_SCHEMA}, reason string").parquet(f"{folder}/set_aside")
 
 
-def keep_daily_seller_counts(lines: DataFrame, folder: str, every: str | None = None) -> None:
-    """Keep :func:`daily_counts_table` current from lines that come in landing order.
-
-    Whether an invoice is on time follows from its own two times, never from the watermark, so
-    batch boundaries cannot change the counts. The watermark only frees the state of days that
-    no on-time invoice can reach any more.
+def keep_daily_seller_counts(
+    lines: DataFrame, folder: str, every: str | None = None, any_order: bool = False
+) -> None:
+    """Keep :func:`daily_counts_table` current, and set aside the invoices that are not on time.
+
+    That follows from an invoice's own two times, never from the watermark, so batch boundaries
+    cannot change the counts. The watermark only frees the state of days that no on-time invoice
+    can reach any more. It needs lines in landing order; ``any_order`` does without it.
     """
     table = daily_counts_table(lines.sparkSession, folder)
     parsed = with_column_once(parse_invoices(lines), "issued_at", F.col("issued_at"))
     invoices = parsed.withColumn("reason", _reason_to_set_aside())
     on_time = invoices.where(F.col("reason").isNull())
-    counts = daily_counts(on_time, day_of("issued_at"), "seller_code", ON_TIME_DAYS)
+    open_days = None if any_order else ON_TIME_DAYS
+    counts = daily_counts(on_time, day_of("issued_at"), "seller_code", open_days)
     updates = counts.withColumnRenamed("day", "issue_day").writeStream.outputMode("update")
     set_aside = invoices.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
     writers = {

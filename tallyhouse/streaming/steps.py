@@ -28,14 +28,16 @@ def run_updates(
     run_streams(updates.sparkSession, {"updates": writer}, folder, every)
 
 
-def daily_counts(rows: DataFrame, day: Column, key: str, open_days: int) -> DataFrame:
-    """A stream of (``day``, ``key``, ``cnt``) updates with bounded state.
+def daily_counts(rows: DataFrame, day: Column, key: str, open_days: int | None) -> DataFrame:
+    """A stream of (``day``, ``key``, ``cnt``) updates.
 
-    A day's counts leave the state once a day over ``open_days`` later has been seen.
+    A day's counts leave the state once a day over ``open_days`` later has been seen. Without
+    ``open_days`` every day stays open, and the state grows like the result.
     """
     timed = rows.select(utc_midnight(day).alias("midnight"), key)
-    open_rows = timed.withWatermark("midnight", f"{open_days} days")
-    counts = count_by_key(open_rows, F.window("midnight", "1 day"), key)
+    if open_days is not None:
+        timed = timed.withWatermark("midnight", f"{open_days} days")
+    counts = count_by_key(timed, F.window("midnight", "1 day"), key)
     return counts.select(utc_clock(F.col("window.start")).cast("date").alias("day"), key, "cnt")
 
 

@@ -69,4 +69,5 @@ def test_counts_that_are_used_twice_are_computed_once(spark, sample_dir, name, t
 
 
 def test_heavy_sellers_are_found_without_a_shuffle_by_seller(spark, sample_dir):
-    assert "hashpartitioning" not in plan_of(spark, "approx_heavy_sellers", sample_dir)
+    exchanges = re.findall(r"Exchange .*", plan_of(spark, "approx_heavy_sellers", sample_dir))
+    assert len(exchanges) == 2 and not any("seller_code" in exchange for exchange in exchanges)

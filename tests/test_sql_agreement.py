@@ -1,5 +1,7 @@
 """Every query with an exact result equals its SQL statement, in names, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.catalog import all_queries
@@ -115,11 +117,30 @@ STATEMENTS = {
 ESTIMATED = [query for query in all_queries().values() if query not in STATEMENTS]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side: on small tables a query mostly waits."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+    selected = [
+        (item.callspec.params["query"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (query, tables): pool.submit(compare, query, request.getfixturevalue(tables))
+        for query, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_equals_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_equals_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 @pytest.mark.parametrize("query", ESTIMATED)

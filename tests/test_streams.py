@@ -180,11 +180,14 @@ def test_every_invoice_is_either_counted_or_set_aside(spark, inbox):
     }
 
 
-def test_lines_for_a_closed_day_are_never_dropped_silently(inbox):
+def test_lines_out_of_order_fail_the_job_unless_any_order_is_allowed(spark, inbox, tmp_path):
     for day in ("2024-03-01", "2024-03-02", "2024-01-01"):
         inbox.land(delivery(day, f"{day} 12:00", [invoice("S", issued=f"{day}T09:00:00")]))
     with pytest.raises(OutOfOrderStreamError):
         inbox.run(sellers.keep_daily_seller_counts)
+    rebuilt, options = str(tmp_path / "rebuilt"), ["--any-order", "--files-per-batch", "1"]
+    assert main(["stream-daily-counts", str(inbox.table), rebuilt, *options]) == 0
+    assert sellers.daily_counts_table(spark, rebuilt).read().count() == 3
 
 
 def test_the_top_list_is_published_from_the_command_line(spark, inbox, tmp_path):

@@ -61,7 +61,7 @@ def test_invalid_utf8_becomes_the_replacement_character(spark, tmp_path):
 @pytest.mark.parametrize("broken", ["c1", "c1\t", ""])
 def test_a_short_category_line_fails_unless_dropped(spark, tmp_path, broken):
     folder = write_text(tmp_path, names=["c2\tArt\tignored", broken])
-    with pytest.raises(PySparkException, match="under two fields"):
+    with pytest.raises(PySparkException, match="/names: a category line has under two fields"):
         scan_categories(spark, folder).count()
     assert rows(scan_categories(spark, folder, on_bad="drop")) == [("c2", "Art")]
 
