@@ -24,9 +24,9 @@ from tallyhouse.plans import (
 )
 from tallyhouse.sources import records, text
 from tallyhouse.sources.archive import archive_text_files
-from tallyhouse.sources.overlap import require_separate
 from tallyhouse.sources.sinks import replace_table
 from tallyhouse.sources.tables import read_line_table
+from tallyhouse.storage.overlap import require_separate
 from tallyhouse.streaming import categories, intake, sellers
 from tallyhouse.streaming.runner import stream_lines
 

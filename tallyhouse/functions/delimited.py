@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SPACE = " "
 TAB = "\t"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # How a missing value is written in text output.
 MISSING_TEXT = "null"
@@ -30,3 +31,14 @@ def join_values(columns: Sequence[str], separator: str = TAB) -> Column:
     """The columns as one line of text. A missing value keeps its place and reads ``null``."""
     texts = [F.coalesce(F.col(name).cast("string"), F.lit(MISSING_TEXT)) for name in columns]
     return F.concat_ws(separator, *texts)
+
+
+def protect_leading_mark(line: Column) -> Column:
+    """A line as it must be written to be read back unchanged, with one file per partition.
+
+    Readers drop a byte order mark at the start of a file, so a first line that has one gets two.
+    """
+    # Row ids hold the partition number above their lower 33 bits.
+    first_row_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    at_risk = (F.monotonically_increasing_id() == first_row_id) & line.startswith(BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)

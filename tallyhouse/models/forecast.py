@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import day_of
 from tallyhouse.sources.records import parse_invoices
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import last_landing_day, read_lines
+from tallyhouse.storage.scratch import materialize
 
 # A decay of 0 repeats the last week, and one of 1 is the plain mean.
 DECAYS = (0.0, 0.2, 0.4, 0.5, 0.6, 0.7, 0.8, 1.0)

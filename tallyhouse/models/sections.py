@@ -1,31 +1,32 @@
 """Suggesting a book's section from its title, so that records with unusable ids can be counted.
 
-The model is multinomial naive Bayes on the words of the title. Words are hashed, so its size
-is fixed and no vocabulary is gathered. It is fitted in one pass and predicts without a shuffle.
+The model is complement naive Bayes (Rennie et al., 2003) on the words of the title, which suits
+sections of very different sizes. Words are hashed, so its size is fixed and no vocabulary is
+gathered. It predicts without a shuffle.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, RegexTokenizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.category_ids import section_of
 from tallyhouse.operators.aggregates import count_by_key
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.leaders import top_k
 from tallyhouse.sources.tables import read_books
+from tallyhouse.storage.scratch import materialize
 
 # Books whose id ends in one of these digits are never learned from, so they can test the model.
 HELD_OUT_ENDINGS = ("0", "5")
 
 WORD_FORM = r"[\p{L}\p{M}\p{N}]+"
 
-# With at most 100 sections, this bounds the model at about 50 MB.
+# A section has two digits, so the model is bounded at about 50 MB.
+MAX_SECTIONS = 100
 WORD_BUCKETS = 2**16
 
-SMOOTHING = 0.1
-
 
 def predict_sections(books: DataFrame) -> DataFrame:
     """``predicted_section`` for each record that is held out or has no ``section`` of its own.
@@ -66,7 +67,9 @@ def _titles(books: DataFrame) -> DataFrame:
 def _predict(titles: DataFrame) -> DataFrame:
     is_training = F.col("section").isNotNull() & ~F.col("held_out")
     training, asked = titles.where(is_training), titles.where(~is_training)
-    sections = sorted(training.agg(F.collect_set("section")).first()[0])
+    # A tie goes to the first label, so a title without a known word gets the largest section.
+    sizes = top_k(count_by_key(training, "section"), "section", k=MAX_SECTIONS)
+    sections = [row.section for row in sizes.collect()]
     predicted = F.lit(None).cast("string")
     if sections:
         asked = _fit(training, sections).transform(asked)
@@ -75,16 +78,21 @@ def _predict(titles: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame, sections: list[str]) -> PipelineModel:
+    """Learn from each title once, so that a much relisted book does not outweigh the others."""
     label = F.array_position(F.lit(sections), F.col("section")) - 1
-    stages = [
+    examples = training.select("title", label.alias("label")).distinct()
+    counting = [
         RegexTokenizer(inputCol="title", outputCol="words", pattern=WORD_FORM, gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
-        NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol=""),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS),
     ]
-    # Every task sends one full vector of word counts per section, so use no more tasks than needed.
-    tasks = shuffle_partitions(training.sparkSession)
-    labelled = training.select("title", label.alias("label")).coalesce(tasks)
-    return Pipeline(stages=stages).fit(labelled)
+    bayes = NaiveBayes(modelType="complement", featuresCol="counts", probabilityCol="")
+    model = bayes.fit(PipelineModel(counting).transform(examples))
+
+    # A word that was never seen has every section's greatest weight and would favour small ones.
+    weights = model.theta.toArray()
+    was_seen = Vectors.dense((weights < weights.max(axis=1, keepdims=True)).any(axis=0))
+    known = ElementwiseProduct(scalingVec=was_seen, inputCol="counts", outputCol="known_counts")
+    return PipelineModel([*counting, known, model.setFeaturesCol("known_counts")])
 
 
 def query_predict_book_section(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import day_of
 from tallyhouse.sources.records import dated
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_invoices
+from tallyhouse.storage.scratch import materialize
 
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 SEEDS = (1, 2, 3)

@@ -1,12 +1,13 @@
 """Flagging days on which a seller has far more or far fewer invoices than usual.
 
-A ``burst`` points to a doubled delivery, a ``dip`` to a partly lost one, and a ``silence`` to a
-lost one or to a seller that has paused. What is usual is learned per seller and weekday, so
-weekly rhythms and gradual growth raise no alarm.
+A ``burst`` points to a doubled delivery and a ``dip`` to a partly lost one. A ``silence`` is a
+run of days without invoices, from lost deliveries or a pause, and a ``stop`` is a silence that
+has not ended. What is usual is learned per seller and weekday, so weekly rhythms and gradual
+growth raise no alarm.
 
 Surprise is the square root of the Poisson deviance, which reads like a number of standard
 deviations for small and large sellers alike. All windows run over one seller's daily counts,
-at most one row per calendar day; days without invoices are only listed once they are flagged.
+at most one row per calendar day, and days without invoices are never listed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import day_of
 from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.operators.rows import with_column_once
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_invoices
+from tallyhouse.storage.scratch import materialize
 
 MIN_SCORE = 4.5
 
@@ -32,14 +33,15 @@ MAX_DELAY_DAYS = 90
 
 
 def unusual_seller_days(invoices: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """One row per flagged seller and ``day``, with ``kind``, ``cnt``, ``usual_cnt`` and ``score``.
+    """One row per seller and unusual ``day``, with its ``kind`` and ``score``.
 
-    A silence is classified as a whole: each of its ``run_days`` days carries the score of the run.
+    A silence or stop is one row, for the ``n_days`` from ``day`` on. ``cnt`` is the invoices of
+    the flagged days and ``usual_cnt`` what the seller would usually have on them.
     """
     days = materialize(_with_usual_count(_daily_counts(invoices)), "seller-days")
     flagged = _bursts_and_dips(days, min_score).unionByName(_silences(days, min_score))
     day = F.date_from_unix_date("day").alias("day")
-    return flagged.select("seller_code", day, "kind", "cnt", "usual_cnt", "run_days", "score")
+    return flagged.select("seller_code", day, "n_days", "kind", "cnt", "usual_cnt", "score")
 
 
 def _daily_counts(invoices: DataFrame) -> DataFrame:
@@ -71,35 +73,27 @@ def _with_usual_count(days: DataFrame) -> DataFrame:
 def _bursts_and_dips(days: DataFrame, min_score: float) -> DataFrame:
     kind = F.when(F.col("cnt") > F.col("usual_cnt"), "burst").otherwise("dip")
     flagged = days.where(_is_unusual(min_score)).drop("weekday")
-    return flagged.withColumns({"kind": kind, "run_days": F.lit(1), "score": _score()})
+    return flagged.withColumns({"kind": kind, "n_days": F.lit(1), "score": _score()})
 
 
 def _silences(days: DataFrame, min_score: float) -> DataFrame:
     """Runs of days without invoices in which the seller's usual week promises too many."""
-    # The latest day of all may still be filling, so a seller is not yet missed on it.
-    latest_day = days.agg(F.max("day")).scalar()
     next_day = F.lead("day").over(Window.partitionBy("seller_code").orderBy("day"))
-    gaps = _with_usual_week(days, min_score).select(
-        "seller_code",
-        "usual_week",
-        (F.col("day") + 1).alias("first"),
-        (F.coalesce(next_day, latest_day) - 1).alias("last"),
-    )
-    first, last = F.col("first"), F.col("last")
+    gaps = _with_usual_week(days, min_score).withColumn("next_day", next_day)
+    # The latest day of all may still be filling, so a seller is not yet missed on it.
+    latest_day = days.agg(F.max("day")).first()[0]
+    first, last = F.col("day") + 1, F.coalesce("next_day", F.lit(latest_day)) - 1
     missed = sum(F.get("usual_week", day) * _occurrences(day, first, last) for day in range(7))
-    scored = gaps.where(first <= last).withColumn("score", F.sqrt(2 * missed))
-    silent_days = scored.where(F.col("score") >= min_score).withColumn(
-        "day", F.explode(F.sequence(first, last))
-    )
-    return silent_days.select(
+    runs = gaps.where(first <= last).select(
         "seller_code",
-        "day",
-        F.lit("silence").alias("kind"),
+        first.alias("day"),
+        (last - first + 1).alias("n_days"),
+        F.when(F.col("next_day").isNull(), "stop").otherwise("silence").alias("kind"),
         F.lit(0).alias("cnt"),
-        F.get("usual_week", F.pmod("day", F.lit(7))).alias("usual_cnt"),
-        (last - first + 1).alias("run_days"),
-        "score",
+        missed.alias("usual_cnt"),
+        F.sqrt(2 * missed).alias("score"),
     )
+    return runs.where(F.col("score") >= min_score)
 
 
 def _with_usual_week(days: DataFrame, min_score: float) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 
 
 def find_heads(links: DataFrame) -> DataFrame:

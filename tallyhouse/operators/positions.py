@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.storage.scratch import materialize
 
 # Tied rows are joined in slices of this many positions, however long the tie is.
 _SLICE_ROWS = 16_384
@@ -45,8 +46,9 @@ def with_running_total(df: DataFrame, order: Sequence[str | Column], value: str)
         F.sum("_sum").over(Window.partitionBy()).alias(f"total_{value}"),
     )
     so_far = Window.partitionBy("_block").orderBy("_row")
-    # `before` has one row per shuffle partition.
-    return rows.join(F.broadcast(before), "_block").select(
+    # Each block gets a task of its own, so `before` has one row per shuffle partition.
+    placed = rows.repartitionById(shuffle_partitions(df.sparkSession), "_block")
+    return placed.join(F.broadcast(before), "_block").select(
         *df.columns,
         (F.col("_rows_before") + F.row_number().over(so_far)).alias("pos"),
         (F.col("_sum_before") + F.sum(value).over(so_far)).alias(f"running_{value}"),

@@ -8,8 +8,8 @@ from tallyhouse.operators.aggregates import count_by_key, one_value_per_key
 from tallyhouse.operators.lookup import lookup_skewed
 from tallyhouse.sources.records import BOOK, CATEGORY
 from tallyhouse.sources.records_sql import (
-    BOOK_FIELDS,
     BOOKS,
+    BOOK_FIELDS,
     CATEGORY_EDIT_FIELDS,
     CATEGORY_FIELDS,
     NAMES,

@@ -14,9 +14,7 @@ from tallyhouse.operators.lookup import lookup_left_join
 from tallyhouse.operators.ordering import CountOrder, sort_by_key, sort_count_desc_key_desc
 from tallyhouse.operators.rows import parse_count, project_fields, split_fields
 from tallyhouse.sources.archive import as_text_folder
-from tallyhouse.sources.overlap import require_separate
 from tallyhouse.sources.records_sql import CATEGORY_COUNTS, NAMES
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import sink_overwrite
 from tallyhouse.sources.tables import read_categories, read_lines
 from tallyhouse.sources.text import (
@@ -27,6 +25,8 @@ from tallyhouse.sources.text import (
     scan_counts,
     scan_report,
 )
+from tallyhouse.storage.overlap import require_separate
+from tallyhouse.storage.scratch import scratch_folder
 
 LARGEST_FIRST = CountOrder.COUNT_DESC_KEY_DESC
 

@@ -11,9 +11,9 @@ from tallyhouse.operators.positions import with_position
 from tallyhouse.operators.sketches import CountMin, heavy_keys, repeatable_sample
 from tallyhouse.plans.category_reports import LARGEST_FIRST
 from tallyhouse.sources.records import parse_books
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import replace_table
 from tallyhouse.sources.tables import read_invoices, read_lines, read_seller_units
+from tallyhouse.storage.scratch import scratch_folder
 
 SELLER_SKETCH = CountMin(error=0.0001, confidence=0.999)
 

@@ -11,10 +11,10 @@ from tallyhouse.operators.lookup import lookup_skewed
 from tallyhouse.operators.rows import format_row
 from tallyhouse.sources.records import parse_books, parse_invoices
 from tallyhouse.sources.records_sql import BOOKS, INVOICES, NAMES
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import sink_overwrite
 from tallyhouse.sources.tables import read_categories, read_lines
 from tallyhouse.sources.text import scan_report
+from tallyhouse.storage.scratch import scratch_folder
 
 EXPORTED_BOOK_COLUMNS = ("book_id", "title", "category_id", "category_name")
 

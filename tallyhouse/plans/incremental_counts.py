@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import day_of
 from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.sources.archive import as_monthly_loads
-from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.overlap import require_unread
 from tallyhouse.sources.records import dated, parse_invoices
 from tallyhouse.sources.records_sql import INVOICES
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import last_landing_day, read_line_table, read_lines
+from tallyhouse.storage.keyed_table import KeyedTable
+from tallyhouse.storage.overlap import require_unread
+from tallyhouse.storage.scratch import scratch_folder
 
 _TOTALS_SCHEMA = "seller_code string, cnt bigint, n_loads bigint, first_day date, last_day date"
 _DAILY_SCHEMA = "seller_code string, cnt bigint, written_by string, issue_day date"
@@ -28,7 +28,10 @@ def seller_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def apply_seller_load(invoices: DataFrame, folder: str, load: str) -> bool:
-    """Merge one load into the seller totals. Returns false if it had been applied before."""
+    """Merge one load into the seller totals. Returns false if it had been applied before.
+
+    The totals are small beside a load and a load changes many of them, so all are written anew.
+    """
     table = seller_totals_table(invoices.sparkSession, folder)
     if table.has_load(load):
         return False

@@ -7,9 +7,9 @@ from tallyhouse.functions.periods import day_of, month_label, month_of
 from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.operators.lookup import lookup_skewed
 from tallyhouse.sources.records import INVOICE, dated
-from tallyhouse.sources.records_sql import INVOICE_FIELDS, INVOICES, SELLERS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.records_sql import INVOICES, INVOICE_FIELDS, SELLERS
 from tallyhouse.sources.tables import ARRIVAL_ORDER, read_invoices, read_lines
+from tallyhouse.storage.scratch import materialize
 
 # The printable ASCII characters, and their full-width forms in the same order.
 ASCII = "".join(map(chr, range(0x21, 0x7F)))

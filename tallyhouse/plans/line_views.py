@@ -18,11 +18,11 @@ from tallyhouse.plans.loads import COUNT_FILE_MARK
 from tallyhouse.sources.archive import restore_text_folder
 from tallyhouse.sources.records import BOOK, INVOICE
 from tallyhouse.sources.records_sql import (
-    BOOK_FIELDS,
     BOOKS,
+    BOOK_FIELDS,
     CATEGORY_EDIT_FIELDS,
-    INVOICE_FIELDS,
     INVOICES,
+    INVOICE_FIELDS,
     STORED_COUNTS,
 )
 from tallyhouse.sources.tables import read_lines, read_seller_units

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.delimited import TAB
 from tallyhouse.operators.rows import OnBad, require_rows, tag_by_path, union_inputs
 from tallyhouse.sources.archive import as_text_folder
-from tallyhouse.sources.overlap import require_separate, require_unread
 from tallyhouse.sources.records import (
     BOOK,
     INVOICE,
@@ -27,10 +26,11 @@ from tallyhouse.sources.records_sql import (
     INVOICES,
     STORED_COUNTS,
 )
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import replace_table
 from tallyhouse.sources.tables import read_lines
 from tallyhouse.sources.text import Paths, as_list, scan_categories
+from tallyhouse.storage.overlap import require_separate, require_unread
+from tallyhouse.storage.scratch import scratch_folder
 
 # What the path of a stored count report contains, unlike that of a name list.
 COUNT_FILE_MARK = "part-r"

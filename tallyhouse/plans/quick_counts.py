@@ -15,7 +15,6 @@ from tallyhouse.operators.ordering import (
 )
 from tallyhouse.operators.positions import number_sorted, with_shared_place
 from tallyhouse.sources.records_sql import BOOKS, INVOICES, SELLERS, STORED_COUNTS, UNITS
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import sink_tsv
 from tallyhouse.sources.tables import (
     read_books,
@@ -24,6 +23,7 @@ from tallyhouse.sources.tables import (
     read_stored_counts,
 )
 from tallyhouse.sources.text import scan_report
+from tallyhouse.storage.scratch import scratch_folder
 
 _BUYERS = f"{INVOICES}, buyers AS (SELECT buyer_code, count(*) AS cnt FROM invoices GROUP BY 1)"
 _AUTHORS = f"{BOOKS}, authors AS (SELECT author, count(*) AS cnt FROM books GROUP BY 1)"

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.operators.lookup import lookup_skewed
 from tallyhouse.operators.rows import union_inputs
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_lines
+from tallyhouse.storage.scratch import materialize
 
 _FINGERPRINT = ["n_lines", "checksum"]
 

@@ -18,12 +18,12 @@ from tallyhouse.operators.ordering import (
 )
 from tallyhouse.operators.positions import with_shared_place
 from tallyhouse.sources.archive import as_text_folder
-from tallyhouse.sources.overlap import require_separate
 from tallyhouse.sources.records_sql import SELLERS
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import sink_overwrite
 from tallyhouse.sources.tables import read_lines
 from tallyhouse.sources.text import Paths, as_list, scan_invoices, scan_report
+from tallyhouse.storage.overlap import require_separate
+from tallyhouse.storage.scratch import scratch_folder
 
 
 def seller_counts(invoices: DataFrame) -> DataFrame:

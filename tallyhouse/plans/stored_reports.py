@@ -7,17 +7,18 @@ from tallyhouse.operators.aggregates import sum_of_counts
 from tallyhouse.operators.ordering import CountOrder, sort_within_partitions
 from tallyhouse.operators.positions import with_position
 from tallyhouse.operators.rows import format_row
-from tallyhouse.sources.overlap import require_unread
 from tallyhouse.sources.records import classify_counts, parse_counts
 from tallyhouse.sources.records_sql import STORED_COUNTS
-from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.sinks import replace_table, sink_overwrite
 from tallyhouse.sources.tables import read_lines, read_stored_counts
+from tallyhouse.storage.overlap import require_unread
+from tallyhouse.storage.scratch import materialize, scratch_folder
 
 LINES_PER_PART = 5_000_000
 
-# The order of a file is checked in stretches of this many line numbers.
-STRETCH_LINES = 16_384
+# The order of a file is checked in stretches of at most 2**16 lines or smaller stretches.
+_STRETCH_BITS = 16
+_ORDER_FLAGS = ("by_code", "by_count_desc", "by_count_asc")
 
 
 def merged_counts(counts: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def write_sorted_per_file(
     return ranked
 
 
-def count_file_audit(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
+def count_file_audit(lines: DataFrame) -> DataFrame:
     """Per report: its valid and broken lines, its repeated codes, and which orders it keeps.
 
     ``by_code``, ``by_count_desc`` and ``by_count_asc`` look at the valid lines only, and all
@@ -88,30 +89,34 @@ def count_file_audit(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> Da
         F.sum("n_invalid").alias("n_invalid"),
         F.count_if(F.col("n_valid") > 1).alias("n_repeated_codes"),
     )
-    orders = _kept_orders(classified.where(valid), stretch_lines)
+    orders = _kept_orders(classified.where(valid))
     return sizes.join(orders, "file_path", "left").fillna(True)
 
 
-def _kept_orders(counts: DataFrame, stretch_lines: int) -> DataFrame:
-    """Check the lines of each stretch, then the stretches of each file, so no task gets a file."""
-    lines = counts.select(
+def _kept_orders(counts: DataFrame) -> DataFrame:
+    """The order flags of each file, without ever giving a whole file to one task.
+
+    Lines whose numbers share their leading bits form a stretch, stretches form longer ones in
+    the same way, and the longest form the file. This bounds every window for any numbering.
+    """
+    pieces = counts.select(
         "file_path",
-        F.floor(F.col("line_no") / stretch_lines).alias("stretch"),
-        "line_no",
+        F.col("line_no").alias("place"),
         *(F.col("seller_code").alias(end) for end in ("least_code", "greatest_code")),
         *(F.col("cnt").alias(end) for end in ("least_cnt", "greatest_cnt")),
-        *(F.lit(True).alias(flag) for flag in ("by_code", "by_count_desc", "by_count_asc")),
+        *(F.lit(True).alias(flag) for flag in _ORDER_FLAGS),
     )
-    stretches = _chain_pieces(lines, whole=["file_path", "stretch"], order="line_no")
-    files = _chain_pieces(stretches, whole=["file_path"], order="stretch")
-    return files.select("file_path", "by_code", "by_count_desc", "by_count_asc")
+    for _ in range(64 // _STRETCH_BITS - 1):
+        in_stretches = pieces.withColumn("stretch", F.shiftright("place", _STRETCH_BITS))
+        pieces = _chain(in_stretches, "file_path", "stretch").withColumnRenamed("stretch", "place")
+    return _chain(pieces, "file_path").select("file_path", *_ORDER_FLAGS)
 
 
-def _chain_pieces(pieces: DataFrame, whole: list[str], order: str) -> DataFrame:
+def _chain(pieces: DataFrame, *whole: str) -> DataFrame:
     """A whole keeps an order if each piece does and carries on where the one before ended."""
 
     def before(name: str) -> Column:
-        return F.lag(name).over(Window.partitionBy(*whole).orderBy(order))
+        return F.lag(name).over(Window.partitionBy(*whole).orderBy("place"))
 
     carries_on = {
         "by_code": before("greatest_code") <= F.col("least_code"),
@@ -124,7 +129,7 @@ def _chain_pieces(pieces: DataFrame, whole: list[str], order: str) -> DataFrame:
     return checked.groupBy(*whole).agg(
         *(F.min(end).alias(end) for end in ("least_code", "least_cnt")),
         *(F.max(end).alias(end) for end in ("greatest_code", "greatest_cnt")),
-        *(F.bool_and(flag).alias(flag) for flag in carries_on),
+        *(F.bool_and(flag).alias(flag) for flag in _ORDER_FLAGS),
     )
 
 

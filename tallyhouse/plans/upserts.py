@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import day_of
 from tallyhouse.operators.aggregates import one_value_per_key
 from tallyhouse.sources.archive import as_monthly_loads
-from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.records import CATEGORY, parse_books
 from tallyhouse.sources.records_sql import BOOKS, CATEGORY_EDIT_FIELDS, NAMES
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import (
     ARRIVAL_ORDER,
     ARRIVAL_SCHEMA,
@@ -21,6 +19,8 @@ from tallyhouse.sources.tables import (
     read_line_table,
     read_lines,
 )
+from tallyhouse.storage.keyed_table import KeyedTable
+from tallyhouse.storage.scratch import scratch_folder
 
 
 class CategoryNames:
@@ -83,27 +83,30 @@ def _edited(old_names: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def apply_book_load(books: DataFrame, folder: str) -> None:
-    """Merge catalog records into the stored catalog. Records without a book id are left out."""
-    table = _catalog_table(books.sparkSession, folder)
-    stored = table.read()
-    listings = books.where(F.col("book_id") != "").withColumn("first_day", day_of("landed_at"))
-    both = stored.unionByName(listings.select(stored.columns))
-    merged = both.groupBy("book_id").agg(
-        F.max(F.struct(*ARRIVAL_ORDER, "title", "category_id")).alias("last"),
-        F.min("first_day").alias("first_day"),
+    """Merge catalog records into the stored catalog, writing only the books that they list.
+
+    Records without a book id are left out.
+    """
+    listings = books.where(F.col("book_id") != "").select(
+        "book_id",
+        F.struct(*ARRIVAL_ORDER, "title", "category_id").alias("listing"),
+        day_of("landed_at").alias("first_day"),
     )
-    table.replace(merged.select("book_id", "first_day", "last.*"))
+    combine = [F.max("listing").alias("listing"), F.min("first_day").alias("first_day")]
+    per_book = listings.groupBy("book_id").agg(*combine)
+    _catalog_table(books.sparkSession, folder).merge(per_book, combine)
 
 
 def read_book_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One row per book with its current title and category, and its first and last listing day."""
     catalog = _catalog_table(spark, folder).read()
-    last_day = day_of("landed_at").alias("last_day")
-    return catalog.select("book_id", "title", "category_id", "first_day", last_day)
+    last_day = day_of("listing.landed_at").alias("last_day")
+    return catalog.select("book_id", "listing.title", "listing.category_id", "first_day", last_day)
 
 
 def _catalog_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = f"book_id string, title string, category_id string, first_day date, {ARRIVAL_SCHEMA}"
+    listing = f"struct<{ARRIVAL_SCHEMA}, title string, category_id string>"
+    schema = f"book_id string, listing {listing}, first_day date"
     return KeyedTable(spark, folder, schema, ["book_id"])
 
 

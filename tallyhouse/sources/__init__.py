@@ -1 +1 @@
-"""Reading and writing: text files, record layouts, stored tables and scratch space."""
+"""Reading and writing the data: record layouts, text files and line tables."""

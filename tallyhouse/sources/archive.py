@@ -10,12 +10,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.periods import month_of
-from tallyhouse.sources.filesystem import list_names, make_folder
-from tallyhouse.sources.overlap import require_separate
-from tallyhouse.sources.scratch import PARQUET_OPTIONS, scratch_folder, temporary_folder
 from tallyhouse.sources.sinks import sink_tsv
 from tallyhouse.sources.tables import read_line_table
 from tallyhouse.sources.text import Paths, as_list, scan_numbered_lines
+from tallyhouse.storage.filesystem import list_names, make_folder
+from tallyhouse.storage.overlap import require_separate
+from tallyhouse.storage.scratch import PARQUET_OPTIONS, scratch_folder, temporary_folder
 
 
 def archive_text_files(spark: SparkSession, inputs: Paths, table: str) -> None:

@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.delimited import protect_leading_mark
 from tallyhouse.operators.rows import format_row
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.overlap import require_unread
-
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+from tallyhouse.storage.overlap import require_unread
 
 # Part files carry five digits, so more of them would not sort by name.
 MAX_ORDERED_FILES = 100_000
@@ -61,7 +60,7 @@ def _text_writer(
     columns: Sequence[str] | None,
 ) -> DataFrameWriter:
     lines = format_row(_arrange(df, order_by, single_file), columns or df.columns)
-    return lines.select(_keep_leading_mark(F.col("line"))).write.option("maxRecordsPerFile", 0)
+    return lines.select(protect_leading_mark(F.col("line"))).write.option("maxRecordsPerFile", 0)
 
 
 def _arrange(df: DataFrame, order_by: Sequence[str | Column], single_file: bool) -> DataFrame:
@@ -73,10 +72,3 @@ def _arrange(df: DataFrame, order_by: Sequence[str | Column], single_file: bool)
     if shuffle_partitions(df.sparkSession) > MAX_ORDERED_FILES:
         return df.repartitionByRange(MAX_ORDERED_FILES, *order_by).sortWithinPartitions(*order_by)
     return df.orderBy(*order_by)
-
-
-def _keep_leading_mark(line: Column) -> Column:
-    """Readers drop one U+FEFF at the start of a file, so a line that has one there gets two."""
-    first_row_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    at_risk = (F.monotonically_increasing_id() == first_row_id) & line.startswith(BYTE_ORDER_MARK)
-    return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)

@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.filesystem import create_marker, list_names
+from tallyhouse.storage.filesystem import create_marker, list_names
+from tallyhouse.storage.scratch import temporary_table
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -59,11 +60,11 @@ class KeyedTable:
         """Whether a write under this load name has been completed."""
         return any(commit.load == load for commit in self._commits())
 
-    def replace(self, rows: DataFrame, load: str = "unnamed") -> None:
+    def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._commit(rows, _FULL, load, _next_version(self._commits()))
 
-    def upsert(self, rows: DataFrame, load: str = "unnamed") -> None:
+    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Update the keys in ``rows``, which has one row per key, and insert the new ones."""
         commits = self._commits()
         live, version = _live(commits), _next_version(commits)
@@ -73,15 +74,26 @@ class KeyedTable:
             merged = self._newest(self._rows(live).unionByName(self._stamped(rows, version)))
             self._commit(merged, _FULL, load, version)
 
+    def merge(self, rows: DataFrame, combine: Sequence[Column], load: str | None = None) -> None:
+        """Fold ``rows`` into the stored rows with their keys, unless ``load`` was applied before.
+
+        ``combine`` has one aggregate for each column outside the key. ``rows`` are computed
+        exactly once, even for a repeated load, as a stream needs that to commit its state.
+        """
+        with temporary_table(self._conformed(rows), "load") as new:
+            if load is None or not self.has_load(load):
+                both = self.read(new).unionByName(new)
+                self.upsert(both.groupBy(*self.key).agg(*combine), load)
+
     def superseded_folders(self) -> list[str]:
         """The folders that new reads no longer use, for a retention policy to dispose of."""
         commits = self._commits()
         superseded = commits[: len(commits) - len(_live(commits))]
         return [self._folder(commit.version) for commit in superseded]
 
-    def _commit(self, rows: DataFrame, kind: str, load: str, version: int) -> None:
+    def _commit(self, rows: DataFrame, kind: str, load: str | None, version: int) -> None:
         self._stamped(rows, version).write.mode("overwrite").parquet(self._folder(version))
-        marker = f"{version:010d}.{kind}.{quote(load, safe='')}"
+        marker = f"{version:010d}.{kind}.{quote(load or 'unnamed', safe='')}"
         create_marker(self.spark, f"{self.path}/_commits/{marker}")
 
     def _commits(self) -> list[_Commit]:

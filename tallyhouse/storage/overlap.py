@@ -9,7 +9,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import OutputOverlapError
-from tallyhouse.sources.filesystem import matching_uris, to_uri
+from tallyhouse.storage.filesystem import matching_uris, to_uri
 
 
 def require_separate(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:

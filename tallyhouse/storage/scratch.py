@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MissingSharedFolderError
 from tallyhouse.session import is_local
-from tallyhouse.sources.filesystem import hadoop_path, make_folder
+from tallyhouse.storage.filesystem import hadoop_path, make_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

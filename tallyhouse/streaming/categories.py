@@ -8,11 +8,11 @@ from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.operators.leaders import DEFAULT_K, numbered_top_k, top_k_per_group
 from tallyhouse.operators.lookup import lookup_left_join
 from tallyhouse.plans.category_reports import LARGEST_FIRST
-from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.records import parse_books
 from tallyhouse.sources.records_sql import BOOKS, CATEGORY_COUNTS, NAMES
-from tallyhouse.sources.scratch import temporary_table
 from tallyhouse.sources.tables import ARRIVAL_ORDER, ARRIVAL_SCHEMA, read_categories, read_lines
+from tallyhouse.storage.keyed_table import KeyedTable
+from tallyhouse.storage.scratch import temporary_table
 from tallyhouse.streaming.runner import replay
 from tallyhouse.streaming.steps import add_once, daily_counts, run_updates
 

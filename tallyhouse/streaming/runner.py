@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.errors import OutOfOrderStreamError
 from tallyhouse.session import is_local
 from tallyhouse.sources.archive import as_monthly_loads
-from tallyhouse.sources.filesystem import move
-from tallyhouse.sources.scratch import scratch_folder, temporary_folder
 from tallyhouse.sources.tables import LINE_SCHEMA
+from tallyhouse.storage.filesystem import move
+from tallyhouse.storage.scratch import scratch_folder, temporary_folder
 
 # Used where the session has not chosen otherwise. State grows with sellers and invoice numbers,
 # so it is kept off the heap, and its rows are not counted, which would cost a read per write.
@@ -33,7 +33,9 @@ _STARTING = Lock()
 
 def stream_lines(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a line table as a stream, oldest files first."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
+    # By default, Spark skips a new file whose time is a week behind that of the newest one.
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(table)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import day_of
 from tallyhouse.operators.rows import with_column_once
-from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.records import parse_invoices
 from tallyhouse.sources.records_sql import INVOICES
 from tallyhouse.sources.tables import LINE_SCHEMA, read_lines
+from tallyhouse.storage.keyed_table import KeyedTable
 from tallyhouse.streaming.runner import replay, run_streams
 from tallyhouse.streaming.steps import add_once, daily_counts, run_updates
 

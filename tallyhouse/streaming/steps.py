@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import utc_clock, utc_midnight
 from tallyhouse.operators.aggregates import count_by_key
-from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.scratch import temporary_table
+from tallyhouse.storage.keyed_table import KeyedTable
 from tallyhouse.streaming.runner import run_streams
 
 
@@ -43,10 +42,5 @@ def daily_counts(rows: DataFrame, day: Column, key: str, open_days: int | None)
 
 def add_once(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:
     """Add a batch's increments, one row per key, to stored counts, unless it was added before."""
-    load = f"batch-{batch_id}"
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.key]
-    # Computing a batch also commits the stream's state, so even a repeated one is computed.
-    with temporary_table(increments, "batch") as added:
-        if not table.has_load(load):
-            both = table.read(added).unionByName(added)
-            table.upsert(both.groupBy(*table.key).agg(*sums), load)
+    table.merge(increments, sums, load=f"batch-{batch_id}")

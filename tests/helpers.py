@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.sources import keyed_table, tables
+from tallyhouse.sources import tables
+from tallyhouse.storage import keyed_table
 
 LINE_SCHEMA = pa.schema(
     {

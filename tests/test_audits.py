@@ -1,23 +1,37 @@
-"""The audits whose way of splitting up the work needs cases of its own."""
+"""Audits on small cases whose answers were worked out by hand."""
 
+from datetime import datetime
+from decimal import Decimal
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.resent_files import resent_files
+from tallyhouse.plans.catalog_audits import shifted_book_records
+from tallyhouse.plans.invoice_audits import net_seller_totals, seller_code_variants
+from tallyhouse.plans.resent_files import overlapping_files, resent_files
 from tallyhouse.plans.stored_reports import count_file_audit
-from tests.helpers import delivery, line_frame, rows
+from tallyhouse.sources.records import parse_invoices
+from tests.helpers import book, delivery, invoice, line_frame, lines_of, rows
 
 
-def test_order_flags_hold_across_the_stretches_of_a_file(spark):
+@pytest.mark.parametrize(
+    "numbers",
+    [
+        pytest.param(range(1, 6), id="one-stretch"),
+        pytest.param(range(2**16 - 2, 2**16 + 3), id="two-stretches"),
+        pytest.param([-(2**63), 7, 2**20, 2**40, 2**63 - 1], id="far-apart"),
+    ],
+)
+def test_order_flags_of_every_short_file_under_any_numbering(spark, numbers):
     sequences = [digits for length in range(1, 6) for digits in product("123", repeat=length)]
     files = {"".join(digits): list(digits) for digits in sequences}
     lines = [
-        row
+        (path, number, datetime(2024, 1, 1), f"S{digit}\t{digit}")
         for path, digits in files.items()
-        for row in delivery(path, "2024-01-01", [f"S{digit}\t{digit}" for digit in digits])
+        for number, digit in zip(numbers, digits)
     ]
-    audit = count_file_audit(line_frame(spark, lines), stretch_lines=2)
+    audit = count_file_audit(line_frame(spark, lines))
     assert set(rows(audit.select("file_path", "by_code", "by_count_asc", "by_count_desc"))) == {
         (path, digits == sorted(digits), digits == sorted(digits), digits[::-1] == sorted(digits))
         for path, digits in files.items()
@@ -35,3 +49,30 @@ def test_resent_files_are_exact_even_if_every_checksum_collides(spark):
         ("f4", "f2", 3),
         ("f6", "f2", 3),
     ]
+
+
+def test_a_file_sent_again_but_cut_short_overlaps_its_source(spark):
+    lines = delivery("whole", "2024-01-01", ["a", "b", "c", "d", "", None])
+    lines += delivery("cut short", "2024-01-02", ["b", "a", "a", "c-"])
+    lines += delivery("one repeat", "2024-01-03", ["a", "x", "y", "", " ", None])
+    assert rows(overlapping_files(line_frame(spark, lines))) == [("cut short", "whole", 2, 3)]
+
+
+def test_only_the_last_version_of_a_numbered_invoice_is_net(spark):
+    versions = [("7", "10.00"), ("7", "10.00"), ("7", "8.00"), ("", "1.00"), ("", "1.00")]
+    lines = lines_of(spark, [invoice("S", number, amount=amount) for number, amount in versions])
+    assert rows(net_seller_totals(parse_invoices(lines))) == [("S", 5, 3, Decimal(30), Decimal(10))]
+
+
+def test_misspelt_codes_are_matched_but_different_codes_are_not(spark):
+    variants = ["ab-1", '"AB-1"', "AB-1#2", "AB-1\tb", "\N{FULLWIDTH LATIN CAPITAL LETTER A}B-1"]
+    codes = ["AB-1", "AB-1", *variants, "AB-2", "AB1", "", "--"]
+    found = seller_code_variants(parse_invoices(lines_of(spark, map(invoice, codes))))
+    assert sorted(rows(found)) == [(code, 1, "AB-1", 2) for code in sorted(variants)]
+
+
+def test_a_lost_or_an_extra_field_is_found(spark):
+    category = "41.01.00.00.00.00"
+    lost, extra = book(category).removeprefix("1\t"), book(category, title="a\tb")
+    found = shifted_book_records(lines_of(spark, [book(category), book("none"), lost, extra]))
+    assert rows(found) == [("file", 3, 9, category, None), ("file", 4, 11, category, "x")]

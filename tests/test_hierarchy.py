@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import hierarchy
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.storage.scratch import materialize
 from tests.helpers import executed_plan, frame, rows, session_settings
 
 

@@ -130,10 +130,22 @@ def test_doubled_and_lost_deliveries_are_flagged_but_rhythm_and_growth_are_not(s
     counts["doubled"][30] *= 2
     counts["partly-lost"][50] //= 4
     counts["paused"][42:47] = 0
-    flagged = unusual_days.unusual_seller_days(daily_invoices(spark, counts))
-    assert {(row.seller_code, (row.day - MONDAY).days, row.kind) for row in flagged.collect()} == {
-        ("doubled", 30, "burst"),
-        ("partly-lost", 50, "dip"),
-        *(("paused", day, "silence") for day in range(40, 49)),
-        *(("closed", day, "silence") for day in range(80, 83)),
+    flagged = rows(unusual_days.unusual_seller_days(daily_invoices(spark, counts)))
+    assert {(seller, (day - MONDAY).days, n, kind) for seller, day, n, kind, *_ in flagged} == {
+        ("doubled", 30, 1, "burst"),
+        ("partly-lost", 50, 1, "dip"),
+        ("paused", 40, 9, "silence"),
+        ("closed", 80, 3, "stop"),
     }
+
+
+def test_a_doubled_and_a_lost_night_stand_out_in_the_sample_data(spark, sample_dir):
+    lines = read_lines(spark, sample_dir, "invoice_lines")
+    night = F.col("landed_at").cast("date").cast("string")
+    damaged = lines.where(night != "2024-01-18").union(lines.where(night == "2024-04-18"))
+    flagged = unusual_days.unusual_seller_days(parse_invoices(damaged))
+    kinds = {(str(day), kind) for day, kind in rows(flagged["day", "kind"])}
+    assert ("2024-04-17", "burst") in kinds
+    assert kinds & {("2024-01-17", "dip"), ("2024-01-17", "silence")}
+    seller_days = parse_invoices(lines).select("seller_code", night).distinct().count()
+    assert flagged.count() < 0.01 * seller_days

@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingSharedFolderError
-from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.scratch import materialize, shared_folder, temporary_folder
+from tallyhouse.storage.keyed_table import KeyedTable
+from tallyhouse.storage.scratch import materialize, shared_folder, temporary_folder
 from tests.helpers import Stop, frame, rows, stop_at_commit
 
 

@@ -37,11 +37,11 @@ class Inbox:
         self.spark, self.table, self.folder = spark, root / "inbox", str(root / "job")
         self.table.mkdir()
 
-    def land(self, lines):
+    def land(self, lines, changed_at=1_700_000_000):
         number = len(list(self.table.iterdir()))
         file = self.table / f"{number}.parquet"
         pq.write_table(arrow_table(lines, LINE_SCHEMA), file)
-        os.utime(file, (0, 1_700_000_000 + number))
+        os.utime(file, (0, changed_at + number))
 
     def run(self, job):
         job(stream_lines(self.spark, str(self.table), files_per_batch=1), self.folder)
@@ -138,6 +138,13 @@ def test_a_moved_book_leaves_its_category_once_even_if_the_batch_is_repeated(spa
     assert counts() == {"old": 1, "new": 2}
 
 
+def test_a_file_that_keeps_an_old_time_is_still_counted(spark, inbox):
+    for changed_at in (1_700_000_000, 1_600_000_000):
+        inbox.land(delivery(str(changed_at), "2024-01-01", [invoice("S")]), changed_at)
+        inbox.run(sellers.keep_seller_counts)
+    assert sellers.seller_counts_table(spark, inbox.folder).read().first().cnt == 2
+
+
 def test_intake_resumes_after_a_failed_batch(spark, inbox):
     inbox.land(delivery("a", "2024-01-01", [invoice("A"), "too short", None]))
     inbox.land(delivery("b", "2024-01-02", [invoice("B"), invoice("B"), invoice("B") + " more"]))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import OutputOverlapError
 from tallyhouse.sources import sinks
 from tallyhouse.sources.archive import archive_text_files
-from tallyhouse.sources.overlap import require_separate
 from tallyhouse.sources.sinks import replace_table, sink_overwrite, sink_tsv
 from tallyhouse.sources.tables import read_line_table
 from tallyhouse.sources.text import (
@@ -23,6 +22,7 @@ from tallyhouse.sources.text import (
     scan_numbered_lines,
     scan_report,
 )
+from tallyhouse.storage.overlap import require_separate
 from tests.helpers import (
     frame,
     part_files,
