@@ -5,12 +5,13 @@ The master and all other Spark settings come from ``spark-submit`` or ``spark-de
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import all_queries
+from tallyhouse.errors import TallyhouseError
 from tallyhouse.operators.leaders import DEFAULT_K
 from tallyhouse.operators.ordering import CountOrder
 from tallyhouse.plans import (
@@ -26,6 +27,7 @@ from tallyhouse.sources import records, text
 from tallyhouse.sources.archive import archive_text_files
 from tallyhouse.sources.sinks import replace_table
 from tallyhouse.sources.tables import read_line_table
+from tallyhouse.storage.filesystem import list_names
 from tallyhouse.storage.overlap import require_separate
 from tallyhouse.streaming import categories, intake, sellers
 from tallyhouse.streaming.runner import stream_lines
@@ -33,11 +35,14 @@ from tallyhouse.streaming.runner import stream_lines
 Run = Callable[[SparkSession, Namespace], object]
 AddCommand = Callable[..., ArgumentParser]
 
+_LOG = logging.getLogger("tallyhouse")
+
 _READ_PATHS = {
-    "inputs": "files, folders or glob patterns to read",
+    "inputs": "a file, folder or quoted glob pattern to read",
     "categories": "the category list as text files",
     "data_dir": "a folder of tables",
     "line_table": "a line table to watch for new files",
+    "job_folder": "the folder of an updating or streaming job",
 }
 _WRITTEN_PATHS = {
     "intermediate": "the folder to replace with the unnamed list",
@@ -46,6 +51,20 @@ _WRITTEN_PATHS = {
     "folder": "the folder that keeps this job's tables from run to run",
 }
 
+# How to read what each updating or streaming job keeps in its folder.
+_STORED_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "seller-totals": lambda *place: incremental_counts.seller_totals_table(*place).read(),
+    "daily-counts": incremental_counts.read_daily_counts,
+    "book-catalog": upserts.read_book_catalog,
+    "category-names": lambda *place: upserts.CategoryNames(*place).read(),
+    "stream-seller-counts": lambda *place: sellers.seller_counts_table(*place).read(),
+    "stream-daily-counts": lambda *place: sellers.daily_counts_table(*place).read(),
+    "stream-distinct-counts": lambda *place: sellers.distinct_counts_table(*place).read(),
+    "stream-top-categories": lambda *place: categories.top_categories_table(*place).read(),
+    "stream-weekly-categories": lambda *place: categories.weekly_top_table(*place).read(),
+    "stream-category-books": categories.read_current_category_counts,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -54,8 +73,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark = SparkSession.builder.appName(f"tallyhouse {args.command}").getOrCreate()
         require_separate(spark, _paths(args, _READ_PATHS), _paths(args, _WRITTEN_PATHS))
         args.run(spark, args)
+    except TallyhouseError as error:
+        _LOG.error("%s failed: %s", args.command, error)
+        return 1
     except Exception:
-        logging.getLogger("tallyhouse").exception("%s failed", args.command)
+        _LOG.exception("%s failed", args.command)
         return 1
     return 0
 
@@ -65,20 +87,20 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description="Count, rank and audit text records.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def add(name: str, summary: str, paths: Sequence[str], run: Run) -> ArgumentParser:
+    def add(
+        name: str, summary: str, paths: Sequence[str], run: Run, choices: Collection[str] = ()
+    ) -> ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
+        if choices:
+            command.add_argument("name", choices=choices, metavar="name", help="%(choices)s")
         for path in paths:
-            meaning = (_READ_PATHS | _WRITTEN_PATHS)[path]
-            command.add_argument(path, nargs="+" if path == "inputs" else None, help=meaning)
+            _add_path(command, path)
         return command
 
-    for add_group in (_seller_reports, _category_reports, _loads, _exports, _updates, _streams):
+    groups = (_seller_reports, _category_reports, _loads, _exports, _updates, _streams, _tables)
+    for add_group in groups:
         add_group(add)
-    query = add("query", "store a ready-made query's result as Parquet", [], _run_query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("data_dir", help=_READ_PATHS["data_dir"])
-    query.add_argument("output", help=_WRITTEN_PATHS["output"])
     return parser
 
 
@@ -131,6 +153,10 @@ def _loads(add: AddCommand) -> None:
     def counts(spark: SparkSession, args: Namespace) -> None:
         loads.load_stored_counts(_lines(spark, args), args.output, strict=not args.lenient)
 
+    def tag(spark: SparkSession, args: Namespace) -> None:
+        replace_table(loads.tag_lines_by_path(_lines(spark, args, numbered=False)), args.output)
+
+    _add_archived(add("tag-lines", "label lines by their file's path", ["inputs", "output"], tag))
     add("archive", "append text files to a line table", ["inputs", "folder"], archive)
     paths = ["inputs", "output", "quarantine"]
     _add_archived(add("load-invoices", "make the typed invoice table", paths, invoices))
@@ -166,7 +192,8 @@ def _exports(add: AddCommand) -> None:
 def _updates(add: AddCommand) -> None:
     def totals(spark: SparkSession, args: Namespace) -> None:
         invoices = records.parse_invoices(_lines(spark, args, numbered=False))
-        incremental_counts.apply_seller_load(invoices, args.folder, args.load)
+        if not incremental_counts.apply_seller_load(invoices, args.folder, args.load):
+            _LOG.warning("skipped the load %s, which was applied before", args.load)
 
     def daily(spark: SparkSession, args: Namespace) -> None:
         invoices = records.parse_invoices(_lines(spark, args, numbered=False))
@@ -221,8 +248,31 @@ def _streams(add: AddCommand) -> None:
         command.add_argument("--any-order", action="store_true", help="never close a day")
 
 
-def _run_query(spark: SparkSession, args: Namespace) -> None:
-    replace_table(all_queries()[args.name](spark, args.data_dir), args.output)
+def _tables(add: AddCommand) -> None:
+    queries = all_queries()
+
+    def query(spark: SparkSession, args: Namespace) -> None:
+        replace_table(queries[args.name](spark, args.data_dir), args.output)
+
+    def snapshot(spark: SparkSession, args: Namespace) -> None:
+        if not list_names(spark, args.job_folder):
+            raise TallyhouseError(f"no job has written to {args.job_folder}")
+        replace_table(_STORED_TABLES[args.name](spark, args.job_folder), args.output)
+
+    summary = "write a ready-made query's result as Parquet"
+    add("query", summary, ["data_dir", "output"], query, choices=sorted(queries))
+    summary = "write the current rows of a job's table as plain Parquet"
+    add("snapshot", summary, ["job_folder", "output"], snapshot, choices=list(_STORED_TABLES))
+
+
+def _add_path(command: ArgumentParser, path: str) -> None:
+    meaning = (_READ_PATHS | _WRITTEN_PATHS)[path]
+    if path != "inputs":
+        command.add_argument(path, help=meaning)
+        return
+    # If inputs could simply be listed, leaving out the output would overwrite the last of them.
+    command.add_argument(path, nargs=1, action="extend", metavar="input", help=meaning)
+    command.add_argument("--also", dest=path, action="append", metavar="INPUT", help="one more")
 
 
 def _add_k(command: ArgumentParser) -> None:

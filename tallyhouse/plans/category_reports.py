@@ -4,7 +4,7 @@ Category ids are opaque text. Equal counts are ordered by descending id, so a ti
 keeps the greater ids. A missing or repeated name never removes or adds a category.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import TAB
@@ -23,7 +23,7 @@ from tallyhouse.sources.text import (
     scan_books,
     scan_categories,
     scan_counts,
-    scan_report,
+    scan_lines,
 )
 from tallyhouse.storage.overlap import require_separate
 from tallyhouse.storage.scratch import scratch_folder
@@ -85,9 +85,14 @@ def write_named_top_categories(
 
 
 def read_category_report(spark: SparkSession, folder: str) -> DataFrame:
-    """A written list as ``category_id``, ``cnt``, line number ``pos`` and ``report_line``."""
-    lines = split_fields(scan_report(spark, folder), TAB)
-    rows = project_fields(lines, {"category_id": 0, "cnt": 1}, keep=["pos", "line"])
+    """A written list as ``category_id``, ``cnt``, line number ``pos`` and ``report_line``.
+
+    The list is one file of at most ``k`` lines, so a plain window can number it.
+    """
+    lines = scan_lines(spark, folder).withColumn("row", F.monotonically_increasing_id())
+    pos = F.row_number().over(Window.orderBy("split_start", "row")).cast("bigint")
+    fields = split_fields(lines.select("line", pos.alias("pos")), TAB)
+    rows = project_fields(fields, {"category_id": 0, "cnt": 1}, keep=["pos", "line"])
     return parse_count(rows, "cnt").select(
         "category_id", "cnt", "pos", F.col("line").alias("report_line")
     )

@@ -11,8 +11,9 @@ from tallyhouse.operators.positions import with_position
 from tallyhouse.operators.sketches import CountMin, heavy_keys, repeatable_sample
 from tallyhouse.plans.category_reports import LARGEST_FIRST
 from tallyhouse.sources.records import parse_books
-from tallyhouse.sources.sinks import replace_table
+from tallyhouse.sources.sinks import replace_partitions
 from tallyhouse.sources.tables import read_invoices, read_lines, read_seller_units
+from tallyhouse.storage.keyed_table import KeyedTable
 from tallyhouse.storage.scratch import scratch_folder
 
 SELLER_SKETCH = CountMin(error=0.0001, confidence=0.999)
@@ -32,10 +33,14 @@ def heavy_sellers(invoices: DataFrame, share: float = 0.005, error: float = 0.00
     return heavy.withColumnRenamed("total", "n_invoices")
 
 
-def monthly_count_sketches(invoices: DataFrame) -> DataFrame:
-    """One summary of invoices per seller for each landing month, of a fixed greatest size."""
+def store_monthly_sketches(invoices: DataFrame, table: str) -> DataFrame:
+    """Store a summary of invoices per seller, of bounded size, for each landing month given.
+
+    The invoices must cover their months in full. Other months stay, and all are returned.
+    """
     counts = count_by_key(invoices, month_of("landed_at").alias("landed_month"), "seller_code")
-    return SELLER_SKETCH.summarize(counts, "seller_code", per=["landed_month"])
+    sketches = SELLER_SKETCH.summarize(counts, "seller_code", per=["landed_month"])
+    return replace_partitions(sketches, table, "landed_month")
 
 
 def estimate_seller_counts(sketches: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -45,12 +50,18 @@ def estimate_seller_counts(sketches: DataFrame, sellers: DataFrame) -> DataFrame
     return estimates.withColumn("n_invoices", SELLER_SKETCH.total(sketches))
 
 
-def daily_seller_sketches(invoices: DataFrame) -> DataFrame:
-    """Per landing day: its invoices and a mergeable HyperLogLog summary of its sellers."""
+def store_daily_sketches(invoices: DataFrame, folder: str) -> DataFrame:
+    """Store the invoice count and a HyperLogLog summary of the sellers of each landing day given.
+
+    The invoices must cover their days in full. Other days stay, and all are returned.
+    """
+    schema = "landed_day date, cnt bigint, sellers binary"
+    table = KeyedTable(invoices.sparkSession, folder, schema, ["landed_day"])
     # The sketch would skip the empty code, so it is given a hash of the code.
     sellers = F.hll_sketch_agg(F.xxhash64("seller_code"), DISTINCT_SKETCH_BITS)
     days = invoices.groupBy(day_of("landed_at").alias("landed_day"))
-    return days.agg(F.count("*").alias("cnt"), sellers.alias("sellers"))
+    table.upsert(days.agg(F.count("*").alias("cnt"), sellers.alias("sellers")))
+    return table.read()
 
 
 def estimate_active_sellers(sketches: DataFrame) -> DataFrame:
@@ -96,15 +107,15 @@ def query_approx_heavy_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_approx_seller_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered seller's estimated invoices, answered from stored monthly summaries."""
-    sketches = monthly_count_sketches(read_invoices(spark, data_dir))
-    stored = replace_table(sketches, scratch_folder(spark, "count-sketches"))
-    return estimate_seller_counts(stored, read_seller_units(spark, data_dir))
+    table = scratch_folder(spark, "monthly-sketches")
+    sketches = store_monthly_sketches(read_invoices(spark, data_dir), table)
+    return estimate_seller_counts(sketches, read_seller_units(spark, data_dir))
 
 
 def query_approx_active_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sellers per day, per month and overall, answered from stored daily summaries."""
-    sketches = daily_seller_sketches(read_invoices(spark, data_dir))
-    return estimate_active_sellers(replace_table(sketches, scratch_folder(spark, "day-sketches")))
+    folder = scratch_folder(spark, "daily-sketches")
+    return estimate_active_sellers(store_daily_sketches(read_invoices(spark, data_dir), folder))
 
 
 def query_approx_seller_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,13 @@ from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.sources.archive import as_monthly_loads
 from tallyhouse.sources.records import dated, parse_invoices
 from tallyhouse.sources.records_sql import INVOICES
+from tallyhouse.sources.sinks import replace_partitions
 from tallyhouse.sources.tables import last_landing_day, read_line_table, read_lines
 from tallyhouse.storage.keyed_table import KeyedTable
-from tallyhouse.storage.overlap import require_unread
 from tallyhouse.storage.scratch import scratch_folder
 
 _TOTALS_SCHEMA = "seller_code string, cnt bigint, n_loads bigint, first_day date, last_day date"
 _DAILY_SCHEMA = "seller_code string, cnt bigint, written_by string, issue_day date"
-_PER_LOAD_SCHEMA = "issue_day date, seller_code string, cnt bigint, load string"
 
 
 def seller_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -64,20 +63,18 @@ def apply_daily_load(invoices: DataFrame, folder: str, load: str) -> None:
     from the counts of all loads. Both steps replace what they wrote before and neither adds to
     it, so running a load again repairs whatever a stop left behind.
     """
-    require_unread(invoices, folder)
     counts = count_by_key(dated(invoices), day_of("issued_at").alias("issue_day"), "seller_code")
     # Files that each cover few days let later loads skip most of them.
     by_day = counts.hint("rebalance", "issue_day").sortWithinPartitions("issue_day")
-    _replace_partitions(by_day.withColumn("load", F.lit(load)), f"{folder}/loads", "load")
+    per_load = replace_partitions(by_day.withColumn("load", F.lit(load)), f"{folder}/loads", "load")
 
-    per_load = invoices.sparkSession.read.schema(_PER_LOAD_SCHEMA).parquet(f"{folder}/loads")
     touched = _issue_days(per_load.where(F.col("load") == load))
     days = (
         per_load.where(F.col("issue_day").isin(touched))
         .groupBy("issue_day", "seller_code")
         .agg(F.sum("cnt").alias("cnt"), F.lit(load).alias("written_by"))
     )
-    _replace_partitions(days.hint("rebalance", "issue_day"), f"{folder}/daily", "issue_day")
+    replace_partitions(days.hint("rebalance", "issue_day"), f"{folder}/daily", "issue_day")
 
 
 def _issue_days(counts: DataFrame) -> list[Column]:
@@ -90,11 +87,6 @@ def _issue_days(counts: DataFrame) -> list[Column]:
     return [F.lit(day).cast("date") for day in days]
 
 
-def _replace_partitions(rows: DataFrame, table: str, column: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(table)
-
-
 def query_incremental_seller_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller totals built one landing month at a time, with the last month offered twice."""
     folder = scratch_folder(spark, "seller-totals")

@@ -53,6 +53,17 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Replace only those partitions of a table that ``df`` has rows for, and return the table.
+
+    The result has the columns of ``df``, with ``column`` last.
+    """
+    require_unread(df, path)
+    writer = df.write.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _text_writer(
     df: DataFrame,
     order_by: Sequence[str | Column],

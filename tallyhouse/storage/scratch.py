@@ -17,8 +17,13 @@ from tallyhouse.storage.filesystem import hadoop_path, make_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Small row groups let many tasks share a scratch file, even one that a single task wrote.
-PARQUET_OPTIONS = {"parquet.block.size": 8 * 1024 * 1024}
+PARQUET_OPTIONS = {
+    # Small row groups let many tasks share a scratch file, even one that a single task wrote.
+    "parquet.block.size": 8 * 1024 * 1024,
+    # Raw lines rarely repeat and are never looked up, so indexing them only slows the write.
+    "parquet.enable.dictionary#line": False,
+    "parquet.column.statistics.enabled#line": False,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import day_of
-from tallyhouse.operators.aggregates import count_by_key
+from tallyhouse.operators.aggregates import count_by_key, one_value_per_key
 from tallyhouse.operators.leaders import DEFAULT_K, numbered_top_k, top_k_per_group
 from tallyhouse.operators.lookup import lookup_left_join
 from tallyhouse.plans.category_reports import LARGEST_FIRST
@@ -98,8 +98,9 @@ def read_current_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 def keep_current_category_counts(lines: DataFrame, folder: str, every: str | None = None) -> None:
     """Keep the books per category current as later listings move books between categories.
 
-    Each book's last listing is stored beside the counts. A batch's counts are committed before
-    its listings, so a batch that is repeated after a stop still finds the moves it has to make.
+    A move needs the book's old category, which a streaming aggregate does not give. So each
+    book's last listing is kept in a table instead of the state store. A batch's counts are
+    committed before its listings: repeated after a stop, it still finds the moves it has to make.
     """
     spark = lines.sparkSession
     schema = f"book_id string, listing struct<{ARRIVAL_SCHEMA}, category_id string>"
@@ -107,13 +108,17 @@ def keep_current_category_counts(lines: DataFrame, folder: str, every: str | Non
     counts = _book_counts_table(spark, folder)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with temporary_table(batch, "batch") as latest:
-            add_once(counts, _net_moves(leaving=books.read(latest), entering=latest), batch_id)
-            books.upsert(latest)
+        latest = one_value_per_key(batch, "book_id", "listing")
+        known = books.read(batch).withColumnRenamed("listing", "before")
+        is_newer = F.col("before").isNull() | (F.col("listing") > F.col("before"))
+        newer = latest.join(known, "book_id", "left").where(is_newer)
+        with temporary_table(newer, "batch") as moves:
+            add_once(counts, _net_moves(moves), batch_id)
+            books.upsert(moves)
 
-    identified = parse_books(lines).where(F.col("book_id") != "")
-    last_listing = F.max(F.struct(*ARRIVAL_ORDER, "category_id")).alias("listing")
-    run_updates(identified.groupBy("book_id").agg(last_listing), store, folder, every)
+    listing = F.struct(*ARRIVAL_ORDER, "category_id").alias("listing")
+    listings = parse_books(lines).where(F.col("book_id") != "").select("book_id", listing)
+    run_updates(listings, store, folder, every)
 
 
 def _book_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -121,10 +126,12 @@ def _book_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/counts", schema, ["category_id"])
 
 
-def _net_moves(leaving: DataFrame, entering: DataFrame) -> DataFrame:
-    out = leaving.select("listing.category_id", F.lit(-1).alias("n_books"))
-    into = entering.select("listing.category_id", F.lit(1).alias("n_books"))
-    return out.unionByName(into).groupBy("category_id").agg(F.sum("n_books").alias("n_books"))
+def _net_moves(moves: DataFrame) -> DataFrame:
+    """Per category: the books that entered it less those that left."""
+    relisted = moves.where(F.col("before").isNotNull())
+    left = relisted.select("before.category_id", F.lit(-1).alias("n_books"))
+    entered = moves.select("listing.category_id", F.lit(1).alias("n_books"))
+    return left.unionByName(entered).groupBy("category_id").agg(F.sum("n_books").alias("n_books"))
 
 
 def _window_starts() -> Column:

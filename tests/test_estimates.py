@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.operators.sketches import CountMin
 from tallyhouse.plans import estimates
+from tallyhouse.sources.records import parse_invoices
 from tallyhouse.sources.records_sql import CATEGORY_COUNTS, INVOICES, SELLERS, UNITS
 from tallyhouse.sources.tables import read_lines
-from tests.helpers import book, lines_of, rows, sql_rows
+from tests.helpers import book, delivery, frame, invoice, line_frame, lines_of, rows, sql_rows
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -93,6 +94,16 @@ def test_active_sellers(spark, data_dir):
         assert abs(estimate - sellers) <= max(2, 0.05 * sellers)
 
 
+def test_summaries_can_be_stored_period_by_period_and_again(spark, tmp_path):
+    for month, sellers in (("01", "AAB"), ("02", "AC"), ("02", "AC")):
+        lines = line_frame(spark, delivery(month, f"2024-{month}-05", map(invoice, sellers)))
+        monthly = estimates.store_monthly_sketches(parse_invoices(lines), f"{tmp_path}/months")
+        daily = estimates.store_daily_sketches(parse_invoices(lines), f"{tmp_path}/days")
+    counts = estimates.estimate_seller_counts(monthly, frame(spark, seller_code="AZ"))
+    assert sorted(rows(counts)) == [("A", 3, 5), ("Z", 0, 5)]
+    assert ("all", 5, 3) in rows(estimates.estimate_active_sellers(daily))
+
+
 def test_size_quantiles(spark, data_dir):
     sizes = dict(
         sql_rows(

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,13 +76,16 @@ def test_passes_grow_with_the_logarithm_of_the_depth(spark, passes):
     assert len(passes) <= 11
 
 
-def test_the_branches_of_one_large_company_are_split_over_tasks(spark, passes):
-    star = spark.range(1, 40_000).select(F.col("id").alias("code"), F.lit(0).alias("parent"))
+@pytest.mark.parametrize(
+    "trace", [hierarchy.find_heads, partial(hierarchy.subtree_totals, weights=["weight"])]
+)
+def test_the_branches_of_one_large_company_are_split_over_tasks(spark, passes, trace):
+    star = spark.range(1, 40_000).selectExpr("id AS code", "0 AS parent", "1 AS weight")
     large_data = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
     }
     with session_settings(spark, large_data):
-        assert hierarchy.find_heads(star).where(F.col("head") == 0).count() == 40_000
+        assert trace(star).count() == 40_000
         assert "skew=true" in executed_plan(passes[1])

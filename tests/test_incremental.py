@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from tallyhouse.cli import main
 from tallyhouse.plans import incremental_counts, upserts
 from tallyhouse.plans.incremental_counts import (
@@ -56,7 +58,7 @@ def test_a_backfill_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_pa
     apply_daily_load(invoice_load(spark, "2024-01-03", *old), str(tmp_path), "007")
     untouched = files_of("2024-01-02")
     late = invoice_load(spark, "2024-01-09", ("A", "2024-01-01"), ("C", "2024-01-08"), ("D", ""))
-    with stop_at(incremental_counts, "_replace_partitions", call=2):
+    with stop_at(incremental_counts, "replace_partitions", call=2):
         apply_daily_load(late, str(tmp_path), "7")
     for _ in range(2):
         apply_daily_load(late, str(tmp_path), "7")
@@ -112,18 +114,23 @@ def test_book_loads_can_come_in_any_order_twice_or_after_a_stop(spark, tmp_path)
     ]
 
 
-def test_updates_from_text_files_on_the_command_line(spark, tmp_path):
-    def run(command, line, folder, *options):
-        inputs = write_text(tmp_path / command, a=[line])
-        assert main([command, inputs, str(tmp_path / folder), *options]) == 0
-        return str(tmp_path / folder)
-
-    totals = run("update-seller-totals", invoice("S"), "totals", "--load", "first")
-    assert rows(seller_totals_table(spark, totals).read()["seller_code", "cnt"]) == [("S", 1)]
-    daily = run("update-daily-counts", invoice("S"), "daily", "--load", "first")
-    assert rows(read_daily_counts(spark, daily)) == [("S", 1, "first", date(2024, 1, 1))]
-    catalog = run("update-book-catalog", book("c", "9"), "catalog")
-    assert rows(upserts.read_book_catalog(spark, catalog)["book_id", "category_id"]) == [("9", "c")]
-    run("store-category-list", "c\tOld", "names")
-    names = upserts.CategoryNames(spark, run("edit-category-names", "c\tNew", "names"))
-    assert rows(names.read()) == [("c", "New", "Old", 1, "renamed")]
+@pytest.mark.parametrize(
+    ("table", "updates", "expected"),
+    [
+        ("seller-totals", {"update-seller-totals --load a": invoice("S")}, ("S", 1, 1)),
+        ("daily-counts", {"update-daily-counts --load a": invoice("S")}, ("S", 1, "a")),
+        ("book-catalog", {"update-book-catalog": book("c", "9", "T")}, ("9", "T", "c")),
+        (
+            "category-names",
+            {"store-category-list": "c\tOld", "edit-category-names": "c\tNew"},
+            ("c", "New", "Old"),
+        ),
+    ],
+)
+def test_updates_from_text_files_on_the_command_line(spark, tmp_path, table, updates, expected):
+    folder, snapshot = str(tmp_path / "job"), str(tmp_path / "snapshot")
+    assert main(["snapshot", table, folder, snapshot]) == 1
+    for command, line in updates.items():
+        assert main([*command.split(), write_text(tmp_path / command, a=[line]), folder]) == 0
+    assert main(["snapshot", table, folder, snapshot]) == 0
+    assert [row[:3] for row in rows(spark.read.parquet(snapshot))] == [expected]

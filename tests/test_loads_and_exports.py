@@ -9,7 +9,6 @@ from tallyhouse.cli import main
 from tallyhouse.plans import exports, loads, stored_reports
 from tallyhouse.sources.records import parse_counts
 from tallyhouse.sources.tables import read_lines, read_stored_counts
-from tallyhouse.sources.text import scan_lines
 from tests.helpers import (
     book,
     invoice,
@@ -54,13 +53,10 @@ def test_a_strict_load_keeps_the_earlier_table(spark, tmp_path, command, lenient
 
 
 def test_lines_of_text_files_are_tagged_by_their_own_path(spark, tmp_path):
-    folder = write_text(tmp_path, **{"part-r-00000": ["c1\tArt", "short"], "list": ["c1\t5"]})
-    tagged = loads.tag_lines_by_path(scan_lines(spark, folder), lines_of(spark, ["\tx"]))
-    assert sorted(rows(tagged.drop("file_path"))) == [
-        ("counts", "c1", "Art"),
-        ("names", "", "x"),
-        ("names", "c1", "5"),
-    ]
+    folder = write_text(tmp_path / "in", **{"part-r-0": ["c1\tArt", "short"], "list": ["c1\t5"]})
+    assert main(["tag-lines", folder, str(tmp_path / "out")]) == 0
+    tagged = spark.read.parquet(str(tmp_path / "out")).drop("file_path")
+    assert sorted(rows(tagged)) == [("counts", "c1", "Art"), ("names", "c1", "5")]
 
 
 def test_the_invoice_export_read_as_input_gives_the_same_export(spark, tmp_path):
@@ -93,7 +89,7 @@ def test_merged_reports_can_be_merged_again(spark, tmp_path):
 
     january = write_text(tmp_path / "jan", a=["S\t2147483647", "S\t+1", "T\tn/a"], b=["\t-1"])
     february = write_text(tmp_path / "feb", a=["S\t007\tchecked", "\t1"])
-    both = merge("both", merge("first", january), february)
+    both = merge("both", "--also", february, merge("first", january))
     assert written_lines(both) == ["\t0", "S\t2147483655"]
     quarantine = spark.read.parquet(f"{tmp_path}/first-bad")
     assert rows(quarantine.select("line_no", "line", "reason")) == [(3, "T\tn/a", "bad_count")]

@@ -103,11 +103,11 @@ def test_named_reports_replace_both_folders(spark, tmp_path, books, names, comma
 
 
 def test_a_category_that_leads_in_no_file_can_lead_overall(spark, tmp_path):
-    inputs = [
+    first, second = (
         write_text(tmp_path / name, a=book_lines({f"{name}{n}": 3 for n in range(10)} | {"z": 2}))
         for name in "ab"
-    ]
-    assert main(["top-categories", *inputs, str(tmp_path / "out"), "-k", "3"]) == 0
+    )
+    assert main(["top-categories", first, str(tmp_path / "out"), "--also", second, "-k", "3"]) == 0
     assert written_lines(tmp_path / "out") == ["z\t4", "b9\t3", "b8\t3"]
 
 

@@ -1,5 +1,6 @@
 """Every query with an exact result equals its SQL statement, in names, types and rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -25,7 +26,7 @@ from tallyhouse.plans import (
     upserts,
 )
 from tallyhouse.streaming import categories, intake, sellers
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, executed_plan
 
 STATEMENTS = {
     catalog_audits.query_shifted_book_records: catalog_audits.SHIFTED_BOOK_RECORDS_SQL,
@@ -122,7 +123,9 @@ def comparisons(request, spark):
     """The selected comparisons, run side by side: on small tables a query mostly waits."""
 
     def compare(query, data_dir):
-        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+        result = query(spark, data_dir)
+        assert_matches_sql(result, STATEMENTS[query], data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
 
     selected = [
         (item.callspec.params["query"], item.callspec.params["tables"])

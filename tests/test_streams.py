@@ -132,7 +132,9 @@ def test_a_moved_book_leaves_its_category_once_even_if_the_batch_is_repeated(spa
     inbox.run(categories.keep_current_category_counts)
     assert counts() == {"old": 2, "only": 1}
     inbox.land(delivery("b", "2024-01-02", [book("new", "1"), book("new", "3")]))
-    with stop_at_commit(call=2, after=True):
+    with stop_at_commit(call=2):
+        inbox.run(categories.keep_current_category_counts)
+    with stop_at_commit(after=True):
         inbox.run(categories.keep_current_category_counts)
     inbox.run(categories.keep_current_category_counts)
     assert counts() == {"old": 1, "new": 2}
@@ -197,11 +199,23 @@ def test_lines_out_of_order_fail_the_job_unless_any_order_is_allowed(spark, inbo
     assert sellers.daily_counts_table(spark, rebuilt).read().count() == 3
 
 
-def test_the_top_list_is_published_from_the_command_line(spark, inbox, tmp_path):
-    inbox.land(delivery("a", "2024-01-01", [book("c")]))
-    names = write_text(tmp_path / "names", a=["c\tArt"])
-    assert main(["stream-top-categories", str(inbox.table), names, inbox.folder]) == 0
-    assert rows(categories.top_categories_table(spark, inbox.folder).read()) == [("c", 1, "Art", 1)]
+@pytest.mark.parametrize(
+    ("command", "expected"),
+    [
+        ("stream-seller-counts", ("S", 1, date(2024, 1, 2))),
+        ("stream-daily-counts", (date(2024, 1, 1), "S", 1)),
+        ("stream-distinct-counts", ("S", 1, 0)),
+        ("stream-top-categories", ("c", 1, "Art", 1)),
+        ("stream-weekly-categories", (date(2024, 1, 2), "c", 1, 1)),
+        ("stream-category-books", ("c", 1)),
+    ],
+)
+def test_streams_on_the_command_line(spark, inbox, tmp_path, command, expected):
+    inbox.land(delivery("a", "2024-01-02", [invoice("S"), book("c")]))
+    names = [write_text(tmp_path / "names", a=["c\tArt"])] if "top" in command else []
+    assert main([command, str(inbox.table), *names, inbox.folder]) == 0
+    assert main(["snapshot", command, inbox.folder, str(tmp_path / "snapshot")]) == 0
+    assert max(rows(spark.read.parquet(str(tmp_path / "snapshot")))) == expected
     assert all(spark.conf.get(setting, None) is None for setting in STREAM_DEFAULTS)
 
 
