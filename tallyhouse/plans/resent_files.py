@@ -79,7 +79,8 @@ def _unlike_original(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     Both have equally many lines, so it is enough to look from the suspect's side.
     """
     pairs = suspects.select("file_path", "original_path")
-    involved = pairs.select(F.explode(F.array("file_path", "original_path")).alias("file_path"))
+    either_path = F.explode(F.array("file_path", "original_path"))
+    involved = pairs.select(either_path.alias("file_path")).distinct()
     contents = count_by_key(texts.join(involved, "file_path", "left_semi"), "file_path", "line")
     originals = contents.withColumnRenamed("file_path", "original_path")
     differences = contents.join(pairs, "file_path").join(

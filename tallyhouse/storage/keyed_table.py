@@ -49,7 +49,7 @@ class KeyedTable:
     max_changes: int = 16
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key is in ``keys``."""
+        """The current rows, or only those whose key is in ``keys``, which has each key once."""
         live = _live(self._commits())
         rows = self._rows(live)
         if keys is not None:

@@ -109,7 +109,7 @@ def keep_current_category_counts(lines: DataFrame, folder: str, every: str | Non
 
     def store(batch: DataFrame, batch_id: int) -> None:
         latest = one_value_per_key(batch, "book_id", "listing")
-        known = books.read(batch).withColumnRenamed("listing", "before")
+        known = books.read(latest).withColumnRenamed("listing", "before")
         is_newer = F.col("before").isNull() | (F.col("listing") > F.col("before"))
         newer = latest.join(known, "book_id", "left").where(is_newer)
         with temporary_table(newer, "batch") as moves:

@@ -45,7 +45,11 @@ def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_daily_seller_counts(
-    lines: DataFrame, folder: str, every: str | None = None, any_order: bool = False
+    lines: DataFrame,
+    folder: str,
+    every: str | None = None,
+    any_order: bool = False,
+    on_time_days: int = ON_TIME_DAYS,
 ) -> None:
     """Keep :func:`daily_counts_table` current, and set aside the invoices that are not on time.
 
@@ -55,9 +59,9 @@ def keep_daily_seller_counts(
     """
     table = daily_counts_table(lines.sparkSession, folder)
     parsed = with_column_once(parse_invoices(lines), "issued_at", F.col("issued_at"))
-    invoices = parsed.withColumn("reason", _reason_to_set_aside())
+    invoices = parsed.withColumn("reason", _reason_to_set_aside(on_time_days))
     on_time = invoices.where(F.col("reason").isNull())
-    open_days = None if any_order else ON_TIME_DAYS
+    open_days = None if any_order else on_time_days
     counts = daily_counts(on_time, day_of("issued_at"), "seller_code", open_days)
     updates = counts.withColumnRenamed("day", "issue_day").writeStream.outputMode("update")
     set_aside = invoices.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
@@ -99,12 +103,12 @@ def keep_distinct_seller_counts(lines: DataFrame, folder: str, every: str | None
     run_updates(seen, store, folder, every)
 
 
-def _reason_to_set_aside() -> Column:
+def _reason_to_set_aside(on_time_days: int) -> Column:
     issued_at, landed_at = F.col("issued_at"), F.col("landed_at")
     return (
         F.when(issued_at.isNull(), "undated")
         .when(landed_at < issued_at, "future")
-        .when(landed_at - issued_at > F.make_dt_interval(F.lit(ON_TIME_DAYS)), "late")
+        .when(landed_at - issued_at > F.make_dt_interval(F.lit(on_time_days)), "late")
     )
 
 

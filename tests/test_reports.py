@@ -102,6 +102,13 @@ def test_named_reports_replace_both_folders(spark, tmp_path, books, names, comma
     assert len(part_files(top)) == len(part_files(output)) == 1
 
 
+def test_fewer_than_ten_categories_are_all_listed(spark, tmp_path):
+    records = {f"01.01.{n:02}.00.00.00": cnt for n, cnt in enumerate([713, 5750, 7275, 2958, 1316])}
+    books = scan_books(spark, write_text(tmp_path, a=book_lines(records)))
+    largest_first = sorted(records.items(), key=lambda item: -item[1])
+    assert rows(category_reports.top_categories(books)) == largest_first
+
+
 def test_a_category_that_leads_in_no_file_can_lead_overall(spark, tmp_path):
     first, second = (
         write_text(tmp_path / name, a=book_lines({f"{name}{n}": 3 for n in range(10)} | {"z": 2}))
