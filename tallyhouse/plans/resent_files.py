@@ -16,8 +16,6 @@ from tallyhouse.operators.rows import union_inputs
 from tallyhouse.sources.tables import read_lines
 from tallyhouse.storage.scratch import materialize
 
-_FINGERPRINT = ["n_lines", "checksum"]
-
 
 def resent_files(lines: DataFrame, line_hash: Callable[[str], Column] = F.xxhash64) -> DataFrame:
     """One row per resent file, with ``original_path`` and ``n_lines``.
@@ -31,7 +29,7 @@ def resent_files(lines: DataFrame, line_hash: Callable[[str], Column] = F.xxhash
     files = texts.groupBy("file_path").agg(
         F.count("*").alias("n_lines"),
         F.sum(line_hash("line").cast("decimal(38,0)")).alias("checksum"),
-        F.min("landed_at").alias("landed_at"),
+        F.min("landed_at").alias("first_landed"),
     )
     unsettled = materialize(files, "files")
     copies = []
@@ -55,9 +53,7 @@ def overlapping_files(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
     dated = lookup_skewed(texts, landings, "file_path", "first_landed", row_id=["line_no"])
     holdings = materialize(dated.select("line", "first_landed", "file_path").distinct(), "lines")
 
-    first = F.min(F.struct("first_landed", "file_path"))["file_path"]
-    per_line = holdings.groupBy("line").agg(first.alias("source_path"), F.count("*").alias("files"))
-    repeated = materialize(per_line.where(F.col("files") > 1), "repeated-lines")
+    repeated = materialize(_first_holders(holdings, "line", "source_path"), "repeated-lines")
     credited = lookup_skewed(holdings, repeated, "line", "source_path", row_id=["file_path"])
 
     shares = credited.groupBy("file_path", "source_path").agg(F.count("*").alias("n_shared"))
@@ -67,10 +63,18 @@ def overlapping_files(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
 
 
 def _later_files(files: DataFrame) -> DataFrame:
-    """The files that are not the first with their fingerprint, with that first one's path."""
-    first = F.min(F.struct("landed_at", "file_path"))["file_path"]
-    originals = files.groupBy(_FINGERPRINT).agg(first.alias("original_path"))
-    return files.join(originals, _FINGERPRINT).where(F.col("file_path") != F.col("original_path"))
+    """The files that are not the first with their size and checksum, with that first one's path."""
+    marked = files.withColumn("fingerprint", F.concat_ws(":", "n_lines", "checksum"))
+    originals = _first_holders(marked, "fingerprint", "original_path")
+    matched = lookup_skewed(marked, originals, "fingerprint", "original_path", ["file_path"])
+    return matched.where(F.col("file_path") != F.col("original_path"))
+
+
+def _first_holders(holdings: DataFrame, key: str, name: str) -> DataFrame:
+    """For each ``key`` that several files hold: the path of the first to land, as ``name``."""
+    first = F.min(F.struct("first_landed", "file_path"))["file_path"]
+    holders = holdings.groupBy(key).agg(first.alias(name), F.count("*").alias("n_files"))
+    return holders.where(F.col("n_files") > 1).drop("n_files")
 
 
 def _unlike_original(suspects: DataFrame, texts: DataFrame) -> DataFrame:
