@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,10 +39,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
+def create_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file, failing if it exists."""
+    file_system, path = hadoop_path(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, failing if it exists."""
-    file_system, path = hadoop_path(spark, file)
-    file_system.create(path, False).close()
+    create_file(spark, file, b"")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -6,13 +6,13 @@ folders are the only ones that this library ever removes.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MissingSharedFolderError
-from tallyhouse.session import is_local
+from tallyhouse.session import is_local, session_settings
 from tallyhouse.storage.filesystem import hadoop_path, make_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,11 +20,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARQUET_OPTIONS = {
     # Small row groups let many tasks share a scratch file, even one that a single task wrote.
     "parquet.block.size": 8 * 1024 * 1024,
+    # Sizes are checked from the first row on, since a single row may hold megabytes.
+    "parquet.page.size.row.check.min": 1,
     # Raw lines rarely repeat and are never looked up, so indexing them only slows the write.
     "parquet.enable.dictionary#line": False,
     "parquet.column.statistics.enabled#line": False,
 }
 
+# Once a table is written, nothing can ask for the shuffles behind it again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session falls back to this machine's disk."""
@@ -75,6 +82,14 @@ def temporary_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _store(df, folder)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Store]:
+    """A function like :func:`materialize` whose tables all go when the ``with`` block ends."""
+    with ExitStack() as tables:
+        yield lambda df, label: tables.enter_context(temporary_table(df, label))
+
+
 def _store(df: DataFrame, folder: str) -> DataFrame:
-    df.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/table")
+    with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+        df.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/table")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
