@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import day_of
 from tallyhouse.sources.records import parse_books, parse_categories, parse_counts, parse_invoices
+from tallyhouse.storage.filesystem import exists
 
 LINE_SCHEMA = "file_path string, line_no bigint, landed_at timestamp_ntz, line string"
 
@@ -21,6 +22,11 @@ ARRIVAL_ORDER = ("landed_at", "file_path", "line_no")
 ARRIVAL_SCHEMA = "landed_at timestamp_ntz, file_path string, line_no bigint"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds a table of this name."""
+    return exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A typed table, with the schema found in its files."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -24,6 +24,12 @@ def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toUri().toString() for match in file_system.globStatus(path) or []]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = hadoop_path(spark, folder)
