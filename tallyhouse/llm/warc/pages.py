@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.tasks import utf8
-from tallyhouse.llm.warc.source import FORMAT, register_warc
+from tallyhouse.llm.warc.source import FORMAT, read_warc, register_warc
 from tallyhouse.storage.scratch import temporary_table
 
 # What the WARC standard prescribes for HTTP responses and for revisits of an equal payload.
@@ -50,12 +50,11 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     ``payload`` (empty for a revisit), and ``payload_bytes`` and ``payload_digest`` of the full
     payload. For a response those two are computed from the bytes read.
     """
-    register_warc(spark)
-    records = spark.read.format(FORMAT).schema(_STORED_SCHEMA).load(folder)
+    records = read_warc(spark, folder, _STORED_SCHEMA, "record_type IN ('response', 'revisit')")
     is_response = F.col("record_type") == "response"
     stated_digest = F.substr("payload_digest", F.lit(len(_DIGEST_LABEL) + 1))
     size = F.when(is_response, F.length("payload")).otherwise(F.col("x_payload_length"))
-    return records.where(F.col("record_type").isin("response", "revisit")).select(
+    return records.select(
         F.col("x_page_id").alias("page_id"),
         F.col("target_uri").alias("url"),
         "record_type",

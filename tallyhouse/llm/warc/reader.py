@@ -54,13 +54,16 @@ class WarcReader(api.DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: StructType) -> None:
         self._location = options["path"]
         self._split_bytes = int(options.get("splitBytes", SPLIT_BYTES))
+        self._takes_filters = options.get("pushFilters", "false").lower() == "true"
         self._schema = to_arrow_schema(schema)
         self._headers = {name: header_of(name).lower() for name in schema.names if header_of(name)}
         self._numbers = {field.name for field in schema if isinstance(field.dataType, IntegralType)}
         self._filters: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        """Take over every predicate on a header, and leave the others to Spark."""
+        """If asked to, take over every predicate on a header, and leave the others to Spark."""
+        if not self._takes_filters:
+            return filters
         self._filters = [condition for condition in filters if self._is_on_header(condition)]
         return [condition for condition in filters if not self._is_on_header(condition)]
 

@@ -1,14 +1,15 @@
 """The ``warc`` format for ``spark.read`` and ``DataFrame.write``.
 
 A schema given to the reader picks the columns; without ``payload`` and ``http_headers`` no block
-is decoded. Predicates on headers are tested before a record's block is touched. Paths are those
-that Arrow's file systems can open from every executor, such as ``hdfs://`` and ``s3://``.
+is decoded. Paths are those that Arrow's file systems can open from every executor, such as
+``hdfs://`` and ``s3://``. A damaged archive fails the job instead of losing records silently.
 
-Options: ``splitBytes`` for reading; ``compression`` (gzip or none) and ``splitPointBytes`` for
-writing. A damaged archive fails the job instead of losing records silently.
+Options: ``splitBytes`` and ``pushFilters`` (see :func:`read_warc`) for reading; ``compression``
+(gzip or none) and ``splitPointBytes`` for writing.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource
 from pyspark.sql.types import StructType
 
@@ -44,3 +45,21 @@ def register_warc(spark: SparkSession) -> None:
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+
+
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str = DEFAULT_SCHEMA,
+    where: Column | str = "true",
+) -> DataFrame:
+    """The records that satisfy ``where``, whose tests on headers come before a block is touched.
+
+    Spark 4.1 keeps one set of pushed predicates per loaded Python source, and would apply those
+    of one query to the next. So pushing is off by default, and here nothing is pushed but
+    ``where``, which makes the result safe to filter and reuse in any way.
+    """
+    register_warc(spark)
+    records = spark.read.format(FORMAT).schema(schema).load(path, pushFilters=True).where(where)
+    # No later filter can be moved below a generator.
+    return records.select(F.inline(F.array(F.struct("*"))))
