@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, repeat_until
 
 
 def find_heads(links: DataFrame) -> DataFrame:
@@ -73,10 +73,12 @@ def _trace(nodes: DataFrame, totals: Sequence[str]) -> DataFrame:
     start = nodes.withColumnRenamed("parent", "ancestor").withColumns(
         {"least": F.col("code"), "head": F.when(F.col("ancestor").isNull(), F.col("code"))}
     )
-    state = materialize(start, "hierarchy")
-    while not state.where(F.col("head").isNull()).isEmpty():
-        state = materialize(_add_from_below(_double(state), state, totals), "hierarchy")
-    return state
+    return repeat_until(
+        start,
+        step=lambda state: _add_from_below(_double(state), state, totals),
+        done=lambda state: state.where(F.col("head").isNull()).isEmpty(),
+        label="hierarchy",
+    )
 
 
 def _double(state: DataFrame) -> DataFrame:

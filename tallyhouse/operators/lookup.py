@@ -26,12 +26,11 @@ def lookup_left_join(
 ) -> DataFrame:
     """Add ``value`` from ``dim`` to rows whose keys are evenly spread, such as counts per key.
 
-    With ``small_left``, meant for top-k lists, ``dim`` is first cut to the keys that are asked
-    for, so that a large lookup table is scanned but not shuffled. No broadcast is forced:
-    Spark chooses one when the size of a side allows it.
+    ``small_left`` says that ``left`` is a top-k list. Its ``k`` keys are then broadcast to cut
+    ``dim`` where it lies, so that a large lookup table is scanned but not shuffled.
     """
     if small_left:
-        dim = dim.join(left.select(key), key, "left_semi")
+        dim = dim.join(F.broadcast(left.select(key)), key, "left_semi")
     return left.join(one_value_per_key(dim, key, value), key, "left").select(*left.columns, value)
 
 
@@ -57,6 +56,11 @@ def lookup_skewed(
     return joined.select(*left.columns, value)
 
 
+def broadcast_if_small(df: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df``, marked for broadcasting if it is measured to take at most ``broadcast_bytes``."""
+    return F.broadcast(df) if _size_in_bytes(df) <= broadcast_bytes else df
+
+
 def _size_in_bytes(df: DataFrame) -> int:
     text = F.concat_ws("", *(F.col(name).cast("string") for name in df.columns))
     return df.agg(F.sum(F.octet_length(text) + _ENTRY_OVERHEAD_BYTES)).first()[0] or 0

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Store, materialize
 
 # Tied rows are joined in slices of this many positions, however long the tie is.
 _SLICE_ROWS = 16_384
@@ -71,18 +71,22 @@ def with_shared_place(
 
 
 def number_blocks(
-    df: DataFrame, block: Sequence[str], within: Sequence[str] = (), name: str = "pos"
+    df: DataFrame,
+    block: Sequence[str],
+    within: Sequence[str] = (),
+    name: str = "pos",
+    store: Store = materialize,
 ) -> DataFrame:
     """Number rows from 1 by their ``block`` columns, then by their present order in the block.
 
     The rows of one block and one value of ``within`` must lie together in one partition.
     """
     keys = [*within, *block]
-    rows = _freeze(df)
+    rows = _freeze(df, store)
     runs = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
     shift = _sum_before("_rows", block, within) + 1 - F.col("_first")
     # Once stored, their size is known, so Spark broadcasts the shifts whenever they are few.
-    shifts = materialize(runs.select(*keys, shift.alias("_shift")), "shifts")
+    shifts = store(runs.select(*keys, shift.alias("_shift")), "shifts")
     shifted = _attach(rows, shifts, keys)
     return shifted.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
@@ -91,9 +95,9 @@ def _with_block(df: DataFrame) -> DataFrame:
     return df.withColumn("_block", F.spark_partition_id())
 
 
-def _freeze(df: DataFrame) -> DataFrame:
+def _freeze(df: DataFrame, store: Store = materialize) -> DataFrame:
     """Store the rows with ``_row``, which rises in steps of one within a partition."""
-    return materialize(df.withColumn("_row", F.monotonically_increasing_id()), "blocks")
+    return store(df.withColumn("_row", F.monotonically_increasing_id()), "blocks")
 
 
 def _sum_before(value: str, block: Sequence[str], within: Sequence[str] = ()) -> Column:

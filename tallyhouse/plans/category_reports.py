@@ -4,29 +4,23 @@ Category ids are opaque text. Equal counts are ordered by descending id, so a ti
 keeps the greater ids. A missing or repeated name never removes or adds a category.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import TAB
 from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.operators.leaders import DEFAULT_K, top_k
 from tallyhouse.operators.lookup import lookup_left_join
-from tallyhouse.operators.ordering import CountOrder, sort_by_key, sort_count_desc_key_desc
+from tallyhouse.operators.ordering import CountOrder
 from tallyhouse.operators.rows import parse_count, project_fields, split_fields
 from tallyhouse.sources.archive import as_text_folder
 from tallyhouse.sources.records_sql import CATEGORY_COUNTS, NAMES
 from tallyhouse.sources.sinks import sink_overwrite
 from tallyhouse.sources.tables import read_categories, read_lines
-from tallyhouse.sources.text import (
-    Paths,
-    as_list,
-    scan_books,
-    scan_categories,
-    scan_counts,
-    scan_lines,
-)
+from tallyhouse.sources.text import Paths, as_list, scan_books, scan_categories, scan_short_report
 from tallyhouse.storage.overlap import require_separate
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import scratch_folder, temporary_folder
+from tallyhouse.storage.unfinished import mark_unfinished
 
 LARGEST_FIRST = CountOrder.COUNT_DESC_KEY_DESC
 
@@ -38,18 +32,20 @@ def top_categories(books: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
 def top_categories_named(books: DataFrame, categories: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` largest categories with ``category_name``, largest first."""
-    named = name_leaders(top_categories(books, k), categories)
-    return sort_count_desc_key_desc(named, "category_id")
+    return name_leaders(top_categories(books, k), categories)
 
 
 def top_categories_by_id(books: DataFrame, categories: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` largest categories with ``category_name``, in id order."""
-    return sort_by_key(name_leaders(top_categories(books, k), categories), "category_id")
+    return name_leaders(top_categories(books, k), categories, CountOrder.KEY)
 
 
-def name_leaders(leaders: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``category_name`` to a short list of categories; null where the id is not listed."""
-    return lookup_left_join(leaders, categories, "category_id", "category_name", small_left=True)
+def name_leaders(
+    leaders: DataFrame, categories: DataFrame, order: CountOrder = LARGEST_FIRST
+) -> DataFrame:
+    """A top-k list in ``order``, with ``category_name``; null where the id is not listed."""
+    named = lookup_left_join(leaders, categories, "category_id", "category_name", small_left=True)
+    return named.orderBy(order.of("category_id"))
 
 
 def write_top_categories(
@@ -57,6 +53,7 @@ def write_top_categories(
 ) -> None:
     """Replace ``output`` with one file of the ``k`` largest categories as ``id TAB count``."""
     require_separate(spark, as_list(inputs), [output])
+    mark_unfinished(spark, output)
     leaders = top_categories(scan_books(spark, inputs), k)
     sink_overwrite(leaders, output, LARGEST_FIRST.of("category_id"), single_file=True)
 
@@ -73,25 +70,23 @@ def write_named_top_categories(
     """Store the ``k`` largest categories in ``intermediate``, then report them with names.
 
     The report is one file of ``id TAB count TAB name`` lines, a missing name written as
-    ``null``. It is not written if counting fails or the category list has a short line.
+    ``null``. It is not written if counting fails or the category list has a short line; what
+    an earlier run left in the two folders is then marked as unfinished.
     """
     require_separate(spark, [*as_list(inputs), categories], [intermediate, output])
+    mark_unfinished(spark, intermediate, output)
     names = scan_categories(spark, categories, on_bad="fail")
     # A broken list must stop the job before the costly count, and even if no name is needed.
     names.count()
     write_top_categories(spark, inputs, intermediate, k)
-    leaders = scan_counts(spark, intermediate, key="category_id")
-    sink_overwrite(name_leaders(leaders, names), output, order.of("category_id"), single_file=True)
+    leaders = read_category_report(spark, intermediate).select("category_id", "cnt")
+    report = name_leaders(leaders, names, order)
+    sink_overwrite(report, output, order.of("category_id"), single_file=True)
 
 
 def read_category_report(spark: SparkSession, folder: str) -> DataFrame:
-    """A written list as ``category_id``, ``cnt``, line number ``pos`` and ``report_line``.
-
-    The list is one file of at most ``k`` lines, so a plain window can number it.
-    """
-    lines = scan_lines(spark, folder).withColumn("row", F.monotonically_increasing_id())
-    pos = F.row_number().over(Window.orderBy("split_start", "row")).cast("bigint")
-    fields = split_fields(lines.select("line", pos.alias("pos")), TAB)
+    """A written list as ``category_id``, ``cnt``, line number ``pos`` and ``report_line``."""
+    fields = split_fields(scan_short_report(spark, folder), TAB)
     rows = project_fields(fields, {"category_id": 0, "cnt": 1}, keep=["pos", "line"])
     return parse_count(rows, "cnt").select(
         "category_id", "cnt", "pos", F.col("line").alias("report_line")
@@ -117,14 +112,16 @@ def query_top_categories_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _named_report_from_archive(spark: SparkSession, data_dir: str, order: CountOrder) -> DataFrame:
-    top, report = scratch_folder(spark, "top-categories"), scratch_folder(spark, "category-report")
+    report = scratch_folder(spark, "category-report")
     with (
+        temporary_folder(spark, "top-categories") as top,
         as_text_folder(read_lines(spark, data_dir, "book_lines")) as books,
         as_text_folder(read_lines(spark, data_dir, "category_lines")) as categories,
     ):
         write_named_top_categories(spark, books, categories, top, report, order)
     # The name is looked up again, since in the text a missing one and the name "null" look alike.
-    named = name_leaders(read_category_report(spark, report), read_categories(spark, data_dir))
+    lines, names = read_category_report(spark, report), read_categories(spark, data_dir)
+    named = lookup_left_join(lines, names, "category_id", "category_name")
     return named.select("category_id", "cnt", "category_name", "pos", "report_line")
 
 

@@ -73,13 +73,14 @@ def stored_count_table(lines: DataFrame, strict: bool = True) -> DataFrame:
     return counts.select("file_path", "line_no", "status", "seller_code", "cnt")
 
 
-def tag_lines_by_path(*inputs: DataFrame) -> DataFrame:
+def tag_lines_by_path(*inputs: DataFrame, mark: str = COUNT_FILE_MARK) -> DataFrame:
     """The two-field lines of all inputs, each marked as ``counts`` or ``names`` by its path.
 
-    An input is a line table or a scan of text files. Only the path decides, never the content.
+    An input is a line table or a scan of text files. A line is a count if its path contains
+    ``mark``; its content never decides.
     """
     lines = union_inputs(*(each.select("file_path", "line") for each in inputs))
-    tagged = tag_by_path(_KEY_AND_VALUE.accepted(lines), COUNT_FILE_MARK, "counts", "names")
+    tagged = tag_by_path(_KEY_AND_VALUE.accepted(lines), mark, "counts", "names")
     return tagged.select("file_path", "side", "key_text", "value_text")
 
 

@@ -4,6 +4,8 @@ Every line of six fields is an invoice, repeated lines included, and seller code
 exactly as they were written.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from tallyhouse.sources.tables import read_lines
 from tallyhouse.sources.text import Paths, as_list, scan_invoices, scan_report
 from tallyhouse.storage.overlap import require_separate
 from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.unfinished import mark_unfinished
+
+Report = Callable[[DataFrame], DataFrame]
 
 
 def seller_counts(invoices: DataFrame) -> DataFrame:
@@ -46,20 +51,31 @@ def sellers_by_count_asc(invoices: DataFrame) -> DataFrame:
     return sort_count_asc(count_by_key(invoices, "seller_code"), "seller_code")
 
 
+# Each report with a total order that it keeps, which makes its files the same in every run.
+_ORDERS: dict[Report, CountOrder] = {
+    seller_counts: CountOrder.KEY,
+    sellers_by_count_desc: CountOrder.COUNT_DESC_KEY_ASC,
+    seller_ranking: CountOrder.COUNT_DESC_KEY_ASC,
+    sellers_by_count_asc: CountOrder.COUNT_ASC,
+}
+
+
 def write_seller_report(
     spark: SparkSession,
     inputs: Paths,
     output: str,
-    order: CountOrder = CountOrder.KEY,
+    report: Report = seller_counts,
     single_file: bool = False,
 ) -> None:
     """Count the invoices in text files and replace ``output`` with ``seller TAB count`` lines.
 
-    Counting and sorting are one Spark plan, so nothing but the report is written.
+    ``report`` is one of the four above. Counting and sorting are one Spark plan, so nothing but
+    the report is written.
     """
     require_separate(spark, as_list(inputs), [output])
-    counts = count_by_key(scan_invoices(spark, inputs), "seller_code")
-    sink_overwrite(counts, output, order.of("seller_code"), single_file)
+    mark_unfinished(spark, output)
+    counts = report(scan_invoices(spark, inputs))
+    sink_overwrite(counts, output, _ORDERS[report].of("seller_code"), single_file)
 
 
 def read_seller_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,29 +94,30 @@ def read_seller_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_seller_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written report of invoices per seller in seller order, line by line."""
-    return _report_from_archive(spark, data_dir, CountOrder.KEY)
+    return _report_from_archive(spark, data_dir, seller_counts)
 
 
 def query_sellers_by_count_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written busiest-first report; ``first_pos`` is the line on which a count starts."""
-    return with_shared_place(query_seller_ranking(spark, data_dir), ["cnt"], "first_pos")
+    lines = _report_from_archive(spark, data_dir, sellers_by_count_desc).drop("report_line")
+    return with_shared_place(lines, ["cnt"], "first_pos")
 
 
 def query_seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written ranking of all sellers by invoices, with ties in seller order."""
-    return _report_from_archive(spark, data_dir, CountOrder.COUNT_DESC_KEY_ASC).drop("report_line")
+    return _report_from_archive(spark, data_dir, seller_ranking).drop("report_line")
 
 
 def query_sellers_by_count_asc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written quietest-first report, ordered across all its files."""
-    return _report_from_archive(spark, data_dir, CountOrder.COUNT_ASC).drop("report_line")
+    return _report_from_archive(spark, data_dir, sellers_by_count_asc).drop("report_line")
 
 
-def _report_from_archive(spark: SparkSession, data_dir: str, order: CountOrder) -> DataFrame:
-    report = scratch_folder(spark, "seller-report")
+def _report_from_archive(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:
+    output = scratch_folder(spark, "seller-report")
     with as_text_folder(read_lines(spark, data_dir, "invoice_lines")) as invoices:
-        write_seller_report(spark, invoices, report, order)
-    return read_seller_report(spark, report)
+        write_seller_report(spark, invoices, output, report)
+    return read_seller_report(spark, output)
 
 
 SELLER_COUNTS_SQL = f"""

@@ -3,45 +3,53 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import sum_of_counts
-from tallyhouse.operators.ordering import CountOrder, sort_within_partitions
+from tallyhouse.operators.ordering import CountOrder
 from tallyhouse.operators.positions import with_position
 from tallyhouse.operators.rows import format_row
 from tallyhouse.sources.records import classify_counts, parse_counts
 from tallyhouse.sources.records_sql import STORED_COUNTS
-from tallyhouse.sources.sinks import replace_table, sink_overwrite
+from tallyhouse.sources.sinks import replace_table, sink_overwrite, sink_per_group
 from tallyhouse.sources.tables import read_lines, read_stored_counts
 from tallyhouse.storage.overlap import require_unread
 from tallyhouse.storage.scratch import materialize, scratch_folder
 
-LINES_PER_PART = 5_000_000
-
 # The order of a file is checked in stretches of at most 2**16 lines or smaller stretches.
 _STRETCH_BITS = 16
 _ORDER_FLAGS = ("by_code", "by_count_desc", "by_count_asc")
 
 
 def merged_counts(counts: DataFrame) -> DataFrame:
-    """One total per seller over all reports, with ``n_files``, the reports that name it."""
+    """Per seller: the exact ``total`` of all reports, and ``n_files``, the reports that name it.
+
+    ``cnt`` is that total as a count, or null if it does not fit 64 bits.
+    """
     per_file = counts.groupBy("seller_code", "file_path").agg(
-        F.sum(F.col("cnt").cast("decimal(38,0)")).alias("cnt")
+        F.sum(F.col("cnt").cast("decimal(38,0)")).alias("total")
     )
     return per_file.groupBy("seller_code").agg(
-        sum_of_counts("cnt").alias("cnt"), F.count("*").alias("n_files")
+        F.sum("total").try_cast("bigint").alias("cnt"),
+        F.count("*").alias("n_files"),
+        F.sum("total").alias("total"),
     )
 
 
-def write_merged_counts(lines: DataFrame, output: str, quarantine: str) -> DataFrame:
+def write_merged_counts(
+    lines: DataFrame, output: str, quarantine: str, oversized: str
+) -> DataFrame:
     """Replace ``output`` with a report of the totals, which can be merged again; return them.
 
-    Lines without a valid count replace the ``quarantine`` table.
+    Lines without a valid count replace the ``quarantine`` table. Sellers whose total no report
+    can hold replace the ``oversized`` table instead of being reported.
     """
-    require_unread(lines, output, quarantine)
+    require_unread(lines, output, quarantine, oversized)
     broken = classify_counts(lines).where(F.col("status") != "ok")
     replace_table(broken.select(*lines.columns, F.col("status").alias("reason")), quarantine)
     totals = materialize(merged_counts(parse_counts(lines, on_bad="drop")), "totals")
-    sink_overwrite(totals.select("seller_code", "cnt"), output, CountOrder.KEY.of("seller_code"))
-    return totals
+    fits = F.col("cnt").isNotNull()
+    replace_table(totals.where(~fits).select("seller_code", "total"), oversized)
+    order = CountOrder.KEY.of("seller_code")
+    sink_overwrite(totals.where(fits), output, order, columns=["seller_code", "cnt"])
+    return totals.drop("total")
 
 
 def sorted_per_file(counts: DataFrame) -> DataFrame:
@@ -50,26 +58,15 @@ def sorted_per_file(counts: DataFrame) -> DataFrame:
     return with_position(lines, ["cnt", "line_no"], within=["file_path"])
 
 
-def write_sorted_per_file(
-    counts: DataFrame, output: str, lines_per_part: int = LINES_PER_PART
-) -> DataFrame:
+def write_sorted_per_file(counts: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` with one sorted file per report, and return the sorted lines.
 
-    Each file lies in a folder ``report=<name>``. So that no task has to write a huge report
-    alone, one of over ``lines_per_part`` lines may continue in further files, in name order.
+    Each file lies in a folder ``report=<name>``. Even a huge report is sorted by many tasks.
     """
     require_unread(counts, output)
     ranked = sorted_per_file(counts)
-    part = F.floor((F.col("pos") - 1) / lines_per_part)
-    parts = ranked.withColumn("report", _folder_name()).repartitionByRange("report", part)
-    text = format_row(sort_within_partitions(parts, "report", "pos"), ["seller_code", "cnt"])
-    (
-        text.select("report", "line")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-        .partitionBy("report")
-        .text(output)
-    )
+    lines = format_row(ranked, ["seller_code", "cnt"]).withColumn("report", _folder_name())
+    sink_per_group(lines, output, ["report"])
     return ranked
 
 
@@ -143,7 +140,8 @@ def query_merge_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports of all months and sites, merged into one total per seller."""
     folder = scratch_folder(spark, "merged-counts")
     lines = read_lines(spark, data_dir, "count_lines")
-    return write_merged_counts(lines, f"{folder}/report", f"{folder}/quarantine")
+    outputs = (f"{folder}/{name}" for name in ("report", "quarantine", "oversized"))
+    return write_merged_counts(lines, *outputs)
 
 
 def query_sort_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +157,7 @@ def query_count_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGED_COUNTS_SQL = f"""
 WITH {STORED_COUNTS}
-SELECT seller_code, sum(cnt)::BIGINT AS cnt, count(DISTINCT file_path) AS n_files
+SELECT seller_code, try_cast(sum(cnt) AS BIGINT) AS cnt, count(DISTINCT file_path) AS n_files
 FROM stored_counts GROUP BY seller_code"""
 
 SORTED_PER_FILE_SQL = f"""

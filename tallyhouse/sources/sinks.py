@@ -10,14 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import protect_leading_mark
-from tallyhouse.operators.rows import format_row
+from tallyhouse.functions.delimited import join_values, protect_leading_mark
+from tallyhouse.operators.rows import format_row, with_column_once
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.overlap import require_unread
 
 # Part files carry five digits, so more of them would not sort by name.
 MAX_ORDERED_FILES = 100_000
 
+LINES_PER_CHUNK = 4096
+
 
 def sink_tsv(
     df: DataFrame,
@@ -46,6 +48,34 @@ def sink_overwrite(
     _text_writer(df, order_by, single_file, columns).mode("overwrite").text(path)
 
 
+def sink_for_reading(df: DataFrame, path: str, subfolder: str | None = None) -> None:
+    """Replace ``path`` with unordered lines that any text reader gets back exactly as they are.
+
+    Readers drop a byte order mark at the start of a file, so unlike a report, such a file has an
+    extra one. With ``subfolder``, the files lie in a folder whose name ends in that text.
+    """
+    require_unread(df, path)
+    # Behind a generator, even rows that Spark holds in memory are marked by the writing task.
+    rows = with_column_once(df, "line", join_values(df.columns))
+    lines = rows.select(protect_leading_mark(F.col("line")))
+    marks = {} if subfolder is None else {"mark": F.lit(subfolder)}
+    _replacing_writer(lines.withColumns(marks)).partitionBy(list(marks)).text(path)
+
+
+def sink_per_group(lines: DataFrame, path: str, group: Sequence[str]) -> None:
+    """Replace ``path`` with one folder per group, holding one file with its lines by ``pos``.
+
+    ``pos`` numbers each group's rows. All tasks share the work of putting ``line`` in order, in
+    chunks of a bounded size; the one task that writes a file only appends its finished chunks.
+    """
+    require_unread(lines, path)
+    chunk = F.floor(F.col("pos") / LINES_PER_CHUNK).alias("chunk")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "line")))["line"], "\n")
+    chunks = lines.groupBy(*group, chunk).agg(text.alias("text"))
+    by_file = chunks.repartition(*group).sortWithinPartitions(*group, "chunk").drop("chunk")
+    _replacing_writer(by_file).partitionBy(*group).text(path)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of all that the folder holds, and return the stored table."""
     require_unread(df, path)
@@ -53,17 +83,21 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> DataFrame:
     """Replace only those partitions of a table that ``df`` has rows for, and return the table.
 
-    The result has the columns of ``df``, with ``column`` last.
+    The result has the columns of ``df``, with the partitioning ``columns`` last.
     """
     require_unread(df, path)
     writer = df.write.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").partitionBy(column).parquet(path)
+    writer.mode("overwrite").partitionBy(*columns).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _replacing_writer(df: DataFrame) -> DataFrameWriter:
+    return df.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+
+
 def _text_writer(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -71,7 +105,7 @@ def _text_writer(
     columns: Sequence[str] | None,
 ) -> DataFrameWriter:
     lines = format_row(_arrange(df, order_by, single_file), columns or df.columns)
-    return lines.select(protect_leading_mark(F.col("line"))).write.option("maxRecordsPerFile", 0)
+    return lines.select("line").write.option("maxRecordsPerFile", 0)
 
 
 def _arrange(df: DataFrame, order_by: Sequence[str | Column], single_file: bool) -> DataFrame:

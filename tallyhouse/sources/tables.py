@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_line_table(spark: SparkSession, *paths: str) -> DataFrame:
     """The line table at the given paths."""
-    return spark.read.schema(LINE_SCHEMA).parquet(*paths)
+    return spark.read.schema(LINE_SCHEMA).parquet(*paths, recursiveFileLookup=True)
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

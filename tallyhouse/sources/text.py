@@ -6,16 +6,22 @@ read too, and files and folders whose names start with ``_`` or ``.`` are skippe
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.delimited import BYTE_ORDER_MARK
 from tallyhouse.functions.periods import utc_clock
 from tallyhouse.operators.positions import number_blocks
 from tallyhouse.operators.rows import OnBad, union_inputs
 from tallyhouse.sources.records import parse_books, parse_categories, parse_counts, parse_invoices
+from tallyhouse.storage.scratch import Store, materialize
+from tallyhouse.storage.unfinished import require_finished
 
 Paths = str | Sequence[str]
 
+_SPLIT = ["file_name", "file_block_start"]
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def as_list(paths: Paths) -> list[str]:
     """One path or several, as a list."""
@@ -70,20 +76,71 @@ def scan_counts(
     return counts.select(F.col("seller_code").alias(key), "cnt")
 
 
-def scan_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+def scan_numbered_lines(spark: SparkSession, paths: Paths, store: Store = materialize) -> DataFrame:
     """Text files in the shape of a line table, for the jobs that need ``line_no``.
 
-    Each file's lines count from 1, also where many tasks share a large file. This costs one
-    scratch copy of the lines.
+    Each file's lines count from 1, also where many tasks share a large file. The files are read
+    once into a scratch copy, so a job sees the same lines in every pass even if they change.
     """
-    numbered = number_blocks(scan_lines(spark, paths), ["split_start"], ["file_path"], "line_no")
+    lines = scan_lines(spark, paths)
+    numbered = number_blocks(lines, ["split_start"], ["file_path"], "line_no", store)
     return numbered.select("file_path", "line_no", "landed_at", "line")
 
 
 def scan_report(spark: SparkSession, folder: str) -> DataFrame:
-    """A written report as ``line`` and ``pos``, its number from 1 through all part files.
+    """A report that this library wrote, as ``pos``, from 1 through all part files, and ``line``.
 
-    The report is read at once, so the result stays valid when the folder is replaced later.
+    Nothing is copied or shuffled: one read counts the lines of each split, and a second adds the
+    counts of the splits before. So the folder must stay as it is while the result is in use.
     """
-    lines = scan_lines(spark, folder).drop("landed_at")
-    return number_blocks(lines, ["file_path", "split_start"]).select("pos", "line")
+    _fix_split_size(spark)
+    lines = _written_lines(spark, folder)
+    splits = lines.groupBy(*_SPLIT, "file_size").agg(
+        F.count("*").alias("n_lines"),
+        F.min("row").alias("first_row"),
+        F.sum("n_bytes").alias("n_bytes"),
+    )
+    offsets = splits.select(
+        *_SPLIT,
+        "first_row",
+        (F.sum("n_lines").over(Window.orderBy(*_SPLIT)) - F.col("n_lines")).alias("before"),
+        (_lost_mark() & (F.col("file_block_start") == 0)).alias("lost_mark"),
+    )
+    place = F.col("row") - F.col("first_row") + 1
+    # There is one offset per split, and so no more than there are in the plan of the scan.
+    return lines.join(F.broadcast(offsets), _SPLIT).select(
+        (F.col("before") + place).alias("pos"), _line_with_mark(F.col("lost_mark") & (place == 1))
+    )
+
+
+def scan_short_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`scan_report`, but in one read and one task, for a list of at most k lines."""
+    pos = F.row_number().over(Window.orderBy(*_SPLIT, "row")).cast("bigint")
+    lines = _written_lines(spark, folder)
+    return lines.select(pos.alias("pos"), _line_with_mark(_lost_mark() & (pos == 1)))
+
+
+def _written_lines(spark: SparkSession, folder: str) -> DataFrame:
+    require_finished(spark, folder)
+    return spark.read.text(folder).select(
+        *(f"_metadata.{name}" for name in (*_SPLIT, "file_size")),
+        F.col("value").alias("line"),
+        (F.octet_length("value") + 1).alias("n_bytes"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
+def _lost_mark() -> Column:
+    """Spark drops a byte order mark that opens a file, which leaves three bytes unaccounted for."""
+    unread = F.col("file_size") - F.sum("n_bytes").over(Window.partitionBy("file_name"))
+    return unread == len(BYTE_ORDER_MARK.encode())
+
+
+def _line_with_mark(lost: Column) -> Column:
+    return F.concat(F.when(lost, BYTE_ORDER_MARK).otherwise(""), "line").alias("line")
+
+
+def _fix_split_size(spark: SparkSession) -> None:
+    """Keep a session's splits as they are now. Unset, they follow the number of live executors."""
+    if spark.conf.get(_LEAST_SPLITS_SETTING, None) is None:
+        spark.conf.set(_LEAST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)

@@ -5,23 +5,38 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP = "org.apache.hadoop.fs"
+
+# Text that no path can hold.
+_SEPARATOR = "\0"
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds ``path``, and the fully qualified path on it."""
-    raw = spark._jvm.org.apache.hadoop.fs.Path(path)
+    raw = getattr(spark._jvm, f"{_HADOOP}.Path")(path)
     file_system = raw.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(raw)
 
 
-def to_uri(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path, which need not exist."""
-    return hadoop_path(spark, path)[1].toUri().toString()
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme. It need not exist."""
+    return hadoop_path(spark, path)[1].toString()
 
 
-def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
-    """The absolute URIs of the files and folders that a path or glob pattern names."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute paths of the files and folders that a path or glob pattern names."""
     file_system, path = hadoop_path(spark, pattern)
-    return [match.getPath().toUri().toString() for match in file_system.globStatus(path) or []]
+    return _paths_of(spark, file_system.globStatus(path))
+
+
+def as_strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The texts of a Java array of paths, fetched in one call instead of one for each."""
+    return sequence_as_strings(getattr(spark._jvm, "scala.Predef").genericWrapArray(array))
+
+
+def sequence_as_strings(paths: JavaObject) -> list[str]:
+    """Likewise for a Scala sequence."""
+    return [path for path in paths.mkString(_SEPARATOR).split(_SEPARATOR) if path]
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -35,7 +50,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+    entries = _paths_of(spark, file_system.listStatus(path))
+    return sorted(entry.rpartition("/")[2] for entry in entries)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -62,3 +78,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = hadoop_path(spark, source)
     if not file_system.rename(path, hadoop_path(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def _paths_of(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    if not (size := len(statuses or ())):
+        return []
+    # Some file systems return an array of a subclass, which Py4J would not pass on.
+    plain = spark._sc._gateway.new_array(getattr(spark._jvm, f"{_HADOOP}.FileStatus"), size)
+    getattr(spark._jvm, "java.lang.System").arraycopy(statuses, 0, plain, 0, size)
+    return as_strings(spark, getattr(spark._jvm, f"{_HADOOP}.FileUtil").stat2Paths(plain))

@@ -1,15 +1,21 @@
-"""Checks that replacing an output folder cannot destroy what a job reads or has just written."""
+"""Checks that replacing an output folder cannot destroy what a job reads or has just written.
+
+They compare the paths that a job was given, never the many files below them.
+"""
 
 import os
-from collections.abc import Sequence
-from itertools import combinations, product
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, combinations, product
 from pathlib import PurePosixPath
-from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import OutputOverlapError
-from tallyhouse.storage.filesystem import matching_uris, to_uri
+from tallyhouse.storage.filesystem import as_strings, matching_paths, qualified, sequence_as_strings
+
+_QUALIFIED_PATH = re.compile(r"([^:]+):(?://([^/]*?)(?::\d+)?(?=/|$))?(.*)", re.DOTALL)
 
 
 def require_separate(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
@@ -17,27 +23,41 @@ def require_separate(spark: SparkSession, inputs: Sequence[str], outputs: Sequen
 
     An output inside an input folder would be read as input by the next run.
     """
-    sources = [uri for path in inputs for uri in (to_uri(spark, path), *matching_uris(spark, path))]
-    targets = [to_uri(spark, path) for path in outputs]
-    for target, other in [*product(targets, sources), *combinations(targets, 2)]:
+    sources = ((qualified(spark, path), *matching_paths(spark, path)) for path in inputs)
+    _refuse_overlap(spark, chain.from_iterable(sources), outputs)
+
+
+def require_unread(df: DataFrame, *outputs: str) -> None:
+    """Like :func:`require_separate`, for the inputs that ``df`` reads."""
+    _refuse_overlap(df.sparkSession, _input_roots(df), outputs)
+
+
+def _refuse_overlap(spark: SparkSession, sources: Iterable[str], outputs: Sequence[str]) -> None:
+    targets = [qualified(spark, path) for path in outputs]
+    for target, other in chain(product(targets, sources), combinations(targets, 2)):
         here, there = _location(target), _location(other)
         if here.is_relative_to(there) or there.is_relative_to(here):
             raise OutputOverlapError(f"the output {target} overlaps {other}")
 
 
-def require_unread(df: DataFrame, *outputs: str) -> None:
-    """Refuse outputs that overlap each other, or that are or hold a file which ``df`` reads."""
-    require_separate(df.sparkSession, [], outputs)
-    targets = {output: _location(to_uri(df.sparkSession, output)) for output in outputs}
-    for file, (output, target) in product(df.inputFiles(), targets.items()):
-        if _location(file).is_relative_to(target):
-            raise OutputOverlapError(f"the output {output} holds the input {file}")
-
-
-def _location(uri: str) -> PurePosixPath:
-    """One spelling per place, whatever escapes, ports or local links the URI goes through."""
-    parts = urlsplit(uri)
-    path = unquote(parts.path)
-    if parts.scheme == "file":
+def _input_roots(df: DataFrame) -> Iterator[str]:
+    """The paths that the file scans of ``df`` start from."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if _is_a(leaf, "LogicalRelation") and _is_a(leaf.relation(), "HadoopFsRelation"):
+            yield from sequence_as_strings(leaf.relation().location().rootPaths())
+        elif _is_a(leaf, "DataSourceV2Relation", "HiveTableRelation"):
+            # These kinds of table tell only their files.
+            yield from as_strings(df.sparkSession, df._jdf.inputFiles())
+
+
+def _is_a(node: JavaObject, *class_names: str) -> bool:
+    return node.getClass().getSimpleName() in class_names
+
+
+def _location(qualified_path: str) -> PurePosixPath:
+    """One spelling per place, whatever ports or local links the path goes through."""
+    scheme, host, path = _QUALIFIED_PATH.fullmatch(qualified_path).groups("")
+    if scheme == "file":
         path = os.path.realpath(path)
-    return PurePosixPath(parts.scheme, f"{parts.username}@{parts.hostname}", path.lstrip("/"))
+    return PurePosixPath(scheme, f"@{host.lower()}", path.lstrip("/"))

@@ -58,12 +58,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Create a scratch folder and remove it as soon as the ``with`` block ends."""
     folder = scratch_folder(spark, label)
-    file_system, path = hadoop_path(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _remove_scratch_folder(spark, folder)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -89,6 +87,28 @@ def temporary_tables() -> Iterator[Store]:
         yield lambda df, label: tables.enter_context(temporary_table(df, label))
 
 
+def repeat_until(
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    done: Callable[[DataFrame], bool],
+    label: str,
+) -> DataFrame:
+    """Store ``start``, and then ``step`` of each stored table, keeping only the latest of them."""
+    spark = start.sparkSession
+    state = _store(start, folder := scratch_folder(spark, label))
+    while not done(state):
+        previous, folder = folder, scratch_folder(spark, label)
+        state = _store(step(state), folder)
+        _remove_scratch_folder(spark, previous)
+    return state
+
+
+def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def _store(df: DataFrame, folder: str) -> DataFrame:
     with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
         df.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/table")

@@ -134,16 +134,23 @@ def executed_plan(df):
     return "\n".join(kept)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    earlier = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
+def shuffled_rows(df):
+    """How many rows the shuffles of a query carry when it runs."""
+
+    def below(node):
+        kind = node.nodeName()
+        if kind == "AdaptiveSparkPlan" or kind.endswith("QueryStage"):
+            return below(node.executedPlan() if kind == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "Exchange" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def stored_row_count(folder):
+    """The rows in all Parquet files below a folder, whether or not they are still in use."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
 
 
 class Stop(Exception):

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import hierarchy
-from tallyhouse.storage.scratch import materialize
-from tests.helpers import executed_plan, frame, rows, session_settings
+from tallyhouse.session import session_settings
+from tallyhouse.storage import scratch
+from tests.helpers import executed_plan, frame, rows
 
 
 def tangled_links(seed):
@@ -59,13 +60,15 @@ def test_subtree_totals_match_a_walk(spark, seed):
 @pytest.fixture
 def passes(monkeypatch):
     """Records the DataFrame of each pass."""
-    recorded = []
+    recorded, store = [], scratch._store
 
-    def record(df, label):
+    def record(df, folder):
         recorded.append(df)
-        return materialize(df, label)
+        return store(df, folder)
 
-    monkeypatch.setattr(hierarchy, "materialize", record)
+    monkeypatch.setattr(scratch, "_store", record)
+    # Earlier passes stay, so that a test can run one of them again.
+    monkeypatch.setattr(scratch, "_remove_scratch_folder", lambda *_: None)
     return recorded
 
 

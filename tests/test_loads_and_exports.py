@@ -59,6 +59,13 @@ def test_lines_of_text_files_are_tagged_by_their_own_path(spark, tmp_path):
     assert sorted(rows(tagged)) == [("counts", "c1", "Art"), ("names", "c1", "5")]
 
 
+def test_the_librarys_own_reports_can_be_tagged_by_another_mark(spark, tmp_path):
+    top, output = str(tmp_path / "top"), str(tmp_path / "out")
+    assert main(["top-categories", write_text(tmp_path / "books", a=[book("c1")]), top]) == 0
+    assert main(["tag-lines", top, output, "--mark", "/part-"]) == 0
+    assert rows(spark.read.parquet(output).drop("file_path")) == [("counts", "c1", "1")]
+
+
 def test_the_invoice_export_read_as_input_gives_the_same_export(spark, tmp_path):
     lines = [invoice(f"S{n % 12}", str(n % 17)) + " " * (n % 2) for n in range(300)]
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
@@ -84,7 +91,8 @@ def test_the_book_export_is_neither_quoted_nor_trimmed(spark, tmp_path):
 
 def test_merged_reports_can_be_merged_again(spark, tmp_path):
     def merge(name, *inputs):
-        assert main(["merge-counts", *inputs, f"{tmp_path}/{name}", f"{tmp_path}/{name}-bad"]) == 0
+        outputs = [f"{tmp_path}/{name}{ending}" for ending in ("", "-bad", "-oversized")]
+        assert main(["merge-counts", *inputs, *outputs]) == 0
         return f"{tmp_path}/{name}"
 
     january = write_text(tmp_path / "jan", a=["S\t2147483647", "S\t+1", "T\tn/a"], b=["\t-1"])
@@ -95,6 +103,16 @@ def test_merged_reports_can_be_merged_again(spark, tmp_path):
     assert rows(quarantine.select("line_no", "line", "reason")) == [(3, "T\tn/a", "bad_count")]
 
 
+def test_a_total_beyond_64_bits_goes_to_the_side_output(spark, tmp_path):
+    greatest = 2**63 - 1
+    lines = [f"over\t{greatest}", "over\t1", f"back\t{greatest}", "back\t5", "back\t-5"]
+    report, _, oversized = outputs = [str(tmp_path / name) for name in "abc"]
+    totals = stored_reports.write_merged_counts(lines_of(spark, lines), *outputs)
+    assert sorted(rows(totals)) == [("back", greatest, 1), ("over", None, 1)]
+    assert written_lines(report) == [f"back\t{greatest}"]
+    assert rows(spark.read.parquet(oversized)) == [("over", 2**63)]
+
+
 def test_each_report_is_sorted_into_one_file_of_its_own(spark, tmp_path, awkward_dir):
     write_text(tmp_path / "report=stale", **{"part-0": ["stale\t1"]})
     stored_reports.write_sorted_per_file(read_stored_counts(spark, awkward_dir), str(tmp_path))
@@ -107,13 +125,14 @@ def test_each_report_is_sorted_into_one_file_of_its_own(spark, tmp_path, awkward
     assert all(len(part_files(folder)) == 1 for folder in folders)
 
 
-def test_a_huge_report_is_sorted_into_ordered_parts(spark, tmp_path):
+def test_a_report_of_many_chunks_is_still_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.sinks.LINES_PER_CHUNK", 7)
     draw = random.Random(1)
     lines = [f"S{n}\t{draw.randrange(-5, 12)}" for n in range(1000)]
     counts = parse_counts(lines_of(spark, lines))
-    stored_reports.write_sorted_per_file(counts, str(tmp_path), lines_per_part=100)
+    stored_reports.write_sorted_per_file(counts, str(tmp_path))
     (folder,) = tmp_path.glob("report=file-*")
-    assert len(part_files(folder)) > 1
+    assert len(part_files(folder)) == 1
     assert written_lines(folder) == sorted(lines, key=lambda line: int(line.split("\t")[1]))
 
 

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.plans.category_reports import top_categories_named
 from tallyhouse.plans.seller_reports import seller_ranking
+from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import read_books, read_categories, read_invoices
-from tests.helpers import executed_plan, session_settings
+from tests.helpers import executed_plan, rows
 
 
 def plan_of(spark, name, data_dir):
@@ -71,3 +73,9 @@ def test_counts_that_are_used_twice_are_computed_once(spark, sample_dir, name, t
 def test_heavy_sellers_are_found_without_a_shuffle_by_seller(spark, sample_dir):
     exchanges = re.findall(r"Exchange .*", plan_of(spark, "approx_heavy_sellers", sample_dir))
     assert len(exchanges) == 2 and not any("seller_code" in exchange for exchange in exchanges)
+
+
+def test_stored_counts_come_as_sorted_runs_without_a_shuffle(spark, sample_dir):
+    runs = all_queries()["sort_within_partitions"](spark, sample_dir)
+    found = rows(runs.select(F.spark_partition_id(), "cnt", "seller_code"))
+    assert found == sorted(found) and "Exchange" not in executed_plan(runs)
