@@ -13,5 +13,5 @@ class MissingSharedFolderError(TallyhouseError):
     """A cluster session names no shared folder for intermediate tables."""
 
 
-class OutOfOrderStreamError(TallyhouseError):
-    """A stream delivered lines for a day whose counts were already closed."""
+class UnfinishedOutputError(TallyhouseError):
+    """A folder holds earlier output that a later run failed to replace."""

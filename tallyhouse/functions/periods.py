@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 24 * 60 * 60
-
 
 def day_of(time: str) -> Column:
     """The date of a timestamp column."""
@@ -21,11 +19,6 @@ def month_label(day: str) -> Column:
     return F.substring_index(F.col(day).cast("string"), "-", 2)
 
 
-def utc_midnight(day: Column) -> Column:
-    """The instant at which a date starts in UTC. Watermarks need instants, not dates."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
-
-
 def utc_clock(instant: Column) -> Column:
     """What the UTC clock shows at an instant, as a timestamp without time zone."""
     since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")

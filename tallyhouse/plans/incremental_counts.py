@@ -4,7 +4,7 @@ A *load* is a set of newly landed lines with a name of its own, such as its mont
 load can be offered again, after a stop or by mistake, and still counts once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import day_of
@@ -23,32 +23,22 @@ _DAILY_SCHEMA = "seller_code string, cnt bigint, written_by string, issue_day da
 
 def seller_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Per seller: its invoices, the loads that held any, and its first and last landing day."""
-    return KeyedTable(spark, folder, _TOTALS_SCHEMA, ["seller_code"])
+    combine = {"cnt": F.sum, "n_loads": F.sum, "first_day": F.min, "last_day": F.max}
+    return KeyedTable(spark, folder, _TOTALS_SCHEMA, ["seller_code"], combine)
 
 
 def apply_seller_load(invoices: DataFrame, folder: str, load: str) -> bool:
-    """Merge one load into the seller totals. Returns false if it had been applied before.
+    """Merge one load into the seller totals, writing only its own sellers.
 
-    The totals are small beside a load and a load changes many of them, so all are written anew.
+    Returns false if it had been applied before.
     """
-    table = seller_totals_table(invoices.sparkSession, folder)
-    if table.has_load(load):
-        return False
     new = invoices.groupBy("seller_code").agg(
         F.count("*").alias("cnt"),
         F.lit(1).alias("n_loads"),
         F.min(day_of("landed_at")).alias("first_day"),
         F.max(day_of("landed_at")).alias("last_day"),
     )
-    both = table.read().unionByName(new)
-    merged = both.groupBy("seller_code").agg(
-        F.sum("cnt").alias("cnt"),
-        F.sum("n_loads").alias("n_loads"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    )
-    table.replace(merged, load)
-    return True
+    return seller_totals_table(invoices.sparkSession, folder).upsert(new, load)
 
 
 def read_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,29 +54,19 @@ def apply_daily_load(invoices: DataFrame, folder: str, load: str) -> None:
     it, so running a load again repairs whatever a stop left behind.
     """
     counts = count_by_key(dated(invoices), day_of("issued_at").alias("issue_day"), "seller_code")
-    # Files that each cover few days let later loads skip most of them.
-    by_day = counts.hint("rebalance", "issue_day").sortWithinPartitions("issue_day")
-    per_load = replace_partitions(by_day.withColumn("load", F.lit(load)), f"{folder}/loads", "load")
+    by_day = counts.hint("rebalance", "issue_day").withColumn("load", F.lit(load))
+    per_load = replace_partitions(by_day, f"{folder}/loads", "issue_day", "load")
 
-    touched = _issue_days(per_load.where(F.col("load") == load))
+    # The calendar bounds the days, and the join prunes the scan to their folders.
+    touched = F.broadcast(per_load.where(F.col("load") == load).select("issue_day").distinct())
     days = (
-        per_load.where(F.col("issue_day").isin(touched))
+        per_load.join(touched, "issue_day", "left_semi")
         .groupBy("issue_day", "seller_code")
         .agg(F.sum("cnt").alias("cnt"), F.lit(load).alias("written_by"))
     )
     replace_partitions(days.hint("rebalance", "issue_day"), f"{folder}/daily", "issue_day")
 
 
-def _issue_days(counts: DataFrame) -> list[Column]:
-    """The distinct days as literals, which unlike a join let the scan skip files.
-
-    The calendar bounds the list. The days travel as text, since Python dates before 1583 do not
-    survive the way back into Spark.
-    """
-    days = counts.agg(F.collect_set("issue_day").cast("array<string>")).first()[0]
-    return [F.lit(day).cast("date") for day in days]
-
-
 def query_incremental_seller_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller totals built one landing month at a time, with the last month offered twice."""
     folder = scratch_folder(spark, "seller-totals")

@@ -28,16 +28,24 @@ class CategoryNames:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         names = "category_id string, category_name string"
-        line = ["file_path", "line_no"]
+        # A path can be used again, so the text of a line is part of its identity.
+        line, latest = ["file_path", "line_no"], {"landed_at": F.max}
         self.lookup = KeyedTable(
             spark, f"{folder}/lookup", f"{names}, old_name string, n_edits bigint", ["category_id"]
         )
-        self.edits = KeyedTable(spark, f"{folder}/edits", f"{ARRIVAL_SCHEMA}, {names}", line)
+        self.edits = KeyedTable(
+            spark,
+            f"{folder}/edits",
+            f"{ARRIVAL_SCHEMA}, {names}",
+            ["category_id", "category_name", *line],
+            latest,
+        )
         self.quarantine = KeyedTable(
             spark,
             f"{folder}/quarantine",
             f"source string, {LINE_SCHEMA}, reason string",
-            ["source", *line],
+            ["source", *line, "line"],
+            latest,
         )
 
     def store_list(self, lines: DataFrame) -> None:
@@ -67,11 +75,10 @@ class CategoryNames:
 
     def _edits_of(self, ids: DataFrame) -> DataFrame:
         """The last edited name and the number of edits of those ids that have any."""
-        per_id = self.edits.read().groupBy("category_id").agg(
+        return self.edits.read(ids).groupBy("category_id").agg(
             F.max_by("category_name", F.struct(*ARRIVAL_ORDER)).alias("edited_name"),
             F.count("*").alias("n_edits"),
         )
-        return per_id.join(ids, "category_id", "left_semi")
 
     def _set_aside(self, lines: DataFrame, source: str) -> None:
         self.quarantine.upsert(CATEGORY.rejected(lines).withColumn("source", F.lit(source)))
@@ -83,7 +90,7 @@ def _edited(old_names: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def apply_book_load(books: DataFrame, folder: str) -> None:
-    """Merge catalog records into the stored catalog, writing only the books that they list.
+    """Merge catalog records into the stored catalog, without reading the books already there.
 
     Records without a book id are left out.
     """
@@ -92,9 +99,9 @@ def apply_book_load(books: DataFrame, folder: str) -> None:
         F.struct(*ARRIVAL_ORDER, "title", "category_id").alias("listing"),
         day_of("landed_at").alias("first_day"),
     )
-    combine = [F.max("listing").alias("listing"), F.min("first_day").alias("first_day")]
-    per_book = listings.groupBy("book_id").agg(*combine)
-    _catalog_table(books.sparkSession, folder).merge(per_book, combine)
+    catalog = _catalog_table(books.sparkSession, folder)
+    merged = (merge(name).alias(name) for name, merge in catalog.combine.items())
+    catalog.upsert(listings.groupBy("book_id").agg(*merged))
 
 
 def read_book_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +114,7 @@ def read_book_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def _catalog_table(spark: SparkSession, folder: str) -> KeyedTable:
     listing = f"struct<{ARRIVAL_SCHEMA}, title string, category_id string>"
     schema = f"book_id string, listing {listing}, first_day date"
-    return KeyedTable(spark, folder, schema, ["book_id"])
+    return KeyedTable(spark, folder, schema, ["book_id"], {"listing": F.max, "first_day": F.min})
 
 
 def query_upsert_category_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,17 @@ is therefore either applied and recorded, or neither, wherever a run stops::
 
     table/0000000001/part-...parquet
     table/0000000002/part-...parquet
-    table/_commits/0000000001.full.2024-01
-    table/_commits/0000000002.changes.2024-02
+    table/_commits/0000000001/full.2024-01
+    table/_commits/0000000002/changes.2024-02
+    table/_loads/load-2024-02/0000000002        (where to look for that load's marker)
 
-One job at a time may write to a table; any number may read it.
+An update writes only its own rows, and readers combine them with the earlier ones. One job at a
+time may write to a table; any number may read it.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -21,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.storage.filesystem import create_marker, list_names
-from tallyhouse.storage.scratch import temporary_table
+from tallyhouse.operators.lookup import broadcast_if_small
+from tallyhouse.storage.filesystem import create_marker, list_names, make_folder
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -38,71 +41,94 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """The table at ``path``, with the columns of the DDL text ``schema``; empty until written.
 
-    After ``max_changes`` upserts in a row, the next one writes the whole table again, which
-    keeps reads from slowing down.
+    ``combine`` names the aggregate, such as a sum, that merges a column's stored and new values.
+    Other columns take the new value. After ``max_changes`` upserts in a row, the next one writes
+    the whole table again, which keeps reads from slowing down.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    combine: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     max_changes: int = 16
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key is in ``keys``, which has each key once."""
-        live = _live(self._commits())
+        """The current rows, or those that match a row of ``keys`` in the key columns that it has.
+
+        Unless the keys are too many to broadcast, the other stored rows are not shuffled.
+        """
+        live = self._live_commits()
         rows = self._rows(live)
         if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
-        return self._conformed(self._newest(rows) if len(live) > 1 else rows)
+            columns = [name for name in self.key if name in keys.columns]
+            rows = rows.join(broadcast_if_small(keys.select(columns)), columns, "left_semi")
+        return self._conformed(self._combined(rows) if len(live) > 1 else rows)
 
     def has_load(self, load: str) -> bool:
         """Whether a write under this load name has been completed."""
-        return any(commit.load == load for commit in self._commits())
+        attempts = map(int, list_names(self.spark, self._attempts_folder(load)))
+        return any(commit and commit.load == load for commit in map(self._commit_of, attempts))
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(rows, _FULL, load, _next_version(self._commits()))
-
-    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
-        """Update the keys in ``rows``, which has one row per key, and insert the new ones."""
-        commits = self._commits()
-        live, version = _live(commits), _next_version(commits)
+        self._commit(rows, _FULL, load, self._next_version())
+
+    def upsert(self, rows: DataFrame, load: str | None = None) -> bool:
+        """Merge in ``rows``, which has one row per key; false if ``load`` was applied before."""
+        if load is not None and self.has_load(load):
+            return False
+        live = self._live_commits()
+        version = live[0].version + 1 if live else 1
         if sum(commit.kind == _CHANGES for commit in live) < self.max_changes:
             self._commit(rows, _CHANGES, load, version)
         else:
-            merged = self._newest(self._rows(live).unionByName(self._stamped(rows, version)))
+            merged = self._combined(self._rows(live).unionByName(self._stamped(rows, version)))
             self._commit(merged, _FULL, load, version)
-
-    def merge(self, rows: DataFrame, combine: Sequence[Column], load: str | None = None) -> None:
-        """Fold ``rows`` into the stored rows with their keys, unless ``load`` was applied before.
-
-        ``combine`` has one aggregate for each column outside the key. ``rows`` are computed
-        exactly once, even for a repeated load, as a stream needs that to commit its state.
-        """
-        with temporary_table(self._conformed(rows), "load") as new:
-            if load is None or not self.has_load(load):
-                both = self.read(new).unionByName(new)
-                self.upsert(both.groupBy(*self.key).agg(*combine), load)
+        return True
 
     def superseded_folders(self) -> list[str]:
         """The folders that new reads no longer use, for a retention policy to dispose of."""
-        commits = self._commits()
-        superseded = commits[: len(commits) - len(_live(commits))]
-        return [self._folder(commit.version) for commit in superseded]
+        oldest_live = min((commit.version for commit in self._live_commits()), default=1)
+        return [self._folder(version) for version in range(1, oldest_live)]
 
     def _commit(self, rows: DataFrame, kind: str, load: str | None, version: int) -> None:
-        self._stamped(rows, version).write.mode("overwrite").parquet(self._folder(version))
-        marker = f"{version:010d}.{kind}.{quote(load or 'unnamed', safe='')}"
+        # In key order, a read of a range of keys can skip most of each file.
+        ordered = self._stamped(rows, version).sortWithinPartitions(*self.key)
+        ordered.write.mode("overwrite").parquet(self._folder(version))
+        if load is not None:
+            make_folder(self.spark, f"{self._attempts_folder(load)}/{version:010d}")
+        marker = f"{version:010d}/{kind}.{quote(load or 'unnamed', safe='')}"
         create_marker(self.spark, f"{self.path}/_commits/{marker}")
 
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split(".", 2) for name in list_names(self.spark, f"{self.path}/_commits"))
-        return [_Commit(int(version), kind, unquote(load)) for version, kind, load in markers]
+    def _commit_of(self, version: int) -> _Commit | None:
+        for marker in list_names(self.spark, f"{self.path}/_commits/{version:010d}"):
+            kind, _, load = marker.partition(".")
+            return _Commit(version, kind, unquote(load))
+        return None
+
+    def _next_version(self) -> int:
+        """Versions have no gaps, so a search finds the first free one without listing them."""
+        free = 1
+        while self._commit_of(free):
+            free *= 2
+        return bisect_left(range(free), True, free // 2 + 1, key=lambda at: not self._commit_of(at))
+
+    def _live_commits(self) -> list[_Commit]:
+        """The changes since the last full write, and that write, newest first."""
+        live = []
+        for version in reversed(range(1, self._next_version())):
+            live.append(self._commit_of(version))
+            if live[-1].kind == _FULL:
+                break
+        return live
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{version:010d}"
 
+    def _attempts_folder(self, load: str) -> str:
+        return f"{self.path}/_loads/load-{quote(load, safe='')}"
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
@@ -113,18 +139,11 @@ class KeyedTable:
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return self._conformed(rows).withColumn("_version", F.lit(version))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _combined(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(
-            *(F.max_by(name, "_version").alias(name) for name in values)
-        )
-
-
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The last full write and the changes after it."""
-    last_full = max((at for at, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-    return commits[last_full:]
+        merged = (self.combine.get(name, _newest)(name).alias(name) for name in values)
+        return rows.groupBy(*self.key).agg(*merged)
 
 
-def _next_version(commits: list[_Commit]) -> int:
-    return commits[-1].version + 1 if commits else 1
+def _newest(name: str) -> Column:
+    return F.max_by(name, "_version")

@@ -12,9 +12,9 @@ from tallyhouse.sources.records import parse_books
 from tallyhouse.sources.records_sql import BOOKS, CATEGORY_COUNTS, NAMES
 from tallyhouse.sources.tables import ARRIVAL_ORDER, ARRIVAL_SCHEMA, read_categories, read_lines
 from tallyhouse.storage.keyed_table import KeyedTable
-from tallyhouse.storage.scratch import temporary_table
+from tallyhouse.storage.scratch import temporary_table, temporary_tables
 from tallyhouse.streaming.runner import replay
-from tallyhouse.streaming.steps import add_once, daily_counts, run_updates
+from tallyhouse.streaming.steps import add_once, run_updates
 
 WINDOW_DAYS = 7
 
@@ -55,39 +55,27 @@ def weekly_top_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def keep_weekly_top_categories(
-    lines: DataFrame,
-    folder: str,
-    every: str | None = None,
-    any_order: bool = False,
-    k: int = DEFAULT_K,
+    lines: DataFrame, folder: str, every: str | None = None, k: int = DEFAULT_K
 ) -> None:
-    """Keep :func:`weekly_top_table` current, from lines in landing order unless ``any_order``.
+    """Keep :func:`weekly_top_table` current, from lines in any order.
 
     A record is counted once, for its day, instead of once for each of its seven windows. The
-    windows that a batch touches are then added up from the stored days.
+    windows that a batch touches are then added up from just those stored days that lie in them.
     """
     spark = lines.sparkSession
     schema = "day date, category_id string, cnt bigint"
-    days = KeyedTable(spark, f"{folder}/days", schema, ["day", "category_id"])
+    days = KeyedTable(spark, f"{folder}/days", schema, ["day", "category_id"], {"cnt": F.sum})
     lists = weekly_top_table(spark, folder)
 
-    def store(batch: DataFrame, _: int) -> None:
-        with temporary_table(batch, "batch") as changed:
-            days.upsert(changed)
-            touched = changed.select(_window_starts()).distinct()
-            counts = (
-                days.read()
-                .select(_window_starts(), "category_id", "cnt")
-                .groupBy("window_start", "category_id")
-                .agg(F.sum("cnt").alias("cnt"))
-                .join(touched, "window_start", "left_semi")
-            )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(count_by_key(batch, "day", "category_id"), "batch") as added:
+            add_once(days, added, batch_id)
+            counts = _touched_windows(days, added)
             order = LARGEST_FIRST.of("category_id")
             lists.upsert(top_k_per_group(counts, ["window_start"], order, k))
 
-    open_days = None if any_order else WINDOW_DAYS
-    per_day = daily_counts(parse_books(lines), day_of("landed_at"), "category_id", open_days)
-    run_updates(per_day, store, folder, every)
+    records = parse_books(lines).select(day_of("landed_at").alias("day"), "category_id")
+    run_updates(records, store, folder, every)
 
 
 def read_current_category_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +89,7 @@ def keep_current_category_counts(lines: DataFrame, folder: str, every: str | Non
     A move needs the book's old category, which a streaming aggregate does not give. So each
     book's last listing is kept in a table instead of the state store. A batch's counts are
     committed before its listings: repeated after a stop, it still finds the moves it has to make.
+    The batch's ids are broadcast to pick its books from that table, so the rest is not shuffled.
     """
     spark = lines.sparkSession
     schema = f"book_id string, listing struct<{ARRIVAL_SCHEMA}, category_id string>"
@@ -108,11 +97,11 @@ def keep_current_category_counts(lines: DataFrame, folder: str, every: str | Non
     counts = _book_counts_table(spark, folder)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        latest = one_value_per_key(batch, "book_id", "listing")
-        known = books.read(latest).withColumnRenamed("listing", "before")
-        is_newer = F.col("before").isNull() | (F.col("listing") > F.col("before"))
-        newer = latest.join(known, "book_id", "left").where(is_newer)
-        with temporary_table(newer, "batch") as moves:
+        with temporary_tables() as keep:
+            latest = keep(one_value_per_key(batch, "book_id", "listing"), "batch")
+            known = books.read(latest).withColumnRenamed("listing", "before")
+            is_newer = F.col("before").isNull() | (F.col("listing") > F.col("before"))
+            moves = keep(latest.join(known, "book_id", "left").where(is_newer), "moves")
             add_once(counts, _net_moves(moves), batch_id)
             books.upsert(moves)
 
@@ -123,7 +112,7 @@ def keep_current_category_counts(lines: DataFrame, folder: str, every: str | Non
 
 def _book_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "category_id string, n_books bigint"
-    return KeyedTable(spark, f"{folder}/counts", schema, ["category_id"])
+    return KeyedTable(spark, f"{folder}/counts", schema, ["category_id"], {"n_books": F.sum})
 
 
 def _net_moves(moves: DataFrame) -> DataFrame:
@@ -134,6 +123,19 @@ def _net_moves(moves: DataFrame) -> DataFrame:
     return left.unionByName(entered).groupBy("category_id").agg(F.sum("n_books").alias("n_books"))
 
 
+def _touched_windows(days: KeyedTable, changed: DataFrame) -> DataFrame:
+    """The counts per category of every window that holds a changed ``day``."""
+    first, last = changed.agg(F.min("day").cast("string"), F.max("day").cast("string")).first()
+    reach = WINDOW_DAYS - 1
+    # Unlike a join, a range reaches the scan, which then skips the days outside it.
+    nearby = F.col("day").between(F.date_sub(F.lit(first), reach), F.date_add(F.lit(last), reach))
+    # There is at most one window per day of the calendar.
+    touched = F.broadcast(changed.select(_window_starts()).distinct())
+    windows = days.read().where(nearby).select(_window_starts(), "category_id", "cnt")
+    wanted = windows.join(touched, "window_start", "left_semi")
+    return wanted.groupBy("window_start", "category_id").agg(F.sum("cnt").alias("cnt"))
+
+
 def _window_starts() -> Column:
     """One row for each window that covers the row's ``day``."""
     starts = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), F.col("day"))

@@ -1,14 +1,13 @@
 """Reading a line table as a stream, running streams, and replaying an archive through a job."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, ExitStack
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.errors import OutOfOrderStreamError
-from tallyhouse.session import is_local
+from tallyhouse.session import is_local, session_settings
 from tallyhouse.sources.archive import as_monthly_loads
 from tallyhouse.sources.tables import LINE_SCHEMA
 from tallyhouse.storage.filesystem import move
@@ -58,7 +57,7 @@ def run_streams(
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
                 started.callback(running[-1].stop)
         while running:
-            running = [query for query in running if not _has_finished(query)]
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
 
 def replay(lines: DataFrame, job: Callable[[DataFrame, str], None]) -> str:
@@ -78,29 +77,11 @@ def replay(lines: DataFrame, job: Callable[[DataFrame, str], None]) -> str:
     return folder
 
 
-def _has_finished(query: StreamingQuery) -> bool:
-    finished = query.awaitTermination(_POLL_SECONDS)
-    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
-    if any(operator.numRowsDroppedByWatermark for operator in operators):
-        raise OutOfOrderStreamError(
-            "lines arrived out of landing order, after their day was closed, and were not"
-            " counted; run the job into a new folder and allow any order"
-        )
-    return finished
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Fill in unset settings for a moment. A stream keeps those that it started with."""
     defaults = dict(STREAM_DEFAULTS)
     if is_local(spark):
         # Each partition opens a state store of its own, and Spark would make 200 of them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)

@@ -1,19 +1,20 @@
 """Seller counts kept current from a stream of invoice lines.
 
-The counts live in Spark's state store, and each batch writes only the rows that it changed.
+Lines may come in any order, and each batch writes only the rows that it changed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import day_of
+from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.operators.rows import with_column_once
 from tallyhouse.sources.records import parse_invoices
 from tallyhouse.sources.records_sql import INVOICES
 from tallyhouse.sources.tables import LINE_SCHEMA, read_lines
 from tallyhouse.storage.keyed_table import KeyedTable
 from tallyhouse.streaming.runner import replay, run_streams
-from tallyhouse.streaming.steps import add_once, daily_counts, run_updates
+from tallyhouse.streaming.steps import add_once, run_updates
 
 # An invoice is on time if it lands at most this many days of 24 hours after it was issued.
 ON_TIME_DAYS = 3
@@ -35,8 +36,8 @@ def keep_seller_counts(lines: DataFrame, folder: str, every: str | None = None)
 
 def daily_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """On-time invoices per issue day and seller."""
-    schema = "issue_day date, seller_code string, cnt bigint"
-    return KeyedTable(spark, f"{folder}/counts", schema, ["issue_day", "seller_code"])
+    schema, key = "issue_day date, seller_code string, cnt bigint", ["issue_day", "seller_code"]
+    return KeyedTable(spark, f"{folder}/counts", schema, key, {"cnt": F.sum})
 
 
 def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,28 +46,25 @@ def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_daily_seller_counts(
-    lines: DataFrame,
-    folder: str,
-    every: str | None = None,
-    any_order: bool = False,
-    on_time_days: int = ON_TIME_DAYS,
+    lines: DataFrame, folder: str, every: str | None = None, on_time_days: int = ON_TIME_DAYS
 ) -> None:
     """Keep :func:`daily_counts_table` current, and set aside the invoices that are not on time.
 
-    That follows from an invoice's own two times, never from the watermark, so batch boundaries
-    cannot change the counts. The watermark only frees the state of days that no on-time invoice
-    can reach any more. It needs lines in landing order; ``any_order`` does without it.
+    That follows from an invoice's own two times. Each batch's counts are added to the stored
+    days, so no day is ever closed and neither batch boundaries nor their order matter.
     """
     table = daily_counts_table(lines.sparkSession, folder)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        add_once(table, count_by_key(batch, "issue_day", "seller_code"), batch_id)
+
     parsed = with_column_once(parse_invoices(lines), "issued_at", F.col("issued_at"))
     invoices = parsed.withColumn("reason", _reason_to_set_aside(on_time_days))
     on_time = invoices.where(F.col("reason").isNull())
-    open_days = None if any_order else on_time_days
-    counts = daily_counts(on_time, day_of("issued_at"), "seller_code", open_days)
-    updates = counts.withColumnRenamed("day", "issue_day").writeStream.outputMode("update")
+    counted = on_time.select(day_of("issued_at").alias("issue_day"), "seller_code")
     set_aside = invoices.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
     writers = {
-        "updates": updates.foreachBatch(lambda changed, _: table.upsert(changed)),
+        "updates": counted.writeStream.foreachBatch(store),
         "set_aside": set_aside.writeStream.format("parquet").option("path", f"{folder}/set_aside"),
     }
     run_streams(lines.sparkSession, writers, folder, every)
@@ -75,7 +73,8 @@ def keep_daily_seller_counts(
 def distinct_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Per seller: its distinct invoice numbers, and its invoices without a number."""
     schema = "seller_code string, n_numbered bigint, n_unnumbered bigint"
-    return KeyedTable(spark, f"{folder}/counts", schema, ["seller_code"])
+    sums = {"n_numbered": F.sum, "n_unnumbered": F.sum}
+    return KeyedTable(spark, f"{folder}/counts", schema, ["seller_code"], sums)
 
 
 def keep_distinct_seller_counts(lines: DataFrame, folder: str, every: str | None = None) -> None:

@@ -3,11 +3,8 @@
 from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.periods import utc_clock, utc_midnight
-from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.storage.keyed_table import KeyedTable
 from tallyhouse.streaming.runner import run_streams
 
@@ -27,20 +24,8 @@ def run_updates(
     run_streams(updates.sparkSession, {"updates": writer}, folder, every)
 
 
-def daily_counts(rows: DataFrame, day: Column, key: str, open_days: int | None) -> DataFrame:
-    """A stream of (``day``, ``key``, ``cnt``) updates.
-
-    A day's counts leave the state once a day over ``open_days`` later has been seen. Without
-    ``open_days`` every day stays open, and the state grows like the result.
-    """
-    timed = rows.select(utc_midnight(day).alias("midnight"), key)
-    if open_days is not None:
-        timed = timed.withWatermark("midnight", f"{open_days} days")
-    counts = count_by_key(timed, F.window("midnight", "1 day"), key)
-    return counts.select(utc_clock(F.col("window.start")).cast("date").alias("day"), key, "cnt")
-
-
 def add_once(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:
-    """Add a batch's increments, one row per key, to stored counts, unless it was added before."""
-    sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.key]
-    table.merge(increments, sums, load=f"batch-{batch_id}")
+    """Add a batch's increments, one row per key, to a table of sums, unless it was added before."""
+    if not table.upsert(increments, load=f"batch-{batch_id}"):
+        # A stream commits its state only for a batch that has been computed in full.
+        increments.write.format("noop").mode("append").save()

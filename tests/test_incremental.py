@@ -1,6 +1,7 @@
 """Stored tables survive stops, repeated loads and loads out of order."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -16,11 +17,14 @@ from tallyhouse.sources.records import parse_books, parse_invoices
 from tests.helpers import (
     book,
     delivery,
+    executed_plan,
     invoice,
     line_frame,
+    lines_of,
     rows,
     stop_at,
     stop_at_commit,
+    stored_row_count,
     write_text,
 )
 
@@ -71,6 +75,33 @@ def test_a_backfill_rewrites_only_touched_days_and_can_be_repeated(spark, tmp_pa
     assert files_of("2024-01-02") == untouched
 
 
+def test_a_backfill_prunes_its_scan_without_listing_days(spark, tmp_path):
+    load = invoice_load(spark, "2024-01-03", ("A", "0001-01-01"), ("A", "9999-12-31"))
+    write = incremental_counts.replace_partitions
+    with patch.object(incremental_counts, "replace_partitions", wraps=write) as written:
+        apply_daily_load(load, str(tmp_path), "first")
+    plan = executed_plan(written.call_args.args[0])
+    assert "dynamicpruningexpression(issue_day" in plan and "9999-12-31" not in plan
+    assert read_daily_counts(spark, str(tmp_path)).count() == 2
+
+
+def test_a_small_load_writes_only_its_own_rows(spark, tmp_path):
+    for size in (500, 2):
+        invoices = parse_invoices(lines_of(spark, [invoice(f"S{n}") for n in range(size)]))
+        apply_seller_load(invoices, str(tmp_path / "totals"), str(size))
+        books = parse_books(lines_of(spark, [book("c", str(n)) for n in range(size)]))
+        upserts.apply_book_load(books, str(tmp_path / "catalog"))
+    assert stored_row_count(tmp_path / "totals") == stored_row_count(tmp_path / "catalog") == 502
+
+
+def test_edits_under_a_reused_path_do_not_replace_earlier_ones(spark, tmp_path):
+    names = upserts.CategoryNames(spark, str(tmp_path))
+    for day, texts in (("2024-01-01", ["a\tFirst", "x"]), ("2024-01-02", ["a\tSecond", "y"])):
+        names.apply_edits(line_frame(spark, delivery("edits.tsv", day, texts)))
+    assert rows(names.read()) == [("a", "Second", None, 2, "added")]
+    assert sorted(rows(names.quarantine.read().select("line"))) == [("x",), ("y",)]
+
+
 def test_edits_can_come_late_twice_or_after_a_stop(spark, tmp_path):
     listed = line_frame(spark, delivery("list", "2024-03-01", ["a\tOld", "b\tKept", "short"]))
     newer = line_frame(spark, delivery("e1", "2024-02-01", ["a\tNewest", "c\tAdded", None]))

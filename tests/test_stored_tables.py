@@ -1,5 +1,6 @@
 """Scratch space and keyed tables."""
 
+import dataclasses
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingSharedFolderError
 from tallyhouse.storage.keyed_table import KeyedTable
-from tallyhouse.storage.scratch import materialize, shared_folder, temporary_folder
+from tallyhouse.storage.scratch import materialize, repeat_until, shared_folder, temporary_folder
 from tests.helpers import Stop, frame, rows, stop_at_commit
 
 
@@ -25,8 +26,9 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 def test_only_a_local_session_may_lack_a_shared_folder():
     assert shared_folder(session_without_shared_folder("local[2]")).startswith("file:")
-    with pytest.raises(MissingSharedFolderError):
-        shared_folder(session_without_shared_folder("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(MissingSharedFolderError):
+            shared_folder(session_without_shared_folder(master))
 
 
 def test_a_temporary_folder_is_removed_after_a_failure_but_its_parent_stays(spark):
@@ -77,3 +79,18 @@ def test_a_write_that_fails_or_stops_leaves_no_trace(spark, table):
     assert rows(table.read()) == [("a", 1)] and not table.has_load("second")
     table.upsert(frame(spark, key="b", cnt=[2]), load="second")
     assert sorted(rows(table.read())) == [("a", 1), ("b", 2)]
+
+
+def test_sums_take_each_load_once_across_compactions(spark, table):
+    sums = dataclasses.replace(table, combine={"cnt": F.sum})
+    applied = [sums.upsert(frame(spark, key=["all", load], cnt=[1, 1]), load) for load in "abcadeb"]
+    assert applied == [True, True, True, False, True, True, False]
+    assert dict(rows(sums.read())) == {"all": 5, **dict.fromkeys("abcde", 1)}
+
+
+def test_repeated_steps_keep_only_their_last_table(spark):
+    last = repeat_until(
+        spark.range(1), lambda df: df.union(df), lambda df: df.count() == 8, "doubling"
+    )
+    assert last.count() == 8
+    assert len(list(Path(shared_folder(spark)).glob("*doubling*"))) == 1

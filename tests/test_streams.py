@@ -4,16 +4,18 @@ import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from threading import Event
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.errors import OutOfOrderStreamError
+from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import read_categories
+from tallyhouse.storage.keyed_table import KeyedTable
 from tallyhouse.streaming import categories, intake, sellers
 from tallyhouse.streaming.runner import STREAM_DEFAULTS, run_streams, stream_lines
 from tests.awkward_tables import BOOK_LINES, INVOICE_LINES
@@ -25,7 +27,9 @@ from tests.helpers import (
     delivery,
     invoice,
     rows,
+    shuffled_rows,
     stop_at_commit,
+    stored_row_count,
     write_text,
 )
 
@@ -52,13 +56,9 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
 
 
-def in_landing_order(lines):
-    ordered = sorted(lines, key=lambda row: row[2])
-    return ordered[:20], ordered[20:-3], ordered[-3:]
-
-
 def newest_first(lines):
-    return in_landing_order(lines)[::-1]
+    ordered = sorted(lines, key=lambda row: row[2])
+    return ordered[-3:], ordered[20:-3], ordered[:20]
 
 
 def table_reader(table):
@@ -78,7 +78,7 @@ def table_reader(table):
             sellers.keep_daily_seller_counts,
             table_reader(sellers.daily_counts_table),
             sellers.ON_TIME_COUNTS_SQL,
-            in_landing_order(INVOICE_LINES),
+            newest_first(INVOICE_LINES),
         ),
         (
             sellers.keep_distinct_seller_counts,
@@ -96,7 +96,7 @@ def table_reader(table):
             categories.keep_weekly_top_categories,
             table_reader(categories.weekly_top_table),
             categories.WEEKLY_TOP_CATEGORIES_SQL,
-            in_landing_order(BOOK_LINES),
+            newest_first(BOOK_LINES),
         ),
         (
             categories.keep_current_category_counts,
@@ -189,14 +189,39 @@ def test_every_invoice_is_either_counted_or_set_aside(spark, inbox):
     }
 
 
-def test_lines_out_of_order_fail_the_job_unless_any_order_is_allowed(spark, inbox, tmp_path):
+def test_a_file_from_months_ago_is_counted_without_any_flag(spark, inbox):
     for day in ("2024-03-01", "2024-03-02", "2024-01-01"):
         inbox.land(delivery(day, f"{day} 12:00", [invoice("S", issued=f"{day}T09:00:00")]))
-    with pytest.raises(OutOfOrderStreamError):
-        inbox.run(sellers.keep_daily_seller_counts)
-    rebuilt, options = str(tmp_path / "rebuilt"), ["--any-order", "--files-per-batch", "1"]
-    assert main(["stream-daily-counts", str(inbox.table), rebuilt, *options]) == 0
-    assert sellers.daily_counts_table(spark, rebuilt).read().count() == 3
+    arguments = ["stream-daily-counts", str(inbox.table), inbox.folder, "--files-per-batch", "1"]
+    assert main(arguments) == 0
+    assert sellers.daily_counts_table(spark, inbox.folder).read().count() == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "step"),
+    [
+        (categories.keep_weekly_top_categories, (categories, "_touched_windows")),
+        (categories.keep_current_category_counts, (KeyedTable, "read")),
+    ],
+    ids=["weekly", "current"],
+)
+def test_a_small_batch_neither_shuffles_nor_rewrites_a_long_history(spark, inbox, job, step):
+    days = [str(date(2020, 1, 1) + timedelta(n)) for n in range(1000)]
+    inbox.land([row for day in days for row in delivery(day, day, [book("c", book_id=day)])])
+    original, shuffled = getattr(*step), []
+
+    def measured(*arguments):
+        shuffled.append(shuffled_rows(original(*arguments)))
+        return original(*arguments)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        inbox.run(job)
+        before = stored_row_count(inbox.folder)
+        inbox.land(delivery("late", days[500], [book("d", book_id=days[0])]))
+        with patch.object(*step, measured):
+            inbox.run(job)
+    assert len(shuffled) == 1 and shuffled[0] < 60
+    assert 0 < stored_row_count(inbox.folder) - before < 20
 
 
 @pytest.mark.parametrize(
