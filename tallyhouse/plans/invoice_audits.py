@@ -15,6 +15,9 @@ from tallyhouse.storage.scratch import materialize
 ASCII = "".join(map(chr, range(0x21, 0x7F)))
 FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
+# Anything but letters and digits at either end of a code, and blank or invisible characters in it.
+STRAY_CHARACTERS = r"\A[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+\z|[\p{Z}\p{Cc}\p{Cf}]"
+
 
 def invoice_file_audit(lines: DataFrame) -> DataFrame:
     """Per file: how many lines are blank, short, long or accepted, and how many lack a seller."""
@@ -37,8 +40,7 @@ def seller_repeat_counts(invoices: DataFrame) -> DataFrame:
     groups the counts of the one before, so neither a busy seller nor a much repeated line
     gathers in one task.
     """
-    other_fields = F.array_join(F.slice("fields", 3, INVOICE.width), INVOICE.separator)
-    versions = count_by_key(invoices, "seller_code", "invoice_no", other_fields)
+    versions = count_by_key(invoices, "seller_code", "invoice_no", _other_fields())
     numbers = versions.groupBy("seller_code", "invoice_no").agg(
         F.sum("cnt").alias("cnt"), F.count("*").alias("n_versions")
     )
@@ -54,14 +56,22 @@ def seller_repeat_counts(invoices: DataFrame) -> DataFrame:
 def net_seller_totals(invoices: DataFrame) -> DataFrame:
     """Per seller: invoices and money as reported, and net of resent and corrected invoices.
 
-    Of the lines with one number, only the last to arrive is in the net figures. Lines without a
-    number cannot be matched, so all of them are. Malformed amounts add nothing.
+    Lines with one number but other fields that differ are versions of one invoice. Only the
+    version that was the last to appear is in the net figures, so resending an old one undoes no
+    correction. Lines without a number cannot be matched, so all of them are. Malformed amounts
+    add nothing.
     """
-    own_group = F.when(F.col("invoice_no") == "", F.struct("file_path", "line_no"))
-    numbers = invoices.groupBy("seller_code", "invoice_no", own_group).agg(
+    own_group = F.when(F.col("invoice_no") == "", F.struct("file_path", "line_no")).alias("own")
+    versions = invoices.groupBy("seller_code", "invoice_no", own_group, _other_fields()).agg(
         F.count("*").alias("cnt"),
         F.sum("amount").alias("amount"),
-        F.max_by("amount", F.struct(*ARRIVAL_ORDER)).alias("last_amount"),
+        F.min("amount").alias("single_amount"),
+        F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival"),
+    )
+    numbers = versions.groupBy("seller_code", "invoice_no", "own").agg(
+        F.sum("cnt").alias("cnt"),
+        F.sum("amount").alias("amount"),
+        F.max_by("single_amount", "first_arrival").alias("last_amount"),
     )
 
     def total(amount: str) -> Column:
@@ -78,11 +88,12 @@ def net_seller_totals(invoices: DataFrame) -> DataFrame:
 def seller_code_variants(invoices: DataFrame) -> DataFrame:
     """Codes that look like another spelling of a busier code, and so split a seller's count.
 
-    One row per variant with its ``cnt``, beside the ``usual_code`` and its ``usual_cnt``.
+    Spellings differ only in case, width or ``STRAY_CHARACTERS``, never in a letter or digit. One
+    row per variant with its ``cnt``, beside the ``usual_code`` and its ``usual_cnt``.
     """
     counts = count_by_key(invoices, "seller_code").withColumn("core", _core(F.col("seller_code")))
     spellings = materialize(counts, "spellings").where(F.col("core") != "")
-    is_clean = (F.col("seller_code") == F.col("core")).alias("is_clean")
+    is_clean = (F.col("seller_code") == F.upper("core")).alias("is_clean")
     busiest = F.max(F.struct("cnt", is_clean, "seller_code"))
     cores = spellings.groupBy("core").agg(busiest.alias("usual"), F.count("*").alias("n_codes"))
     split_up = cores.where(F.col("n_codes") > 1)
@@ -110,10 +121,14 @@ def landing_delays(invoices: DataFrame) -> DataFrame:
     )
 
 
+def _other_fields() -> Column:
+    """An invoice's fields after its number and seller, as written."""
+    return F.array_join(F.slice("fields", 3, INVOICE.width), INVOICE.separator)
+
+
 def _core(code: Column) -> Column:
-    """A code in narrow capitals, cut at any tab or ``#``, without stray marks at its ends."""
-    narrow = F.translate(code, FULL_WIDTH + ASCII, ASCII.upper() * 2)
-    return F.regexp_extract(narrow, r"[A-Z0-9](?:[^\t#]*[A-Z0-9])?", 0)
+    """A whole code, narrow and in lower case, without its stray characters."""
+    return F.regexp_replace(F.lower(F.translate(code, FULL_WIDTH, ASCII)), STRAY_CHARACTERS, "")
 
 
 def query_invoice_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,24 +173,29 @@ GROUP BY seller_code"""
 
 NET_SELLER_TOTALS_SQL = f"""
 WITH {INVOICES},
+copies AS (
+    SELECT *, row_number() OVER (PARTITION BY f ORDER BY landed_at, file_path, line_no) AS copy_no
+    FROM invoices),
 versions AS (
-    SELECT *, invoice_no = '' OR lead(line_no) OVER arrival IS NULL AS is_last FROM invoices
-    WINDOW arrival AS (PARTITION BY seller_code, invoice_no ORDER BY landed_at, file_path, line_no))
+    SELECT *, invoice_no = '' OR lead(line_no) OVER arrival IS NULL AS is_last FROM copies
+    WINDOW arrival AS (
+        PARTITION BY seller_code, invoice_no ORDER BY copy_no = 1, landed_at, file_path, line_no))
 SELECT seller_code, count(*) AS cnt, count(*) FILTER (is_last) AS net_cnt,
        coalesce(sum(amount), 0)::DECIMAL(28, 2) AS total_amount,
        coalesce(sum(amount) FILTER (is_last), 0)::DECIMAL(28, 2) AS net_amount
 FROM versions GROUP BY seller_code"""
 
-SELLER_CODE_VARIANTS_SQL = rf"""
+SELLER_CODE_VARIANTS_SQL = f"""
 WITH {SELLERS},
 spellings AS (
-    SELECT *, translate(seller_code, $q${FULL_WIDTH + ASCII}$q$, $q${ASCII.upper() * 2}$q$) AS caps,
-           regexp_extract(caps, '[A-Z0-9]([^\t#]*[A-Z0-9])?') AS core
+    SELECT *, lower(translate(seller_code, $q${FULL_WIDTH}$q$, $q${ASCII}$q$)) AS folded,
+           regexp_replace(folded, '{STRAY_CHARACTERS}', '', 'g') AS core
     FROM sellers)
 SELECT seller_code, cnt, first_value(seller_code) OVER alike AS usual_code,
        first_value(cnt) OVER alike AS usual_cnt
 FROM spellings WHERE core <> ''
-WINDOW alike AS (PARTITION BY core ORDER BY cnt DESC, seller_code = core DESC, seller_code DESC)
+WINDOW alike AS (
+    PARTITION BY core ORDER BY cnt DESC, seller_code = upper(core) DESC, seller_code DESC)
 QUALIFY seller_code <> usual_code"""
 
 LANDING_DELAYS_SQL = f"""

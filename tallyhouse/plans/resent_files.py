@@ -7,17 +7,25 @@ delivery is the file that landed first, or the one with the least path among tho
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import count_by_key
-from tallyhouse.operators.lookup import lookup_skewed
+from tallyhouse.operators.lookup import BROADCAST_BYTES, lookup_skewed
+from tallyhouse.operators.positions import with_position
 from tallyhouse.operators.rows import union_inputs
 from tallyhouse.sources.tables import read_lines
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, temporary_tables
 
+# The files that hold a line are put in order in stretches of this many file numbers.
+_STRETCH_FILES = 4096
 
-def resent_files(lines: DataFrame, line_hash: Callable[[str], Column] = F.xxhash64) -> DataFrame:
+
+def resent_files(
+    lines: DataFrame,
+    line_hash: Callable[[str], Column] = F.xxhash64,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
     """One row per resent file, with ``original_path`` and ``n_lines``.
 
     Files are grouped by a checksum that ignores line order, the sum of ``line_hash``. Each
@@ -31,64 +39,114 @@ def resent_files(lines: DataFrame, line_hash: Callable[[str], Column] = F.xxhash
         F.sum(line_hash("line").cast("decimal(38,0)")).alias("checksum"),
         F.min("landed_at").alias("first_landed"),
     )
-    unsettled = materialize(files, "files")
-    copies = []
-    while True:
-        suspects = materialize(_later_files(unsettled), "suspects")
-        unsettled = materialize(_unlike_original(suspects, texts), "files")
-        copies.append(suspects.join(unsettled, "file_path", "left_anti"))
-        if unsettled.isEmpty():
-            return union_inputs(*copies).select("file_path", "original_path", "n_lines")
+    with temporary_tables() as store:
+        unsettled, copies = store(files, "files"), []
+        while not copies or not unsettled.isEmpty():
+            suspects = store(_later_files(unsettled), "suspects")
+            compared = lines_to_compare(suspects, texts, broadcast_bytes)
+            unsettled = store(_unlike_original(suspects, compared), "files")
+            copies.append(suspects.join(unsettled, "file_path", "left_anti"))
+        resent = union_inputs(*copies).select("file_path", "original_path", "n_lines")
+        return materialize(resent, "resent-files")
+
+
+def lines_to_compare(suspects: DataFrame, lines: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """The lines of suspects and of their originals, each with the ``original_path``.
+
+    If the suspects are too many to broadcast, each file's lines are spread over the tasks.
+    """
+    either_path = F.explode(F.array("file_path", "original_path")).alias("file_path")
+    involved = suspects.select(either_path, "original_path")
+    key, value = "file_path", "original_path"
+    marked = lookup_skewed(lines, involved, key, value, ["line_no"], broadcast_bytes)
+    return marked.where(F.col(value).isNotNull())
 
 
 def overlapping_files(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Files that mostly repeat an earlier one, such as a delivery sent again but cut short.
 
-    Each distinct non-blank line is credited to the first file that held it, so files are never
-    compared in pairs. A file is returned with each ``source_path`` that was first for at least
-    ``min_share`` of its ``n_distinct`` lines, ``n_shared`` of them.
+    A file's possible sources are the files that first, or most recently before it, delivered one
+    of its lines. It is returned with each such ``source_path`` that holds at least ``min_share``
+    of its ``n_distinct`` non-blank lines, ``n_shared`` of them. A line that very many files hold
+    thus names two sources per file, not all pairs. Lines are compared by their 128-bit digests.
     """
     landings = lines.groupBy("file_path").agg(F.min("landed_at").alias("first_landed"))
-    texts = lines.where(F.trim("line") != "")
-    dated = lookup_skewed(texts, landings, "file_path", "first_landed", row_id=["line_no"])
-    holdings = materialize(dated.select("line", "first_landed", "file_path").distinct(), "lines")
+    with temporary_tables() as store:
+        in_order = ["first_landed", "file_path"]
+        files = with_position(landings, in_order, name="file").select("file", "file_path")
+        digests = lines.where(F.trim("line") != "").withColumn("line", F.unhex(F.md5("line")))
+        numbered = lookup_skewed(digests, files, "file_path", "file", row_id=["line_no"])
+        holdings = store(_with_earlier_holders(numbered.select("line", "file").distinct()), "lines")
 
-    repeated = materialize(_first_holders(holdings, "line", "source_path"), "repeated-lines")
-    credited = lookup_skewed(holdings, repeated, "line", "source_path", row_id=["file_path"])
+        pairs = store(_possible_sources(holdings, min_share), "sources")
+        # Both sides are stored tables, so adaptive execution can split the task of a huge file.
+        asked = holdings.join(pairs, "file").where(F.expr("source BETWEEN first AND previous"))
+        held = holdings.select("line", F.col("file").alias("source"))
+        shares = asked.join(held, ["line", "source"], "left_semi").groupBy(*pairs.columns).count()
 
-    shares = credited.groupBy("file_path", "source_path").agg(F.count("*").alias("n_shared"))
-    sizes = holdings.groupBy("file_path").agg(F.count("*").alias("n_distinct"))
-    from_others = shares.where(F.col("source_path") != F.col("file_path")).join(sizes, "file_path")
-    return from_others.where(F.col("n_shared") >= min_share * F.col("n_distinct"))
+        found = shares.where(F.col("count") >= min_share * F.col("n_distinct"))
+        named = found.join(files, "file").join(files.toDF("source", "source_path"), "source")
+        columns = ("file_path", "source_path", F.col("count").alias("n_shared"), "n_distinct")
+        return materialize(named.select(*columns), "overlapping-files")
+
+
+def _with_earlier_holders(holdings: DataFrame) -> DataFrame:
+    """Add the ``first`` file with each line, and the ``previous`` one before this file.
+
+    No window spans all holders of a line: stretches of files are chained by one row each.
+    """
+    stretches = holdings.groupBy("line", F.floor(F.col("file") / _STRETCH_FILES).alias("stretch"))
+    holders = stretches.agg(F.sort_array(F.collect_list("file")).alias("files"))
+    in_order = Window.partitionBy("line").orderBy("stretch")
+    ends = holders.select(
+        "line", "stretch", F.array_min("files").alias("least"), F.array_max("files").alias("last")
+    ).select(
+        "line",
+        "stretch",
+        F.min("least").over(in_order).alias("first"),
+        F.lag("last").over(in_order).alias("before"),
+    )
+    each = F.posexplode("files").alias("place", "file")
+    previous = F.coalesce(F.get("files", F.col("place") - 1), "before").alias("previous")
+    chained = holders.join(ends, ["line", "stretch"])
+    return chained.select("*", each).select("line", "file", "first", previous)
+
+
+def _possible_sources(holdings: DataFrame, min_share: float) -> DataFrame:
+    """Each ``file`` with ``n_distinct`` and those of its sources that could reach the share.
+
+    Besides the lines that name it, a source can only hold lines with several earlier holders.
+    """
+    sizes = holdings.groupBy("file").agg(
+        F.count("*").alias("n_distinct"),
+        F.count_if(F.col("first") < F.col("previous")).alias("n_unsure"),
+    )
+    source = F.explode(F.array_distinct(F.array("first", "previous"))).alias("source")
+    named = holdings.where(F.col("previous").isNotNull()).select("file", source)
+    pairs = count_by_key(named, "file", "source").join(sizes, "file")
+    possible = pairs.where(F.col("cnt") + F.col("n_unsure") >= min_share * F.col("n_distinct"))
+    return possible.select("file", "source", "n_distinct")
 
 
 def _later_files(files: DataFrame) -> DataFrame:
     """The files that are not the first with their size and checksum, with that first one's path."""
     marked = files.withColumn("fingerprint", F.concat_ws(":", "n_lines", "checksum"))
-    originals = _first_holders(marked, "fingerprint", "original_path")
+    first = F.min(F.struct("first_landed", "file_path"))["file_path"]
+    groups = marked.groupBy("fingerprint")
+    originals = groups.agg(first.alias("original_path"), F.count("*").alias("n")).where("n > 1")
     matched = lookup_skewed(marked, originals, "fingerprint", "original_path", ["file_path"])
     return matched.where(F.col("file_path") != F.col("original_path"))
 
 
-def _first_holders(holdings: DataFrame, key: str, name: str) -> DataFrame:
-    """For each ``key`` that several files hold: the path of the first to land, as ``name``."""
-    first = F.min(F.struct("first_landed", "file_path"))["file_path"]
-    holders = holdings.groupBy(key).agg(first.alias(name), F.count("*").alias("n_files"))
-    return holders.where(F.col("n_files") > 1).drop("n_files")
-
-
-def _unlike_original(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+def _unlike_original(suspects: DataFrame, compared: DataFrame) -> DataFrame:
     """The suspects that hold some line more or less often than their supposed original.
 
     Both have equally many lines, so it is enough to look from the suspect's side.
     """
-    pairs = suspects.select("file_path", "original_path")
-    either_path = F.explode(F.array("file_path", "original_path"))
-    involved = pairs.select(either_path.alias("file_path")).distinct()
-    contents = count_by_key(texts.join(involved, "file_path", "left_semi"), "file_path", "line")
-    originals = contents.withColumnRenamed("file_path", "original_path")
-    differences = contents.join(pairs, "file_path").join(
-        originals, ["original_path", "line", "cnt"], "left_anti"
+    contents = count_by_key(compared, "original_path", "file_path", "line")
+    is_original = F.col("file_path") == F.col("original_path")
+    differences = contents.where(~is_original).join(
+        contents.where(is_original), ["original_path", "line", "cnt"], "left_anti"
     )
     different = differences.select("file_path").distinct()
     return suspects.join(different, "file_path").drop("original_path")
@@ -100,7 +158,7 @@ def query_resent_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_overlapping_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice files of which half or more had been delivered before in one other file."""
+    """Invoice files that are half or more in a file that first or last sent one of their lines."""
     return overlapping_files(read_lines(spark, data_dir, "invoice_lines"))
 
 
@@ -119,11 +177,13 @@ OVERLAPPING_FILES_SQL = """
 WITH holdings AS (
     SELECT DISTINCT file_path, line, min(landed_at) OVER (PARTITION BY file_path) AS first_landed
     FROM invoice_lines QUALIFY trim(line, ' ') <> ''),
-credited AS (
-    SELECT file_path, count(*) OVER (PARTITION BY file_path) AS n_distinct,
-           first_value(file_path) OVER (PARTITION BY line ORDER BY first_landed, file_path)
-               AS source_path
-    FROM holdings)
+holders AS (
+    SELECT file_path, line, count(*) OVER (PARTITION BY file_path) AS n_distinct,
+           [first_value(file_path) OVER arrival, lag(file_path) OVER arrival] AS sources
+    FROM holdings WINDOW arrival AS (PARTITION BY line ORDER BY first_landed, file_path)),
+pairs AS (SELECT DISTINCT file_path, unnest(sources) AS source_path FROM holders)
 SELECT file_path, source_path, count(*) AS n_shared, n_distinct
-FROM credited WHERE source_path <> file_path
+FROM pairs JOIN holders USING (file_path)
+JOIN (SELECT file_path AS source_path, line FROM holdings) USING (source_path, line)
+WHERE source_path <> file_path
 GROUP BY file_path, source_path, n_distinct HAVING 2 * n_shared >= n_distinct"""

@@ -1,5 +1,6 @@
 """Audits on small cases whose answers were worked out by hand."""
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.catalog_audits import shifted_book_records
 from tallyhouse.plans.invoice_audits import net_seller_totals, seller_code_variants
-from tallyhouse.plans.resent_files import overlapping_files, resent_files
+from tallyhouse.plans.resent_files import lines_to_compare, overlapping_files, resent_files
 from tallyhouse.plans.stored_reports import count_file_audit
+from tallyhouse.session import session_settings
 from tallyhouse.sources.records import parse_invoices
-from tests.helpers import book, delivery, invoice, line_frame, lines_of, rows
+from tests.helpers import book, delivery, frame, invoice, line_frame, lines_of, rows
 
 
 @pytest.mark.parametrize(
@@ -58,6 +60,35 @@ def test_a_file_sent_again_but_cut_short_overlaps_its_source(spark):
     assert rows(overlapping_files(line_frame(spark, lines))) == [("cut short", "whole", 2, 3)]
 
 
+@pytest.mark.parametrize("stretch_files", [1, 2, 4096])
+def test_a_cut_of_a_file_that_drew_on_older_ones_is_found(spark, monkeypatch, stretch_files):
+    monkeypatch.setattr("tallyhouse.plans.resent_files._STRETCH_FILES", stretch_files)
+    contents = {"1": "abcd", "2": "efgh", "3": "abcdefghij", "4": "aeuvwxyz", "5": "abcefgi"}
+    lines = [row for path, text in contents.items() for row in delivery(path, "2024-01-02", text)]
+    assert rows(overlapping_files(line_frame(spark, lines))) == [("5", "3", 7, 7)]
+
+
+def test_a_huge_resent_file_is_spread_over_tasks_when_nothing_is_broadcast(spark):
+    texts = [str(n) for n in range(1000)]
+    files = {"original": texts, "resent": texts[::-1], "other": ["x"] * 1000}
+    delivered = [row for path in files for row in delivery(path, "2024-01-01", files[path])]
+    lines = line_frame(spark, delivered)
+    suspects = frame(spark, file_path=["resent"], original_path=["original"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        compared = lines_to_compare(suspects, lines, broadcast_bytes=0)
+        per_task = Counter(rows(compared.select("file_path", F.spark_partition_id())))
+        assert rows(resent_files(lines, broadcast_bytes=0)) == [("resent", "original", 1000)]
+    assert per_task.total() == 2000 and max(per_task.values()) < 600
+
+
+def test_resending_an_old_line_undoes_no_correction(spark):
+    first, corrected = (invoice("S", "7", amount=amount) for amount in ("10.00", "8.00"))
+    lines = delivery("first", "2024-01-01", [first]) + delivery("fix", "2024-01-02", [corrected])
+    lines += delivery("first again", "2024-01-03", [first + " "])
+    totals = net_seller_totals(parse_invoices(line_frame(spark, lines)))
+    assert rows(totals) == [("S", 3, 1, Decimal(28), Decimal(8))]
+
+
 def test_only_the_last_version_of_a_numbered_invoice_is_net(spark):
     versions = [("7", "10.00"), ("7", "10.00"), ("7", "8.00"), ("", "1.00"), ("", "1.00")]
     lines = lines_of(spark, [invoice("S", number, amount=amount) for number, amount in versions])
@@ -65,10 +96,12 @@ def test_only_the_last_version_of_a_numbered_invoice_is_net(spark):
 
 
 def test_misspelt_codes_are_matched_but_different_codes_are_not(spark):
-    variants = ["ab-1", '"AB-1"', "AB-1#2", "AB-1\tb", "\N{FULLWIDTH LATIN CAPITAL LETTER A}B-1"]
-    codes = ["AB-1", "AB-1", *variants, "AB-2", "AB1", "", "--"]
+    variants = ["ab-1", '"AB-1"', "AB-1#", "AB\t-1", "\N{FULLWIDTH LATIN CAPITAL LETTER A}B-1"]
+    codes = ["AB-1", "AB-1", *variants, "AB-2", "AB1", "AB-1#2", "", "--"]
+    codes += ["北京1", "北京1", "上海1", "Ö7", "Ö7", "Ä7", "ö7"]
     found = seller_code_variants(parse_invoices(lines_of(spark, map(invoice, codes))))
-    assert sorted(rows(found)) == [(code, 1, "AB-1", 2) for code in sorted(variants)]
+    expected = [*((code, 1, "AB-1", 2) for code in variants), ("ö7", 1, "Ö7", 2)]
+    assert sorted(rows(found)) == sorted(expected)
 
 
 def test_a_lost_or_an_extra_field_is_found(spark):
