@@ -1,8 +1,8 @@
 """Forecasting how many invoices each seller will deliver in a week.
 
-A seller's rate is a weighted mean of its recent weeks, each weighing ``decay`` times the week
-after it. The decay is learned: every candidate forecasts the last few known weeks of all
-sellers in one pass, and the one with the least absolute error is used.
+A seller's rate is a weighted mean of all weeks since its first invoice, each weighing ``decay``
+times the week after it. The decay is learned: every candidate forecasts the last few known weeks
+of all sellers in one pass, and the one with the least absolute error is used.
 """
 
 from datetime import date
@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import day_of
+from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.sources.records import parse_invoices
 from tallyhouse.sources.tables import last_landing_day, read_lines
 from tallyhouse.storage.scratch import materialize
 
 # A decay of 0 repeats the last week, and one of 1 is the plain mean.
 DECAYS = (0.0, 0.2, 0.4, 0.5, 0.6, 0.7, 0.8, 1.0)
-HISTORY_WEEKS = 8
 TRIAL_WEEKS = 3
 
 
@@ -37,14 +37,24 @@ def forecast_week(invoices: DataFrame, week_end: date | None) -> DataFrame:
 
 
 def _weekly_counts(invoices: DataFrame, week_end: date | None) -> DataFrame:
-    """One row per seller. Weeks are numbered backwards, the one to forecast being week 0."""
-    week = F.floor(F.datediff(F.lit(week_end), day_of("landed_at")) / 7)
-    weeks = range(1 + TRIAL_WEEKS + HISTORY_WEEKS)
-    counts = F.array(*(F.count_if(F.col("week") == each) for each in weeks))
+    """One row per seller. Weeks are numbered backwards, the one to forecast being week 0.
+
+    ``counts`` has that week and the trial weeks, and ``earlier`` the sum of all weeks before
+    them under each decay. Sums are decimal, so they do not depend on the order of the rows.
+    """
+    week, cnt = F.col("week"), F.col("cnt")
+    number = F.floor(F.datediff(F.lit(week_end), day_of("landed_at")) / 7).alias("week")
+    counts = (F.sum(F.when(week == each, cnt).otherwise(0)) for each in range(TRIAL_WEEKS + 1))
+    age = week - TRIAL_WEEKS - 1
+    decayed = (F.when(age >= 0, cnt * F.pow(decay, age)).otherwise(0) for decay in DECAYS)
     return (
-        invoices.withColumn("week", week)
+        count_by_key(invoices, "seller_code", number)
         .groupBy("seller_code")
-        .agg(counts.alias("counts"), F.max("week").alias("first_week"))
+        .agg(
+            F.array(*counts).alias("counts"),
+            F.array(*(F.sum(term.cast("decimal(28,12)")) for term in decayed)).alias("earlier"),
+            F.max(week).alias("first_week"),
+        )
         .where(F.col("first_week") > 0)
     )
 
@@ -63,8 +73,13 @@ def _best_decay(history: DataFrame) -> float:
 
 
 def _forecast(week: int, decay: float) -> Column:
-    weights = [decay**age for age in range(HISTORY_WEEKS)]
-    rate = sum(_count(week + 1 + age) * weight for age, weight in enumerate(weights)) / sum(weights)
+    total = F.get("earlier", DECAYS.index(decay)).cast("double")
+    for known in range(TRIAL_WEEKS, week, -1):
+        total = total * decay + _count(known)
+    n_weeks = F.col("first_week") - week
+    weight = n_weeks if decay == 1 else (1 - F.pow(decay, n_weeks)) / (1 - decay)
+    # Every seller has a first invoice, so that one says nothing about its rate.
+    rate = (total - F.pow(decay, n_weeks - 1)) / weight
     # The absolute error is least at the median, which for a Poisson count is about this.
     return F.floor(rate + 1 / 3)
 

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import day_of
-from tallyhouse.operators.aggregates import count_by_key
 from tallyhouse.operators.rows import with_column_once
 from tallyhouse.sources.tables import read_invoices
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, temporary_table
 
 MIN_SCORE = 4.5
 
@@ -28,31 +27,46 @@ MIN_FACTOR = 1.5
 NEARBY_WEEKS = 4
 MIN_NEARBY_DAYS = 3
 
-# An issue time further than this before landing is taken for a clock error.
-MAX_DELAY_DAYS = 90
-
 
 def unusual_seller_days(invoices: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """One row per seller and unusual ``day``, with its ``kind`` and ``score``.
+    """One row per seller, unusual ``day`` and ``kind``, with its ``score``.
 
     A silence or stop is one row, for the ``n_days`` from ``day`` on. ``cnt`` is the invoices of
     the flagged days and ``usual_cnt`` what the seller would usually have on them.
+
+    An invoice counts on its issue day, however late it lands. Those without a valid issue time,
+    or issued after the day they landed, are one ``undated`` row per seller, over their landing
+    days. No seller is found lacking on days before it began to deliver.
     """
-    days = materialize(_with_usual_count(_daily_counts(invoices)), "seller-days")
-    flagged = _bursts_and_dips(days, min_score).unionByName(_silences(days, min_score))
+    with temporary_table(_daily_counts(invoices), "seller-days") as counts:
+        dated = _with_usual_count(counts.where("is_dated"))
+        days = materialize(dated, "seller-days")
+        undated = materialize(_undated(counts.where(~F.col("is_dated"))), "undated")
+    silences = _silences(days.where("was_delivering"), min_score)
+    flagged = _bursts_and_dips(days, min_score).unionByName(silences)
     day = F.date_from_unix_date("day").alias("day")
-    return flagged.select("seller_code", day, "n_days", "kind", "cnt", "usual_cnt", "score")
+    return flagged.unionByName(undated, allowMissingColumns=True).select(
+        "seller_code", day, "n_days", "kind", "cnt", "usual_cnt", "score"
+    )
 
 
 def _daily_counts(invoices: DataFrame) -> DataFrame:
-    """Invoices per seller and issue day, as days since 1970.
-
-    Files land nightly, so an invoice without a credible time belongs to the day before landing.
-    """
+    """Invoices per seller and issue day, or landing day if undated, as days since 1970."""
     landed = F.unix_date(day_of("landed_at"))
-    delays = with_column_once(invoices, "delay", landed - F.unix_date(day_of("issued_at")))
-    delay = F.when(F.col("delay").between(0, MAX_DELAY_DAYS), F.col("delay")).otherwise(1)
-    return count_by_key(delays, "seller_code", (landed - delay).alias("day"))
+    timed = with_column_once(invoices, "issued", F.unix_date(day_of("issued_at")))
+    is_dated = F.coalesce(F.col("issued") <= landed, F.lit(False))
+    day = F.when(is_dated, F.col("issued")).otherwise(landed)
+    days = timed.groupBy("seller_code", is_dated.alias("is_dated"), day.alias("day"))
+    return days.agg(F.count("*").alias("cnt"), F.min(landed).alias("first_landed"))
+
+
+def _undated(days: DataFrame) -> DataFrame:
+    return days.groupBy("seller_code").agg(
+        F.min("day").alias("day"),
+        (F.max("day") - F.min("day") + 1).alias("n_days"),
+        F.lit("undated").alias("kind"),
+        F.sum("cnt").alias("cnt"),
+    )
 
 
 def _with_usual_count(days: DataFrame) -> DataFrame:
@@ -61,18 +75,26 @@ def _with_usual_count(days: DataFrame) -> DataFrame:
     reach = 7 * NEARBY_WEEKS
     nearby = Window.partitionBy("seller_code", "weekday").orderBy("day").rangeBetween(-reach, reach)
     overall = days.withColumns(
-        {"weekday": F.pmod("day", F.lit(7)), "overall": F.median("cnt").over(seller)}
+        {
+            "weekday": F.pmod("day", F.lit(7)),
+            "overall": F.median("cnt").over(seller),
+            # Files land nightly, so the first delivery is that of the day before.
+            "was_delivering": F.col("day") >= F.min("first_landed").over(seller) - 1,
+        }
     )
     compared = overall.withColumn("peers", F.sort_array(F.collect_list("cnt").over(nearby)))
     n_peers = F.size("peers")
     lower, upper = (F.get("peers", (at / 2).cast("int")) for at in (n_peers - 1, n_peers))
     usual = F.when(n_peers >= MIN_NEARBY_DAYS, (lower + upper) / 2).otherwise(F.col("overall"))
-    return compared.select("seller_code", "day", "weekday", "cnt", usual.alias("usual_cnt"))
+    kept = ("seller_code", "day", "weekday", "was_delivering", "cnt")
+    return compared.select(*kept, usual.alias("usual_cnt"))
 
 
 def _bursts_and_dips(days: DataFrame, min_score: float) -> DataFrame:
-    kind = F.when(F.col("cnt") > F.col("usual_cnt"), "burst").otherwise("dip")
-    flagged = days.where(_is_unusual(min_score)).drop("weekday")
+    is_burst = F.col("cnt") > F.col("usual_cnt")
+    kind = F.when(is_burst, "burst").otherwise("dip")
+    flagged = days.where(_is_unusual(min_score) & (is_burst | F.col("was_delivering")))
+    flagged = flagged.drop("weekday", "was_delivering")
     return flagged.withColumns({"kind": kind, "n_days": F.lit(1), "score": _score()})
 
 

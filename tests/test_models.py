@@ -88,6 +88,19 @@ def test_a_week_that_has_not_begun_can_be_forecast(spark):
     assert sorted(rows(coming)) == [("closed", 0, 0, 0.0), ("steady", 0, 14, 14.0)]
 
 
+def test_a_new_seller_is_forecast_from_its_own_weeks_only(spark):
+    draw = np.random.default_rng(1)
+    counts = {f"S{n}": draw.poisson(1, 84) for n in range(30)} | {"new": [0] * 77 + [100] * 7}
+    coming = forecast.forecast_week(daily_invoices(spark, counts), MONDAY + timedelta(84 + 7))
+    assert coming.where("seller_code = 'new'").first().forecast_cnt == pytest.approx(700, abs=1)
+
+
+def test_the_forecast_learns_from_weeks_however_old(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "DECAYS", (1.0,))
+    invoices = daily_invoices(spark, {"S": [401]})
+    assert forecast.forecast_week(invoices, MONDAY + timedelta(41 * 7)).first().forecast_cnt == 10
+
+
 def test_segments_explain_over_half_the_variation_between_sellers(spark, sample_dir):
     shares = ", ".join(f"count(*) FILTER (isodow(issued_at) = {n}) / count(*)" for n in range(1, 8))
     exact = sql_rows(
@@ -139,6 +152,17 @@ def test_doubled_and_lost_deliveries_are_flagged_but_rhythm_and_growth_are_not(s
     }
 
 
+def test_very_late_invoices_count_on_their_issue_day_and_undated_ones_apart(spark):
+    on_time = daily_invoices(spark, {"S": [40] * 10 + [0] + [40] * 130})
+    times = [f"{MONDAY + timedelta(10)}T12:00:00"] * 40 + ["2014-01-01T12:00:00"]
+    times += ["2042-01-01T12:00:00", "soon"] * 30
+    landed = MONDAY + timedelta(130)
+    late = delivery("late", str(landed), [invoice("S", issued=time) for time in times])
+    invoices = on_time.union(parse_invoices(line_frame(spark, late)))
+    flagged = unusual_days.unusual_seller_days(invoices)
+    assert rows(flagged) == [("S", landed, 1, "undated", 60, None, None)]
+
+
 def test_a_doubled_and_a_lost_night_stand_out_in_the_sample_data(spark, sample_dir):
     lines = read_lines(spark, sample_dir, "invoice_lines")
     night = F.col("landed_at").cast("date").cast("string")
@@ -148,4 +172,4 @@ def test_a_doubled_and_a_lost_night_stand_out_in_the_sample_data(spark, sample_d
     assert ("2024-04-17", "burst") in kinds
     assert kinds & {("2024-01-17", "dip"), ("2024-01-17", "silence")}
     seller_days = parse_invoices(lines).select("seller_code", night).distinct().count()
-    assert flagged.count() < 0.01 * seller_days
+    assert flagged.where("kind <> 'undated'").count() < 0.01 * seller_days
