@@ -19,12 +19,14 @@ from tallyhouse.plans import (
     exports,
     incremental_counts,
     loads,
+    name_history,
+    named_counts,
     seller_reports,
     stored_reports,
     upserts,
 )
 from tallyhouse.sources import records, text
-from tallyhouse.sources.archive import archive_text_files
+from tallyhouse.sources.inbox import archive_text_files
 from tallyhouse.sources.sinks import replace_table
 from tallyhouse.sources.tables import read_line_table
 from tallyhouse.storage.filesystem import list_names
@@ -40,6 +42,7 @@ _LOG = logging.getLogger("tallyhouse")
 _READ_PATHS = {
     "inputs": "a file, folder or quoted glob pattern to read",
     "categories": "the category list as text files",
+    "edits": "the edits of the category list",
     "data_dir": "a folder of tables",
     "line_table": "a line table to watch for new files",
     "job_folder": "the folder of an updating or streaming job",
@@ -48,6 +51,7 @@ _WRITTEN_PATHS = {
     "intermediate": "the folder to replace with the unnamed list",
     "output": "the folder to replace with the result",
     "quarantine": "the folder to replace with the lines set aside",
+    "oversized": "the folder to replace with the totals that do not fit 64 bits",
     "folder": "the folder that keeps this job's tables from run to run",
 }
 
@@ -98,24 +102,26 @@ def build_parser() -> ArgumentParser:
             _add_path(command, path)
         return command
 
-    groups = (_seller_reports, _category_reports, _loads, _exports, _updates, _streams, _tables)
-    for add_group in groups:
+    reports = (_seller_reports, _category_reports, _category_names)
+    for add_group in (*reports, _loads, _exports, _updates, _streams, _tables):
         add_group(add)
     return parser
 
 
 def _seller_reports(add: AddCommand) -> None:
-    def run(order: CountOrder, spark: SparkSession, args: Namespace) -> None:
-        seller_reports.write_seller_report(spark, args.inputs, args.output, order, args.single_file)
+    def run(report: seller_reports.Report, spark: SparkSession, args: Namespace) -> None:
+        seller_reports.write_seller_report(
+            spark, args.inputs, args.output, report, args.single_file
+        )
 
-    for name, how, order in (
-        ("seller-counts", "in seller order", CountOrder.KEY),
-        ("sellers-by-count-desc", "busiest first", CountOrder.COUNT_DESC_KEY_ASC),
-        ("seller-ranking", "busiest first, ties by seller", CountOrder.COUNT_DESC_KEY_ASC),
-        ("sellers-by-count-asc", "quietest first", CountOrder.COUNT_ASC),
+    for name, how, report in (
+        ("seller-counts", "in seller order", seller_reports.seller_counts),
+        ("sellers-by-count-desc", "busiest first", seller_reports.sellers_by_count_desc),
+        ("seller-ranking", "busiest first, ties by seller", seller_reports.seller_ranking),
+        ("sellers-by-count-asc", "quietest first", seller_reports.sellers_by_count_asc),
     ):
         summary = f"invoices per seller, {how}"
-        command = add(name, summary, ["inputs", "output"], partial(run, order))
+        command = add(name, summary, ["inputs", "output"], partial(run, report))
         command.add_argument("--single-file", action="store_true", help="write just one file")
 
 
@@ -137,6 +143,30 @@ def _category_reports(add: AddCommand) -> None:
         _add_k(add(name, f"the named top categories, {how}", paths, partial(run_named, order)))
 
 
+def _category_names(add: AddCommand) -> None:
+    def both_stages(spark: SparkSession, args: Namespace) -> None:
+        named_counts.count_and_name(
+            spark, args.inputs, args.categories, args.intermediate, args.output, args.mark
+        )
+
+    def naming(spark: SparkSession, args: Namespace) -> None:
+        named_counts.name_stored_counts(spark, args.inputs, args.categories, args.output, args.mark)
+
+    def history(spark: SparkSession, args: Namespace) -> None:
+        read = read_line_table if args.archived else text.scan_numbered_lines
+        listed = records.parse_categories(read(spark, args.categories), on_bad="drop")
+        edits = records.parse_categories(read(spark, args.edits), on_bad="drop")
+        books = records.parse_books(_lines(spark, args, numbered=False))
+        name_history.write_name_history(books, listed, edits, args.output)
+
+    paths = ["inputs", "categories", "intermediate", "output"]
+    _add_mark(add("count-and-name", "store all category counts and name them", paths, both_stages))
+    paths = ["inputs", "categories", "output"]
+    _add_mark(add("name-counts", "name stored category counts", paths, naming))
+    paths = ["inputs", "categories", "edits", "output"]
+    _add_archived(add("name-history", "count records under each name over time", paths, history))
+
+
 def _loads(add: AddCommand) -> None:
     def archive(spark: SparkSession, args: Namespace) -> None:
         archive_text_files(spark, args.inputs, args.folder)
@@ -154,9 +184,11 @@ def _loads(add: AddCommand) -> None:
         loads.load_stored_counts(_lines(spark, args), args.output, strict=not args.lenient)
 
     def tag(spark: SparkSession, args: Namespace) -> None:
-        replace_table(loads.tag_lines_by_path(_lines(spark, args, numbered=False)), args.output)
+        lines = _lines(spark, args, numbered=False)
+        replace_table(loads.tag_lines_by_path(lines, mark=args.mark), args.output)
 
-    _add_archived(add("tag-lines", "label lines by their file's path", ["inputs", "output"], tag))
+    tagging = add("tag-lines", "label lines by their file's path", ["inputs", "output"], tag)
+    _add_mark(_add_archived(tagging))
     add("archive", "append text files to a line table", ["inputs", "folder"], archive)
     paths = ["inputs", "output", "quarantine"]
     _add_archived(add("load-invoices", "make the typed invoice table", paths, invoices))
@@ -177,7 +209,8 @@ def _exports(add: AddCommand) -> None:
         exports.export_books_with_names(text.scan_lines(spark, args.inputs), names, args.output)
 
     def merge(spark: SparkSession, args: Namespace) -> None:
-        stored_reports.write_merged_counts(_lines(spark, args), args.output, args.quarantine)
+        outputs = (args.output, args.quarantine, args.oversized)
+        stored_reports.write_merged_counts(_lines(spark, args), *outputs)
 
     def sort(spark: SparkSession, args: Namespace) -> None:
         counts = records.parse_counts(_lines(spark, args), on_bad="drop")
@@ -185,7 +218,8 @@ def _exports(add: AddCommand) -> None:
 
     add("export-invoices", "all invoices in seller order", ["inputs", "output"], invoices)
     add("export-books", "all records with names", ["inputs", "categories", "output"], books)
-    _add_archived(add("merge-counts", "add up reports", ["inputs", "output", "quarantine"], merge))
+    paths = ["inputs", "output", "quarantine", "oversized"]
+    _add_archived(add("merge-counts", "add up reports", paths, merge))
     _add_archived(add("sort-counts", "sort each report by count", ["inputs", "output"], sort))
 
 
@@ -225,27 +259,21 @@ def _streams(add: AddCommand) -> None:
         options = {"every": args.every}
         if "categories" in args:
             options["categories"] = text.scan_categories(spark, args.categories, on_bad="drop")
-        if "any_order" in args:
-            options["any_order"] = args.any_order
         job(stream_lines(spark, args.line_table, args.files_per_batch), args.folder, **options)
 
-    def stream(name: str, kept: str, job: Callable[..., None], *lookups: str) -> ArgumentParser:
+    def stream(name: str, kept: str, job: Callable[..., None], *lookups: str) -> None:
         paths = ["line_table", *lookups, "folder"]
         command = add(f"stream-{name}", f"keep {kept} current", paths, partial(run, job))
         command.add_argument("--every", help="keep running with this interval, e.g. '5 minutes'")
         command.add_argument("--files-per-batch", type=int, help="most files to take at a time")
-        return command
 
     stream("intake", "the invoice table and its quarantine", intake.take_in_invoices)
     stream("seller-counts", "seller counts", sellers.keep_seller_counts)
     stream("distinct-counts", "distinct invoice counts", sellers.keep_distinct_seller_counts)
     stream("top-categories", "the named top ten", categories.keep_top_categories, "categories")
     stream("category-books", "books per category", categories.keep_current_category_counts)
-    for command in (
-        stream("daily-counts", "on-time daily counts", sellers.keep_daily_seller_counts),
-        stream("weekly-categories", "seven-day top tens", categories.keep_weekly_top_categories),
-    ):
-        command.add_argument("--any-order", action="store_true", help="never close a day")
+    stream("daily-counts", "on-time daily counts", sellers.keep_daily_seller_counts)
+    stream("weekly-categories", "seven-day top tens", categories.keep_weekly_top_categories)
 
 
 def _tables(add: AddCommand) -> None:
@@ -279,6 +307,11 @@ def _add_k(command: ArgumentParser) -> None:
     command.add_argument("-k", type=int, default=DEFAULT_K, help="length of the list")
 
 
+def _add_mark(command: ArgumentParser) -> None:
+    meaning = "what the path of a count file contains (default: %(default)s)"
+    command.add_argument("--mark", default=loads.COUNT_FILE_MARK, help=meaning)
+
+
 def _add_archived(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--archived", action="store_true", help="the inputs are line tables")
     return command

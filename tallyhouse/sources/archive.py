@@ -1,4 +1,4 @@
-"""Moving between text files and the line tables that archive them.
+"""Turning a line table back into the text files or loads that it archives.
 
 Jobs that take text files or one load at a time can be run again from the archive, for example
 to rebuild a lost output.
@@ -7,37 +7,21 @@ to rebuild a lost output.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.functions.periods import month_of
-from tallyhouse.sources.sinks import sink_tsv
-from tallyhouse.sources.tables import read_line_table
-from tallyhouse.sources.text import Paths, as_list, scan_numbered_lines
-from tallyhouse.storage.filesystem import list_names, make_folder
-from tallyhouse.storage.overlap import require_separate
+from tallyhouse.sources.sinks import sink_for_reading
+from tallyhouse.storage.filesystem import list_names
 from tallyhouse.storage.scratch import PARQUET_OPTIONS, scratch_folder, temporary_folder
 
 
-def archive_text_files(spark: SparkSession, inputs: Paths, table: str) -> None:
-    """Append the lines of text files to a line table, skipping the lines it already has.
-
-    Lines are told apart by path and number, so a repeated or restarted run adds none twice.
-    """
-    require_separate(spark, as_list(inputs), [table])
-    make_folder(spark, table)
-    lines = scan_numbered_lines(spark, inputs)
-    files = lines.select("file_path").distinct()
-    known = read_line_table(spark, table).join(files, "file_path", "left_semi")
-    lines.join(known, ["file_path", "line_no"], "left_anti").write.mode("append").parquet(table)
-
-
 def restore_text_folder(lines: DataFrame, folder: str | None = None) -> str:
     """Write archived lines unchanged to a new folder of text files, unreadable ones as blanks.
 
     Returns the folder, which by default is in scratch space.
     """
     folder = folder or f"{scratch_folder(lines.sparkSession, 'text')}/lines"
-    sink_tsv(lines.select("line").fillna(""), folder)
+    sink_for_reading(lines.select("line").fillna(""), folder)
     return folder
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.errors import UnfinishedOutputError
 from tallyhouse.plans import category_reports, seller_reports
 from tallyhouse.sources.text import scan_books, scan_categories, scan_invoices
 from tests.helpers import book, part_files, rows, write_text, written_lines, written_text
@@ -135,6 +136,34 @@ def test_no_report_is_written_if_counting_fails(spark, tmp_path, books, names):
     assert not output.exists()
 
 
+@pytest.mark.parametrize("command", ["top-categories-named", "count-and-name"])
+def test_a_failed_rerun_does_not_pass_for_a_success(spark, tmp_path, books, names, command):
+    outputs = [str(tmp_path / "counts"), str(tmp_path / "out")]
+    assert main([command, books, names, *outputs]) == 0
+    # A made-up file that is not valid gzip.
+    broken = write_text(tmp_path / "broken", **{"a.gz": ["not gzip"]})
+    assert main([command, broken, names, *outputs]) == 1
+    for folder in outputs:
+        with pytest.raises(UnfinishedOutputError):
+            category_reports.read_category_report(spark, folder)
+    assert main(["name-counts", outputs[0], names, outputs[1]]) == 1
+    assert main([command, books, names, *outputs]) == 0
+    assert not list(tmp_path.rglob("_UNFINISHED"))
+
+
+@pytest.mark.parametrize("mark", [[], ["--mark", "/stored/"]])
+def test_stored_counts_are_named_with_or_without_the_books(spark, tmp_path, books, names, mark):
+    counts, output = str(tmp_path / "stored"), str(tmp_path / "out")
+    assert main(["count-and-name", books, names, counts, output, *mark]) == 0
+    report = [*TOP_TEN, ("c11", 1, None), ("c10", 1, None)]
+    assert written_lines(output) == [f"{key}\t{cnt}\t{name or 'null'}" for key, cnt, name in report]
+    write_text(Path(names), b=["c3\tNamed"])
+    assert main(["name-counts", counts, names, output, *mark]) == 0
+    assert written_lines(output)[1] == "c3\t4\tNamed"
+    write_text(Path(names), b=["short"])
+    assert main(["name-counts", counts, names, output, *mark]) == 1
+
+
 def test_jobs_refuse_to_overwrite_an_input(spark, tmp_path, invoices, books, names):
     output = str(tmp_path / "out")
     assert main(["seller-counts", invoices, invoices]) == 1
@@ -142,6 +171,8 @@ def test_jobs_refuse_to_overwrite_an_input(spark, tmp_path, invoices, books, nam
     assert main(["top-categories-named", books, names, names, output]) == 1
     assert main(["top-categories-named", books, names, output, books]) == 1
     assert main(["top-categories-named", books, names, output, output]) == 1
+    assert main(["count-and-name", books, names, output, names]) == 1
+    assert not list(tmp_path.rglob("_UNFINISHED"))
     assert all(Path(folder, "a").exists() for folder in (invoices, books, names))
 
 

@@ -16,6 +16,8 @@ from tallyhouse.plans import (
     invoice_audits,
     line_views,
     loads,
+    name_history,
+    named_counts,
     quick_counts,
     resent_files,
     seller_rankings,
@@ -77,6 +79,8 @@ STATEMENTS = {
     loads.query_load_categories: loads.CATEGORY_LOOKUP_SQL,
     loads.query_load_stored_counts: loads.STORED_COUNT_TABLE_SQL,
     loads.query_tag_lines_by_path: loads.TAGGED_LINES_SQL,
+    name_history.query_category_name_history: name_history.NAME_HISTORY_SQL,
+    named_counts.query_name_stored_counts: named_counts.NAMED_COUNTS_SQL,
     quick_counts.query_sink_tsv: quick_counts.SELLER_DIRECTORY_SQL,
     quick_counts.query_count_by_key: quick_counts.BUYER_COUNTS_SQL,
     quick_counts.query_merge_counts: quick_counts.REPORT_TOTALS_SQL,

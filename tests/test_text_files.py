@@ -3,14 +3,17 @@
 import gzip
 import os
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import OutputOverlapError
-from tallyhouse.sources import sinks
-from tallyhouse.sources.archive import archive_text_files
+from tallyhouse.session import session_settings
+from tallyhouse.sources import inbox, sinks
+from tallyhouse.sources.archive import restore_text_folder
+from tallyhouse.sources.inbox import archive_text_files, read_archive
 from tallyhouse.sources.sinks import replace_table, sink_overwrite, sink_tsv
 from tallyhouse.sources.tables import read_line_table
 from tallyhouse.sources.text import (
@@ -21,13 +24,15 @@ from tallyhouse.sources.text import (
     scan_lines,
     scan_numbered_lines,
     scan_report,
+    scan_short_report,
 )
-from tallyhouse.storage.overlap import require_separate
+from tallyhouse.storage.overlap import require_separate, require_unread
 from tests.helpers import (
     frame,
     part_files,
     rows,
-    session_settings,
+    shuffled_rows,
+    stop_at,
     write_text,
     written_lines,
     written_text,
@@ -79,7 +84,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     with session_settings(spark, SMALL_SPLITS):
         assert scan_lines(spark, folder).select("split_start").distinct().count() > 3
         per_file, throughout = scan_numbered_lines(spark, folder), scan_report(spark, folder)
-    assert sorted(rows(throughout)) == [(n, str(n)) for n in range(1, 1500)]
+        assert sorted(rows(throughout)) == [(n, str(n)) for n in range(1, 1500)]
+        assert rows(throughout.where("line = '777'")) == [(777, "777")]
+        assert shuffled_rows(throughout) < 100 and len(throughout.inputFiles()) == 3
     before = {"a": 0, "b": 1000, "c": 1003}
     numbered = [(before[row.file_path[-1]] + row.line_no, row.line) for row in per_file.collect()]
     assert sorted(numbered) == [(n, str(n)) for n in range(1, 1500)]
@@ -96,6 +103,22 @@ def test_archiving_again_adds_only_new_files(spark, tmp_path):
     assert archived.first().landed_at == datetime(2024, 3, 10, 2, 30)
 
 
+def test_a_reused_file_name_loses_no_line_wherever_a_run_stops(spark, tmp_path):
+    folder, table = tmp_path / "in", str(tmp_path / "table")
+    archive_text_files(spark, write_text(folder, a="AB"), table)
+    with stop_at(inbox, "move"):
+        archive_text_files(spark, write_text(folder, a="BA"), table)
+    assert read_line_table(spark, table).count() == 2
+    with stop_at(inbox, "move", after=True):
+        archive_text_files(spark, str(folder), table)
+    for lines in ("BA", "CDE", "AB"):
+        archive_text_files(spark, write_text(folder, a=lines), table)
+    archived = read_archive(spark, table).orderBy("version", "line_no")
+    listed = " ".join(f"{row.version}{row.line}" for row in archived.collect())
+    assert listed == "1A 1B 2B 2A 3C 3D 3E 4A 4B"
+    assert read_line_table(spark, table).select("file_path", "line_no").distinct().count() == 9
+
+
 def test_part_files_in_name_order_equal_the_single_file(spark, tmp_path):
     counts = spark.range(500).select(F.col("id").cast("string").alias("key"), F.col("id") % 7)
     sink_tsv(counts, str(tmp_path / "parts"), ["key"])
@@ -116,8 +139,14 @@ def test_an_ordered_output_has_no_more_files_than_sort_by_name(spark, tmp_path,
 
 def test_a_line_that_starts_with_a_byte_order_mark_survives_a_round_trip(spark, tmp_path):
     lines = [f"\ufeff{n:02}" for n in range(20)]
-    sink_overwrite(frame(spark, line=lines), str(tmp_path), ["line"])
-    assert sorted(rows(scan_report(spark, str(tmp_path)))) == list(enumerate(lines, 1))
+    parts, single = str(tmp_path / "parts"), str(tmp_path / "single")
+    sink_overwrite(frame(spark, line=lines), parts, ["line"])
+    sink_overwrite(frame(spark, line=lines), single, ["line"], single_file=True)
+    assert written_lines(parts) == written_lines(single) == lines
+    for report in (scan_report(spark, parts), scan_short_report(spark, single)):
+        assert sorted(rows(report)) == list(enumerate(lines, 1))
+    staged = scan_lines(spark, restore_text_folder(frame(spark, line=lines)))
+    assert sorted(row.line for row in staged.collect()) == lines
 
 
 def test_only_the_overwriting_sink_replaces_earlier_output(spark, tmp_path):
@@ -151,5 +180,15 @@ def test_overlapping_folders_are_refused_even_when_empty(spark, tmp_path, inputs
         require_separate(spark, inputs, outputs)
 
 
+def test_the_overlap_check_makes_no_call_per_input_file(spark, tmp_path):
+    folder = write_text(tmp_path / "in", **{str(n): "x" for n in range(500)})
+    lines, gateway = scan_lines(spark, folder), spark.sparkContext._gateway._gateway_client
+    with patch.object(gateway, "send_command", wraps=gateway.send_command) as sent:
+        require_unread(lines, str(tmp_path / "out"))
+        require_separate(spark, [f"{folder}/*"], [str(tmp_path / "out")])
+    # Commands that start with "c" are method calls.
+    assert 0 < sum(call.args[0].startswith("c") for call in sent.call_args_list) < 100
+
+
 def test_a_shared_name_prefix_is_no_overlap(spark, tmp_path):
     require_separate(spark, [f"{tmp_path}/top-in"], [f"{tmp_path}/top", f"{tmp_path}/top2"])
