@@ -107,7 +107,9 @@ def sample_examples(
     return sample_by_id(chains, max_chains, *chains.columns).toArrow().to_batches()
 
 
-def fit_chain_model(examples: Sequence[pa.RecordBatch], n_features: int, n_labels: int) -> ChainModel:
+def fit_chain_model(
+    examples: Sequence[pa.RecordBatch], n_features: int, n_labels: int
+) -> ChainModel:
     """The model under which the examples' labels are most likely, with an L2 penalty."""
     table = pa.concat_batches(examples)
     labels, offsets = unpack_rows(table["labels"], np.int8)

@@ -4,7 +4,9 @@ from random import Random
 
 # Common short words of English, German, French and Spanish, and parts to make longer ones from.
 _SHORT_WORDS = "the of and to in a is it for was der die und ein le la les et un el que y".split()
-_SYLLABLES = "an ber con de é en for ing is lich ló ment mi ou per ra re sch st ta tion ü ve".split()
+_SYLLABLES = (
+    "an ber con de é en for ing is lich ló ment mi ou per ra re sch st ta tion ü ve"
+).split()
 
 
 def word(random: Random) -> str:

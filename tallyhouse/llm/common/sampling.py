@@ -5,6 +5,6 @@ from pyspark.sql import functions as F
 
 
 def sample_by_id(rows: DataFrame, limit: int, *ids: str) -> DataFrame:
-    """The ``limit`` rows whose ``ids`` (by default ``doc_id``) hash lowest; the same in every run."""
+    """The ``limit`` rows whose ``ids`` (by default ``doc_id``) hash lowest, in every run."""
     ids = ids or ("doc_id",)
     return rows.orderBy(F.xxhash64(*ids), *ids).limit(limit)

@@ -63,7 +63,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows that repeat both id and text are reduced to one.
     """
-    kept = near_duplicate_groups(docs, similarity).where("kept").select(F.struct(*_ROW).alias("key"))
+    groups = near_duplicate_groups(docs, similarity)
+    kept = groups.where("kept").select(F.struct(*_ROW).alias("key"))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_key())
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["key"]).join(kept.distinct(), "key", "semi").select("row.*")
@@ -105,7 +106,9 @@ def _bucket_members(sets: DataFrame, similarity: Similarity, store: Store) -> Da
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     banded = sets.select("*", band).select("set_id", "band", bucket.alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("set_id").alias("pivot"), F.count("*").alias("size"))
+    buckets = banded.groupBy("bucket").agg(
+        F.min("set_id").alias("pivot"), F.count("*").alias("size")
+    )
     return banded.join(store(buckets.where(F.col("size") > 1), "buckets"), "bucket")
 
 
@@ -137,7 +140,9 @@ def _tile_cells(members: DataFrame, forest: DataFrame, tile_sets: int, store: St
 
     in_largest = F.col("component") == F.col("largest")
     largest_pieces, other_pieces = F.col("largest_pieces"), F.col("other_pieces")
-    piece = F.when(in_largest, other_pieces + _piece(largest_pieces)).otherwise(_piece(other_pieces))
+    # The pieces of the largest component are numbered after the others.
+    piece_of_largest = other_pieces + _piece(largest_pieces)
+    piece = F.when(in_largest, piece_of_largest).otherwise(_piece(other_pieces))
     n_met = F.when(in_largest, other_pieces).otherwise(other_pieces + largest_pieces)
     met = F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met")
     return rest.select("*", piece.alias("piece"), met).select(

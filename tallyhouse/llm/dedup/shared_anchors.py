@@ -49,7 +49,7 @@ class AnchorCensus:
         return ((anchors >> 32) * self.n_buckets >> 32 << 32) | anchors & 0xFFFFFFFF
 
     def take(self, blocks: DataFrame) -> DataFrame:
-        """Per ``block_id`` that has any, arrays of the packed keys that are ``shared`` or ``hot``."""
+        """Per ``block_id`` that has any, arrays of its packed ``shared`` and ``hot`` keys."""
         reports = map_batches(blocks, self._report, _REPORT_SCHEMA)
         answers = reports.groupBy("bucket").applyInArrow(
             lambda bucket: self._answer(bucket), "block_id long, shared binary, hot binary"

@@ -97,7 +97,7 @@ def ranker_from_preferences(
 
 def ranker_from_labels(labelled: DataFrame, max_pairs: int = MAX_PAIRS) -> Ranker:
     """Learn from ``max_pairs`` pairs of a row with ``quality`` 1 and a row with ``quality`` 0."""
-    samples = (sample_by_id(labelled.where(labelled.quality == label), max_pairs) for label in (1, 0))
+    samples = (sample_by_id(labelled.where(labelled.quality == q), max_pairs) for q in (1, 0))
     sides = [_as_matrix(sample.select("features").toArrow()["features"]) for sample in samples]
     n_pairs = max_pairs if all(map(len, sides)) else 0
     random = np.random.default_rng(0)
@@ -120,7 +120,8 @@ def classify_quality(
     documents have the same strength and the score 0.5.
     """
     described = with_features(docs.select("doc_id", "text")).drop("text")
-    labelled = materialize(described.join(quality_by_document(labels), "doc_id", "left"), "features")
+    quality = quality_by_document(labels)
+    labelled = materialize(described.join(quality, "doc_id", "left"), "features")
     ranked = labelled.withColumn("strength", ranker_from_labels(labelled, max_pairs).strength())
     score = 1 / (1 + F.exp(strength_quantile(ranked, reject_share) - F.col("strength")))
     predicted = (score >= 0.5).cast("int")
@@ -140,7 +141,7 @@ def strength_quantile(ranked: DataFrame, share: float | None = None) -> float:
     strengths, *counts = map(np.asarray, histogram.toArrow().sort_by("strength").columns)
     if len(strengths) < 2:
         return float(strengths.sum())
-    cuts = np.concatenate((strengths[:1], (strengths[:-1] + strengths[1:]) / 2, [strengths[-1] + 1]))
+    cuts = np.hstack((strengths[0], (strengths[:-1] + strengths[1:]) / 2, strengths[-1] + 1))
     below, good_below, bad_below = map(offsets_of, counts)
     if share is not None:
         return float(cuts[np.abs(below - share * below[-1]).argmin()])

@@ -74,12 +74,12 @@ def _prose(random: Random) -> str:
 
 
 def _key(random: Random) -> str:
-    web_token = "eyJ{}.eyJ{}.{}".format(*(_code(random, _ALPHANUMERIC + "_-", 20, 60) for _ in "abc"))
+    web_token_parts = [_code(random, _ALPHANUMERIC + "_-", 20, 60) for _ in range(3)]
     forms = (
         random.choice(_KEY_PREFIXES) + _code(random, _ALPHANUMERIC, 20, 48),
         _code(random, _ALPHANUMERIC, 24, 64),
         _code(random, _BASE64, 30, 60) + "=" * random.randint(0, 2),
-        web_token,
+        "eyJ{}.eyJ{}.{}".format(*web_token_parts),
     )
     return random.choices(forms, (4, 2, 2, 1))[0]
 

@@ -115,7 +115,7 @@ def _describe(tokens: pa.Array) -> np.ndarray:
     alphabets = np.bitwise_or.reduceat(_ALPHABETS[data], starts)
     changes = run_starts(_ALPHABETS[data])
     changes[starts] = False
-    switches = sum_between(changes, offsets)
+    switches = np.digitize(sum_between(changes, offsets), _SWITCH_BINS)
 
     has_letters, has_digits = alphabets & (_LOWER | _UPPER) > 0, alphabets & _DIGIT > 0
     shape = np.select(
@@ -129,4 +129,4 @@ def _describe(tokens: pa.Array) -> np.ndarray:
         for pattern in (_SECRET_CUE, _HARMLESS_CUE, _KEY_PREFIX)
     )
     cue = np.where(secret_cue, 2, harmless_cue)
-    return np.array([shape, spelling, np.digitize(switches, _SWITCH_BINS), cue, has_prefix], np.int16)
+    return np.array([shape, spelling, switches, cue, has_prefix], np.int16)

@@ -55,7 +55,9 @@ def scan_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
     return annotate(docs, scan, "secrets array<struct<kind:string,start:long,end:long>>")
 
 
-def redact_secrets(docs: DataFrame, tagger: ChainModel, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, tagger: ChainModel, placeholder: str = PLACEHOLDER
+) -> DataFrame:
     """``docs`` with each run of secrets in ``text`` replaced. Other texts, also null, stay."""
     redacted = unused_name()
 
@@ -63,8 +65,8 @@ def redact_secrets(docs: DataFrame, tagger: ChainModel, placeholder: str = PLACE
         found = zip(texts, find_secrets(texts, tagger), strict=True)
         return {redacted: [_replace(*each, placeholder) if each[1] else None for each in found]}
 
-    rows = annotate(docs, redact, f"{redacted} binary")
-    return rows.withColumn("text", F.coalesce(F.col(redacted).cast("string"), "text")).drop(redacted)
+    text = F.coalesce(F.col(redacted).cast("string"), "text")
+    return annotate(docs, redact, f"{redacted} binary").withColumn("text", text).drop(redacted)
 
 
 def find_secrets(texts: Sequence[bytes], tagger: ChainModel) -> list[list[Secret]]:

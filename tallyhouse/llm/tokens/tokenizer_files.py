@@ -76,6 +76,7 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[bytes]) -> Iterator[list[int]]
     # Spark already runs one worker per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for start in range(0, len(texts), _INPUTS_PER_CALL):
-        strings = [text.decode(errors="replace") for text in texts[start : start + _INPUTS_PER_CALL]]
+        some = texts[start : start + _INPUTS_PER_CALL]
+        strings = [text.decode(errors="replace") for text in some]
         for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False):
             yield encoding.ids

@@ -25,7 +25,8 @@ KEYS = st.integers(0, 2**64 - 1)
 def test_the_hash_table_agrees_with_a_dictionary(entries, others):
     table = IntTable(np.array(list(entries), np.uint64), np.array(list(entries.values())))
     asked = [*entries, *others]
-    assert table.get(np.array(asked, np.uint64)).tolist() == [entries.get(k, MISSING) for k in asked]
+    expected = [entries.get(key, MISSING) for key in asked]
+    assert table.get(np.array(asked, np.uint64)).tolist() == expected
 
 
 @given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 6))))
@@ -72,7 +73,7 @@ def test_the_optimizer_finds_the_bottom_of_a_narrow_bowl():
 @pytest.mark.parametrize("lengths", [[], [1], [7], [3, 1, 6, 2, 7, 5, 1, 1, 4]])
 def test_viterbi_finds_the_best_of_all_paths(lengths):
     random = np.random.default_rng(len(lengths))
-    model = ChainModel(random.normal(size=(3, 99)), random.normal(size=3), random.normal(size=(3, 3)))
+    model = ChainModel(*(random.normal(size=shape) for shape in ((3, 99), 3, (3, 3))))
     first = np.array([place == 0 for length in lengths for place in range(length)], bool)
     chains = Chains.of([(np.arange(len(first)), 99)], first)
 
@@ -83,7 +84,7 @@ def test_viterbi_finds_the_best_of_all_paths(lengths):
 
         return max(product(range(3), repeat=length), key=score)
 
-    expected = [label for chain in zip(np.flatnonzero(first), lengths) for label in best_path(*chain)]
+    expected = [label for path in map(best_path, np.flatnonzero(first), lengths) for label in path]
     assert model.decode(chains).tolist() == expected
 
 

@@ -41,7 +41,8 @@ def numbered_words(start, stop):
 
 
 def groups_of(spark, corpus, **settings):
-    return Counter(rows(near_duplicate_groups(documents(spark, corpus), **settings).drop("text_key")))
+    groups = near_duplicate_groups(documents(spark, corpus), **settings)
+    return Counter(rows(groups.drop("text_key")))
 
 
 def test_the_query_equals_brute_force(spark, corpus_dir, corpus):
@@ -100,7 +101,8 @@ def test_signatures_are_unbiased_and_steadier_than_independent_ones():
 def test_components_of_a_long_chain_and_of_hubs_with_little_memory(spark):
     chain = Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), (7, 7)]
-    links += [(1999, leaf) for leaf in range(1000, 1200)] + [(2000, leaf) for leaf in range(2001, 2200)]
+    links += [(1999, leaf) for leaf in range(1000, 1200)]
+    links += [(2000, leaf) for leaf in range(2001, 2200)]
     table = frame(spark, node=[a for a, _ in links], parent=[b for _, b in links]).repartition(4)
     with temporary_tables() as store:
         found = sorted(rows(connected_components(table, store, nodes_in_memory=20)))

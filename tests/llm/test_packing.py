@@ -31,13 +31,14 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[keys.argsort()], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_pieces_tile_both_the_documents_and_the_sequences(spark, corpus_dir, corpus, tokenizer_path):
+def test_pieces_tile_both_documents_and_sequences(spark, corpus_dir, corpus, tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    encoded = [(i, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]) for i, text in corpus]
+    encoded = [(i, [*tokenizer.encode(text or "").ids, 0]) for i, text in corpus]
     ids_of = {(doc_id, len(ids)): np.array(ids, "<u4") for doc_id, ids in encoded}
 
     position, start, finished = 0, 0, Counter()
-    for piece in queries.query_packed_pieces(spark, corpus_dir).sort("sequence_id", "offset").collect():
+    pieces = queries.query_packed_pieces(spark, corpus_dir)
+    for piece in pieces.sort("sequence_id", "offset").collect():
         assert (piece.sequence_id, piece.offset) == divmod(position, 1024)
         assert piece.start == start and 0 < piece.length <= 1024 - piece.offset
         ids = ids_of[piece.doc_id, piece.doc_tokens]
@@ -49,17 +50,17 @@ def test_pieces_tile_both_the_documents_and_the_sequences(spark, corpus_dir, cor
 
 def test_documents_on_one_topic_lie_together_however_they_are_partitioned(spark, tokenizer_path):
     random = Random(0)
-    topics = ["sea ship sail wave harbor", "law court judge trial case", "seed soil root leaf bloom"]
+    topics = ["sea ship sail wave port", "law court judge trial case", "seed soil root leaf bloom"]
     corpus = [(i, " ".join(random.choices(topics[i % 3].split(), k=200))) for i in range(150)]
-    few, many = (
-        rows(pack_documents(documents(spark, corpus, n), tokenizer_path).sort("sequence_id", "offset"))
-        for n in (1, 7)
-    )
+    packed = (pack_documents(documents(spark, corpus, n), tokenizer_path) for n in (1, 7))
+    few, many = (rows(pieces.sort("sequence_id", "offset")) for pieces in packed)
     assert few == many
     assert np.count_nonzero(np.diff([piece[0] % 3 for piece in few])) < 15
 
 
-@pytest.mark.parametrize(("n_words", "last_sequence"), [(10, [257, 257, 0] + [9] * 5), (9, [257, 0])])
+@pytest.mark.parametrize(
+    ("n_words", "last_sequence"), [(10, [257, 257, 0] + [9] * 5), (9, [257, 0])]
+)
 def test_only_a_last_sequence_of_odd_size_is_padded(spark, tokenizer_path, n_words, last_sequence):
     docs = documents(spark, [(1, " a" * n_words)]).withColumns({"row": F.lit(1), "ids": F.lit(2)})
     sequences = assemble_sequences(pack_documents(docs, tokenizer_path, 8), 8, padding_id=9)

@@ -55,7 +55,8 @@ def test_repeats_are_counted_within_one_text_only(spark):
 
 def test_the_share_of_content_lines_decides(spark):
     article = "\n".join([MENU, prose(1), "Short line.", prose(2), NOTICE])
-    portal = "\n".join([*(f"{MENU} | Page {n}".replace("P", f"P{n}") for n in range(9)), prose(3, 2)])
+    menus = (f"{MENU} | Page {n}".replace("P", f"P{n}") for n in range(9))
+    portal = "\n".join([*menus, prose(3, 2)])
     docs = documents(spark, [(1, article), (2, portal)]).withColumn("kept", F.lit("own"))
     model = fit_line_model(docs)
     first, second = apply_quality_rules(docs, model).sort("doc_id").collect()

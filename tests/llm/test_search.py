@@ -12,7 +12,7 @@ from tests.helpers import assert_matches_sql, rows
 
 
 def brute_force(vectors, own, k):
-    ranked = sorted((-int(vector @ vectors[own]), i) for i, vector in enumerate(vectors) if i != own)
+    ranked = sorted((-score, i) for i, score in enumerate(vectors @ vectors[own]) if i != own)
     return [(i, -score) for score, i in ranked[:k]]
 
 

@@ -22,7 +22,10 @@ from tests.helpers import executed_plan, frame, rows
 from tests.llm.corpus import prose, utf8
 
 # A made-up record, which also serves as a payload that looks like a record.
-RECORD = b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: one\r\n two\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+RECORD = (
+    b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: one\r\n two\r\n"
+    b"Content-Length: 3\r\n\r\nabc\r\n\r\n"
+)
 
 
 def write_archive(folder, options=None, **columns):
@@ -47,7 +50,8 @@ def test_every_page_comes_back(spark, corpus_dir):
 
     def report(page_id, payload):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        kind = ("response", None) if response_of[payload] == page_id else ("revisit", response_of[payload])
+        response = response_of[payload]
+        kind = ("response", None) if response == page_id else ("revisit", response)
         return page_id, len(payload), digest, *kind
 
     expected = Counter(report(page_id, utf8(html)) for page_id, html in pages)
@@ -66,7 +70,7 @@ def test_a_revisit_names_its_response_and_small_payloads_are_kept(spark, tmp_pat
     (records,) = read_archives(tmp_path, "x_page_id long, record_id string, refers_to string")
     assert sorted(records)[0][2] == sorted(records)[2][1]
     assert len({record_id for _, record_id, _ in records}) == 5
-    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1") for f in tmp_path.glob("*.gz"))
+    assert {gzip.decompress(f.read_bytes())[:8] for f in tmp_path.glob("*.gz")} == {b"WARC/1.1"}
 
 
 @pytest.mark.parametrize("schema", ["x_note string", "x_note string, payload binary"])
@@ -92,12 +96,14 @@ def test_a_large_archive_is_split_without_losing_or_doubling_records(spark, tmp_
 
 
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
-    write_archive(tmp_path, record_type=["response", "metadata"], payload=[b"a", prose(1, 400).encode()])
+    payloads = [b"a", prose(1, 400).encode()]
+    write_archive(tmp_path, record_type=["response", "metadata"], payload=payloads)
     (archive,) = tmp_path.glob("*.gz")
     # The end of the second payload is corrupted on purpose.
     archive.write_bytes(archive.read_bytes()[:-500] + bytes(500))
     wanted = [api.EqualTo(("record_type",), "response")]
-    assert read_archives(tmp_path, "record_type string, payload binary", wanted) == [[("response", b"a")]]
+    responses = read_archives(tmp_path, "record_type string, payload binary", wanted)
+    assert responses == [[("response", b"a")]]
     assert read_archives(tmp_path, "record_type string") == [[("response",), ("metadata",)]]
     with pytest.raises(WarcFormatError):
         read_archives(tmp_path, "payload binary")
