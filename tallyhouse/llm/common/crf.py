@@ -11,10 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.arrays import offsets_of, pack_rows, ranges, unpack_rows
 from tallyhouse.llm.common.optimize import minimize
-from tallyhouse.llm.common.sampling import sample_by_id
 from tallyhouse.llm.common.tasks import Batches, Columns, in_blocks, map_batches
 
 # For training only, longer chains are cut into chains of this many items.
@@ -104,7 +104,7 @@ def sample_examples(
         return map(label, in_blocks(batches, "text"))
 
     chains = map_batches(docs, examples, "features binary, labels binary")
-    return sample_by_id(chains, max_chains, *chains.columns).toArrow().to_batches()
+    return chains.orderBy(F.xxhash64(*chains.columns)).limit(max_chains).toArrow().to_batches()
 
 
 def fit_chain_model(

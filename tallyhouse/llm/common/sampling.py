@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# This many times the wanted rows pass the first cut, so that chance never leaves too few.
+_OVERDRAW = 20
+
 
 def sample_by_id(rows: DataFrame, limit: int, *ids: str) -> DataFrame:
-    """The ``limit`` rows whose ``ids`` (by default ``doc_id``) hash lowest, in every run."""
+    """At most ``limit`` rows: those whose ``ids``, by default ``doc_id``, hash lowest.
+
+    A cut on the hash comes first. Without it, every task would send ``limit`` rows to one.
+    """
     ids = ids or ("doc_id",)
-    return rows.orderBy(F.xxhash64(*ids), *ids).limit(limit)
+    draw = F.shiftrightunsigned(F.xxhash64(*ids), 11) / 2.0**53
+    return rows.where(draw * rows.count() < _OVERDRAW * limit).orderBy(draw, *ids).limit(limit)

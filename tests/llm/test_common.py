@@ -13,6 +13,7 @@ from tallyhouse.llm.common.arrays import merge_spans
 from tallyhouse.llm.common.crf import ChainModel, Chains, fit_chain_model
 from tallyhouse.llm.common.int_table import MISSING, IntTable
 from tallyhouse.llm.common.optimize import minimize
+from tallyhouse.llm.common.sampling import sample_by_id
 from tallyhouse.llm.common.tasks import annotate, whole_groups
 from tallyhouse.llm.common.text import TextBlock
 from tests.helpers import executed_plan, rows
@@ -64,6 +65,13 @@ def test_added_columns_replace_namesakes_and_are_computed_once(spark):
     assert executed_plan(sized.where("size > 0")).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("n_rows", [0, 7, 5000])
+def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark, n_rows):
+    few, many = (spark.range(0, n_rows, 1, parts).toDF("doc_id") for parts in (1, 9))
+    sample = rows(sample_by_id(few, 10))
+    assert len(sample) == min(10, n_rows) and sample == rows(sample_by_id(many, 10))
+
+
 def test_the_optimizer_finds_the_bottom_of_a_narrow_bowl():
     steepness, bottom = np.array([1.0, 30.0, 900.0]), np.array([3.0, -2.0, 0.5])
     found = minimize(lambda x: (steepness @ (x - bottom) ** 2, 2 * steepness * (x - bottom)), 3)
