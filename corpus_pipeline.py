@@ -4,6 +4,7 @@ Each stage takes all that the one before it kept. All but the last return rows w
 they were given, with ``n_chars`` brought up to date where texts change. An empty table stays empty.
 """
 
+from argparse import ArgumentParser
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tallyhouse.llm.dedup.repeated_passages import remove_repeated_passages
 from tallyhouse.llm.quality.labels import read_labels
 from tallyhouse.llm.quality.rules import drop_rejected, fit_line_model
 from tallyhouse.llm.secrets.scan import fit_secret_tagger, redact_secrets
-from tallyhouse.llm.tokens.packing import pack_documents
+from tallyhouse.llm.tokens.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.tokens.pretokens import vocabulary_path
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.scratch import temporary_table
@@ -69,7 +70,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Write the training sequences of a data folder as a new Parquet table."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="a folder with the table documents, and perhaps labels")
+    parser.add_argument("output", help="the folder to create")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(spark, args.data_dir)).write.parquet(args.output)
+
+
 def _with_current_length(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
