@@ -50,5 +50,8 @@ def test_each_cleaning_stage_takes_odd_rows_and_keeps_the_columns(spark, odd_cor
         assert kept.where(~F.length("text").eqNullSafe(F.col("n_chars"))).isEmpty()
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus, tmp_path, monkeypatch):
+    output = str(tmp_path / "sequences")
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", empty_corpus, output])
+    corpus_pipeline.main()
+    assert spark.read.parquet(output).isEmpty()
