@@ -7,7 +7,7 @@ folders are the only ones that this library ever removes.
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +27,6 @@ PARQUET_OPTIONS = {
     "parquet.column.statistics.enabled#line": False,
 }
 
-# Once a table is written, nothing can ask for the shuffles behind it again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Store = Callable[[DataFrame, str], DataFrame]
@@ -87,6 +86,15 @@ def temporary_tables() -> Iterator[Store]:
         yield lambda df, label: tables.enter_context(temporary_table(df, label))
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the ``with`` block, Spark frees a query's shuffle files as soon as the query ends.
+
+    That suits steps which each store their result: the disk then holds one step's shuffles
+    instead of all of them until the next garbage collection.
+    """
+    return session_settings(spark, _FREE_SHUFFLE_FILES)
+
+
 def repeat_until(
     start: DataFrame,
     step: Callable[[DataFrame], DataFrame],
@@ -110,6 +118,5 @@ def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
 
 
 def _store(df: DataFrame, folder: str) -> DataFrame:
-    with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
-        df.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/table")
+    df.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/table")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
