@@ -22,7 +22,7 @@ from tallyhouse.llm.dedup.components import connected_components
 from tallyhouse.llm.dedup.shingles import shingle_sets
 from tallyhouse.llm.dedup.superminhash import SLOT, signatures
 from tallyhouse.llm.dedup.verification import Similarity, confirmed_links
-from tallyhouse.storage.scratch import Store, materialize, temporary_tables
+from tallyhouse.storage.scratch import Store, freeing_shuffles, materialize, temporary_tables
 
 # The expected number of sets on one side of a tile.
 TILE_SETS = 512
@@ -43,7 +43,7 @@ def near_duplicate_groups(
     an id are each judged by their own text, so repeated rows get the same answer.
     """
     texts = docs.select(F.col("doc_id").cast("long"), _text_key(), utf8().alias("text"))
-    with temporary_tables() as store:
+    with freeing_shuffles(docs.sparkSession), temporary_tables() as store:
         sketches = store(_sketch(texts, similarity), "sketches")
         sets = store(_distinct_sets(sketches), "sets")
         members = store(_bucket_members(sets, similarity, store), "bucket-members")

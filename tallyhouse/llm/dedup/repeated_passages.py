@@ -45,7 +45,7 @@ from tallyhouse.llm.dedup.bwt import substring_classes
 from tallyhouse.llm.dedup.fragments import Fragments, fragments_of
 from tallyhouse.llm.dedup.shared_anchors import AnchorCensus
 from tallyhouse.llm.dedup.text_blocks import StoredBlock, open_blocks, to_blocks
-from tallyhouse.storage.scratch import materialize, temporary_tables
+from tallyhouse.storage.scratch import freeing_shuffles, materialize, temporary_tables
 
 MIN_BYTES = 50
 HOT_ANCHOR_FRAGMENTS = 1024
@@ -108,7 +108,7 @@ def _spans_of_originals(docs: DataFrame, window: int, hot_count: int) -> DataFra
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
     originals = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
-    with temporary_tables() as store:
+    with freeing_shuffles(docs.sparkSession), temporary_tables() as store:
         blocks = store(to_blocks(originals.withColumn("text_key", F.xxhash64("text"))), "texts")
         census = AnchorCensus.for_blocks(blocks, window, hot_count)
         suspects = blocks.join(store(census.take(blocks), "shared-anchors"), "block_id")
