@@ -18,7 +18,7 @@ from tallyhouse.llm.secrets.scan import fit_secret_tagger, redact_secrets
 from tallyhouse.llm.tokens.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.tokens.pretokens import vocabulary_path
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.scratch import temporary_table
+from tallyhouse.storage.scratch import freeing_shuffles, temporary_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
-    with ExitStack() as stored:
+    with freeing_shuffles(spark), ExitStack() as stored:
         for name, stage in cleaning:
             with stored.pop_all():
                 docs = stored.enter_context(temporary_table(stage(spark, docs, sf_dir), name))
