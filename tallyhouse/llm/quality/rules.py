@@ -45,7 +45,7 @@ _LINE_FEATURES = (
 
 _VERDICT_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, content_lines array<boolean>, content_share double, kept boolean"
+    "base_failed boolean, kept boolean, content_share double, content_lines array<boolean>"
 )
 
 

@@ -44,9 +44,9 @@ def fit_secret_tagger(
 def scan_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start`` and ``end`` in characters, by start.
 
-    The kinds are those of ``patterns.PATTERNS``, which may overlap each other, and ``tagged`` for
-    what the tagger finds beyond any one of them. A null or empty text has no secrets. Every row
-    is scanned by itself.
+    The kinds are those of ``patterns.PATTERNS`` and then ``tagged``, for what the tagger finds.
+    One secret can be found as several kinds, which are then in that order. A null or empty text
+    has no secrets. Every row is scanned by itself.
     """
 
     def scan(texts: list[bytes]) -> Columns:
@@ -84,17 +84,7 @@ def find_secrets(texts: Sequence[bytes], tagger: ChainModel) -> list[list[Secret
     starts, ends = np.array([tokens.starts[opening], tokens.ends[closing]]) - block.offsets[owners]
     for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist(), strict=True):
         found[owner].append(Secret(TAGGED, start, end))
-    return list(map(_in_order, found))
-
-
-def _in_order(secrets: list[Secret]) -> list[Secret]:
-    """Sort by start, and leave out what the tagger found within a match of a pattern."""
-    kept, reach = [], 0
-    for secret in sorted(secrets, key=lambda secret: secret.start):
-        if secret.kind != TAGGED or secret.end > reach:
-            kept.append(secret)
-        reach = max(reach, secret.end)
-    return kept
+    return [sorted(secrets, key=lambda secret: secret.start) for secrets in found]
 
 
 def _in_characters(text: bytes, secrets: list[Secret]) -> list[Secret]:
