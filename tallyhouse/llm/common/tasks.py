@@ -97,6 +97,18 @@ def in_blocks(
             yield batch[rows]
 
 
+def joined(batches: Batches, least_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring batches until each but the last takes ``least_bytes``."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= least_bytes:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key`` so that no group is split. Groups must be small."""
     waiting: list[pa.RecordBatch] = []

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.arrays import pack_rows, run_starts, unpack_rows
-from tallyhouse.llm.common.tasks import Batches, Columns, map_batches
+from tallyhouse.llm.common.arrays import offsets_of, owners_of, pack_rows, run_starts, unpack_rows
+from tallyhouse.llm.common.tasks import Batches, Columns, in_blocks, joined, map_batches
 from tallyhouse.llm.dedup.fragments import fragments_of
 from tallyhouse.llm.dedup.text_blocks import open_blocks
 from tallyhouse.session import shuffle_partitions
@@ -28,6 +28,11 @@ _BUCKETS_PER_TASK = 4
 
 _REPORT_SCHEMA = "block_id long, bucket long, fingerprints binary, counts binary, shared binary"
 
+# What one block reports about one anchor.
+_SIGHTING = np.dtype([("key", "u8"), ("block_id", "i8"), ("count", "u4"), ("shared", "?")])
+# In place of a block, marks a reminder that an anchor whose blocks were answered is hot.
+_ANSWERED = -1
+
 
 @dataclass(frozen=True)
 class AnchorCensus:
@@ -36,6 +41,8 @@ class AnchorCensus:
     window: int
     hot_count: int
     n_buckets: int
+    # Waiting sightings are counted anew with each lot of reports, so lots should not be small.
+    report_bytes: int = 8 * 1024 * 1024
 
     @classmethod
     def for_blocks(cls, blocks: DataFrame, window: int, hot_count: int) -> "AnchorCensus":
@@ -51,11 +58,10 @@ class AnchorCensus:
     def take(self, blocks: DataFrame) -> DataFrame:
         """Per ``block_id`` that has any, arrays of its packed ``shared`` and ``hot`` keys."""
         reports = map_batches(blocks, self._report, _REPORT_SCHEMA)
-        answers = reports.groupBy("bucket").applyInArrow(
-            lambda bucket: self._answer(bucket), "block_id long, shared binary, hot binary"
-        )
+        by_bucket = reports.repartition("bucket").sortWithinPartitions("bucket")
+        answers = map_batches(by_bucket, self._answer, "block_id long, shared binary, hot binary")
         gathered = (F.collect_list(name).alias(name) for name in ("shared", "hot"))
-        return answers.where(F.length("shared") > 0).groupBy("block_id").agg(*gathered)
+        return answers.groupBy("block_id").agg(*gathered)
 
     def _report(self, batches: Batches) -> Iterator[Columns]:
         """Per block and bucket: the fingerprints, their counts, and whether two texts have them."""
@@ -78,18 +84,50 @@ class AnchorCensus:
                 "shared": by_bucket(shared),
             }
 
-    def _answer(self, reports: pa.Table) -> pa.Table:
-        fingerprints, offsets = unpack_rows(reports["fingerprints"].combine_chunks(), np.uint32)
-        counts, _ = unpack_rows(reports["counts"].combine_chunks(), np.uint32)
-        within_block, _ = unpack_rows(reports["shared"].combine_chunks(), bool)
-        _, anchor, n_blocks = np.unique(fingerprints, return_inverse=True, return_counts=True)
-        shared = within_block | (n_blocks > 1)[anchor]
-        hot = shared & (np.bincount(anchor, counts) > self.hot_count)[anchor]
-        keys = fingerprints | np.uint64(reports["bucket"][0].as_py() << 32)
-
-        def by_block(chosen: np.ndarray) -> pa.Array:
-            places = np.flatnonzero(chosen)
-            return pack_rows(keys[places], np.searchsorted(places, offsets)).cast(pa.binary())
-
-        columns = [reports["block_id"], by_block(shared), by_block(hot)]
-        return pa.table(columns, names=["block_id", "shared", "hot"])
+    def _answer(self, batches: Batches) -> Iterator[Columns]:
+        """Tell blocks which of their anchors are shared, from reports in the order of buckets.
+
+        Sightings wait for the end of their bucket. Those of a hot anchor, which may come from
+        every block there is, are answered as soon as it is known to be hot.
+        """
+        waiting = np.empty(0, _SIGHTING)
+        for reports in in_blocks(joined(batches, self.report_bytes), "fingerprints", row_bytes=0):
+            seen = np.concatenate((waiting, _sightings(reports)))
+            shared, hot = self._judge(seen)
+            is_open = seen["key"] >> 32 == seen["key"][-1] >> 32
+            answered = hot | (shared & ~is_open)
+            yield _by_block(seen[answered], hot[answered])
+            still_hot = np.unique(seen["key"][hot & is_open])
+            reminders = [(key, _ANSWERED, self.hot_count + 1, True) for key in still_hot]
+            waiting = np.concatenate((seen[is_open & ~hot], np.array(reminders, _SIGHTING)))
+        shared, hot = self._judge(waiting)
+        yield _by_block(waiting[shared], hot[shared])
+
+    def _judge(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether the anchor of each sighting is shared, and whether it is also hot."""
+        _, anchor, n_blocks = np.unique(seen["key"], return_inverse=True, return_counts=True)
+        shared = seen["shared"] | (n_blocks > 1)[anchor]
+        return shared, shared & (np.bincount(anchor, seen["count"]) > self.hot_count)[anchor]
+
+
+def _sightings(reports: pa.RecordBatch) -> np.ndarray:
+    fingerprints, offsets = unpack_rows(reports["fingerprints"], np.uint32)
+    report = owners_of(np.diff(offsets))
+    seen = np.empty(len(report), _SIGHTING)
+    seen["key"] = (reports["bucket"].to_numpy() << 32)[report] | fingerprints
+    seen["block_id"] = reports["block_id"].to_numpy()[report]
+    seen["count"] = unpack_rows(reports["counts"], np.uint32)[0]
+    seen["shared"] = unpack_rows(reports["shared"], bool)[0]
+    return seen
+
+
+def _by_block(shared: np.ndarray, hot: np.ndarray) -> Columns:
+    asking = np.flatnonzero(shared["block_id"] != _ANSWERED)
+    order = asking[np.argsort(shared["block_id"][asking])]
+    blocks, keys, hot = shared["block_id"][order], shared["key"][order], hot[order]
+    offsets = np.append(np.flatnonzero(run_starts(blocks)), len(blocks))
+    return {
+        "block_id": blocks[offsets[:-1]],
+        "shared": pack_rows(keys, offsets),
+        "hot": pack_rows(keys[hot], offsets_of(hot)[offsets]),
+    }

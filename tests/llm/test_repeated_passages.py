@@ -17,7 +17,10 @@ from tallyhouse.llm.common.text import TextBlock
 from tallyhouse.llm.dedup.bwt import common_prefixes, substring_classes, suffix_array
 from tallyhouse.llm.dedup.fragments import Fragments, fragments_of
 from tallyhouse.llm.dedup.repeated_passages import find_repeated_passages, remove_repeated_passages
+from tallyhouse.llm.dedup.shared_anchors import AnchorCensus
+from tallyhouse.llm.dedup.text_blocks import to_blocks
 from tallyhouse.session import session_settings
+from tallyhouse.storage.scratch import materialize
 from tests.helpers import rows
 from tests.llm.corpus import documents, prose, utf8
 
@@ -102,6 +105,26 @@ def test_frequent_and_periodic_passages_in_batches_of_any_size(spark, window, ho
     )
 
 
+def test_the_census_answers_alike_when_a_bucket_arrives_in_many_lots(spark):
+    corpus = [(n, f"{prose(0, 2)} {prose(n // 2 + 1, 2)} {prose(n + 99, 2)}") for n in range(24)]
+    texts = documents(spark, corpus, 12).selectExpr("doc_id", "0L AS text_key", "binary(text)")
+    blocks = materialize(to_blocks(texts), "blocks")
+
+    def answers(census):
+        return {
+            (row.block_id, kind, key)
+            for row in census.take(blocks).collect()
+            for kind in ("shared", "hot")
+            for key in np.frombuffer(b"".join(row[kind]), np.uint64)
+        }
+
+    at_once = answers(AnchorCensus(50, hot_count=5, n_buckets=9))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert answers(AnchorCensus(50, hot_count=5, n_buckets=9, report_bytes=0)) == at_once
+    kinds = Counter(kind for _, kind, _ in at_once)
+    assert 0 < kinds["hot"] < kinds["shared"]
+
+
 def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
     passage = "".join(f"{n:02}" for n in range(25))
     corpus = [(1, f"é{passage}é"), (2, f"<©{passage}è>"), (3, passage), (4, passage[1:]), (5, None)]
