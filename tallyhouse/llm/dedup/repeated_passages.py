@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from tallyhouse.llm.common.arrays import (
     merge_spans,
     offsets_of,
     owners_of,
+    pack_rows,
     ranges,
     run_starts,
     unpack_rows,
@@ -52,6 +52,10 @@ HOT_ANCHOR_FRAGMENTS = 1024
 
 _SHARED, _HOT = range(2)
 _SPAN_SCHEMA = "doc_id long, text_key long, start int, end int"
+# ``places`` packs where the fragment starts in that text. A row without a fragment is known to be
+# repeated, and packs the start and end of each span instead.
+_ROUTED_SCHEMA = "doc_id long, text_key long, route int, fragment binary, places binary"
+_PLACE = np.dtype("<i4")
 _SPANS_TYPE = "array<struct<start:int,end:int>>"
 
 
@@ -112,9 +116,7 @@ def _spans_of_originals(docs: DataFrame, window: int, hot_count: int) -> DataFra
         blocks = store(to_blocks(originals.withColumn("text_key", F.xxhash64("text"))), "texts")
         census = AnchorCensus.for_blocks(blocks, window, hot_count)
         suspects = blocks.join(store(census.take(blocks), "shared-anchors"), "block_id")
-        routed = map_batches(
-            suspects, partial(_route, census), f"{_SPAN_SCHEMA}, route long, fragment binary"
-        )
+        routed = map_batches(suspects, partial(_route, census), _ROUTED_SCHEMA)
         shards = routed.repartition("route").sortWithinPartitions("route", "doc_id")
         repeats = map_batches(shards, partial(_find_repeats, window), _SPAN_SCHEMA)
 
@@ -140,34 +142,37 @@ def _dispatch(
 ) -> Iterator[Columns]:
     """Rows for the shuffle, after combining equal fragments on the map side.
 
-    Only the first document here sends a fragment. For the others it is known to be repeated, and
-    they send just the span, with a null fragment.
+    Only the first document here sends a fragment, and only once however often it has it. For the
+    others it is known to be repeated.
     """
     if not len(fragments.starts):
         return
-    starts, ends = fragments.starts, fragments.ends(window)
     contents = fragments.contents(block.texts, window)
-    doc_ids = block.doc_ids[block.texts.text_at(starts)]
     same = contents.dictionary_encode().indices.to_numpy()
-    first = doc_ids == _least_by_group(doc_ids, same)[same]
-
-    sent = contents.filter(first)
-    routes = fragments.anchors[first] if by_anchor else hash_strings(to_bytes(sent))
-    yield _spans(block, starts[first], ends[first]) | {
-        "route": routes.view(np.int64),
-        "fragment": sent,
-    }
-    known = _spans(block, *merge_spans(starts[~first], ends[~first]))
-    yield known | {"route": known["text_key"], "fragment": [None] * len(known["start"])}
-
-
-def _spans(block: StoredBlock, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
-    text = block.texts.text_at(starts)
+    text = block.texts.text_at(fragments.starts)
+    first = block.doc_ids[text] == _least_by_group(block.doc_ids[text], same)[same]
+
+    grouped = np.flatnonzero(first)[np.argsort(same[first], kind="stable")]
+    opens = np.flatnonzero(run_starts(same[grouped]) | run_starts(text[grouped]))
+    sent = contents.take(grouped[opens])
+    routes = fragments.anchors[grouped[opens]] if by_anchor else hash_strings(to_bytes(sent))
+    rows = _places(block, fragments.starts[grouped], opens)
+    yield rows | {"route": routes.astype(np.int32), "fragment": sent}
+
+    edges = np.column_stack(merge_spans(fragments.starts[~first], fragments.ends(window)[~first]))
+    opens = np.flatnonzero(run_starts(block.texts.text_at(edges.ravel())))
+    rows = _places(block, edges.ravel(), opens)
+    yield rows | {"route": rows["text_key"].astype(np.int32), "fragment": [None] * len(opens)}
+
+
+def _places(block: StoredBlock, positions: np.ndarray, opens: np.ndarray) -> dict:
+    """One row for each run of positions in one text, given where the runs open."""
+    text = block.texts.text_at(positions)
+    places = (positions - block.texts.offsets[text]).astype(_PLACE)
     return {
-        "doc_id": block.doc_ids[text],
-        "text_key": block.text_keys[text],
-        "start": starts - block.texts.offsets[text],
-        "end": ends - block.texts.offsets[text],
+        "doc_id": block.doc_ids[text[opens]],
+        "text_key": block.text_keys[text[opens]],
+        "places": pack_rows(places, np.append(opens, len(places))),
     }
 
 
@@ -179,9 +184,10 @@ def _find_repeats(window: int, batches: Batches) -> Iterator[Columns]:
     """
     carried: list[pa.RecordBatch] = []
     for block in in_blocks(batches, "fragment", row_bytes=0):
-        known = block["fragment"].is_null()
-        yield block.filter(known)
-        rows = pa.concat_batches([*carried, block.filter(pc.invert(known))])
+        known = block.filter(block["fragment"].is_null())
+        edges, offsets = unpack_rows(known["places"], _PLACE)
+        yield _spans(known, owners_of(np.diff(offsets) // 2), edges[::2], edges[1::2])
+        rows = pa.concat_batches([*carried, block.filter(block["fragment"].is_valid())])
         if len(rows):
             encoded = rows["fragment"].dictionary_encode()
             yield _repeats_in(rows, encoded, window)
@@ -203,13 +209,17 @@ def _repeats_in(rows: pa.RecordBatch, fragments: pa.DictionaryArray, window: int
     edges = np.flatnonzero(run_starts(repeated) | run_starts(row))
     firsts, lengths = edges[repeated[edges]], np.diff(edges, append=len(row))[repeated[edges]]
     row = row[firsts]
-    starts = rows["start"].to_numpy()[row] + firsts - offsets_of(n_windows)[row]
-    return {
-        "doc_id": doc_ids[row],
-        "text_key": rows["text_key"].take(row),
-        "start": starts,
-        "end": starts + lengths + window - 1,
-    }
+    within_fragment = firsts - offsets_of(n_windows)[row]
+    places, offsets = unpack_rows(rows["places"], _PLACE)
+    n_places = np.diff(offsets)[row]
+    run = owners_of(n_places)
+    starts = places[ranges(offsets[row], n_places)] + within_fragment[run]
+    return _spans(rows, row[run], starts, starts + lengths[run] + window - 1)
+
+
+def _spans(rows: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
+    owners = {name: rows[name].take(row) for name in ("doc_id", "text_key")}
+    return owners | {"start": starts, "end": ends}
 
 
 def _least_by_group(values: np.ndarray, groups: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """A corpus stored as compressed blocks of whole texts.
 
-What one pass learns about a block can be joined back to it by shuffling a third of its text.
+What one pass learns about a block can be joined back to it without shuffling its raw text.
 """
 
 from collections.abc import Iterator
@@ -58,5 +58,5 @@ def _pack(batches: Batches) -> Iterator[Columns]:
             "text_keys": [block["text_key"].to_numpy()],
             "offsets": [offsets],
             "n_bytes": [len(joined)],
-            "packed": [zstandard.compress(joined, level=1)],
+            "packed": [zstandard.compress(joined)],
         }
