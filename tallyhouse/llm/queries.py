@@ -15,7 +15,7 @@ from tallyhouse.llm.quality.rules import apply_quality_rules, fit_line_model
 from tallyhouse.llm.search.top_k import quantize, top_k_by_inner_product
 from tallyhouse.llm.secrets.patterns import PATTERNS
 from tallyhouse.llm.secrets.scan import fit_secret_tagger, scan_secrets
-from tallyhouse.llm.tokens.byte_bpe import decode_ids, encode_texts
+from tallyhouse.llm.tokens.byte_bpe import encode_texts
 from tallyhouse.llm.tokens.counts import count_tokens
 from tallyhouse.llm.tokens.packing import pack_documents
 from tallyhouse.llm.tokens.pretokens import vocabulary_path
@@ -116,7 +116,7 @@ def query_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, with digests of its ids and of the decoded bytes."""
     ranks = vocabulary_path("byte_bpe_50k.tiktoken")
-    return decode_ids(encode_texts(_documents(spark, data_dir), ranks), ranks).select(
+    return encode_texts(_documents(spark, data_dir), ranks, and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

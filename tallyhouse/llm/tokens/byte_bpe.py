@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.common.arrays import pack_rows, unpack_rows
@@ -32,24 +33,38 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def byte_pair_encoder(ranks: Mapping[bytes, int]) -> CachingEncoder:
-    """The encoder that :func:`encode_texts` runs in each worker."""
-    return CachingEncoder(partial(_encode_pretokens, PairMerger(ranks)))
+class BytePairCodec:
+    """Both directions for one vocabulary, on blocks of rows."""
 
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self.encoder = CachingEncoder(partial(_encode_pretokens, PairMerger(ranks)))
+        by_id = {rank: token for token, rank in ranks.items()}
+        listed = [by_id.get(rank, _UNKNOWN_TOKEN) for rank in range(max(by_id) + 2)]
+        self._tokens = pa.array(listed, pa.large_binary())
 
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The bytes of the ids between each pair of neighbouring offsets."""
+        tokens = self._tokens.take(np.minimum(ids, len(self._tokens) - 1))
+        text, byte_offsets = unpack_rows(tokens, np.uint8)
+        return pack_rows(text, byte_offsets[offsets])
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, and_decode: bool = False) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``, packed as little-endian unsigned 32-bit integers.
 
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8
-    are read as U+FFFD. Every row is encoded by itself.
+    are read as U+FFFD. Every row is encoded by itself. ``and_decode`` also does the work of
+    :func:`decode_ids`, which saves a second Python worker per task.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(byte_pair_encoder(read_ranks(ranks_path)))
+    codec = _shared_codec(docs, ranks_path)
 
     def encode(texts: list[bytes]) -> Columns:
-        ids, offsets = encoder.value.encode(texts)
-        return {"n_tokens": np.diff(offsets), "token_ids": pack_rows(ids, offsets)}
+        ids, offsets = codec.value.encoder.encode(texts)
+        columns = {"n_tokens": np.diff(offsets), "token_ids": pack_rows(ids, offsets)}
+        return columns | ({"decoded": codec.value.decode(ids, offsets)} if and_decode else {})
 
-    return annotate(docs, encode, "n_tokens long, token_ids binary")
+    schema = "n_tokens long, token_ids binary"
+    return annotate(docs, encode, f"{schema}, decoded binary" if and_decode else schema)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -57,19 +72,19 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     Null ids decode to no bytes, and an id that the vocabulary lacks to U+FFFD.
     """
-    by_id = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    unknown = max(by_id) + 1
-    listed = [by_id.get(rank, _UNKNOWN_TOKEN) for rank in range(unknown + 1)]
-    tokens = encoded.sparkSession.sparkContext.broadcast(pa.array(listed, pa.large_binary()))
+    codec = _shared_codec(encoded, ranks_path)
 
     def decode(packed: list[bytes]) -> Columns:
-        ids, id_offsets = unpack_rows(pa.array(packed, pa.large_binary()), TOKEN_ID)
-        text, byte_offsets = unpack_rows(tokens.value.take(np.minimum(ids, unknown)), np.uint8)
-        return {"decoded": pack_rows(text, byte_offsets[id_offsets])}
+        ids, offsets = unpack_rows(pa.array(packed, pa.large_binary()), TOKEN_ID)
+        return {"decoded": codec.value.decode(ids, offsets)}
 
     return annotate(encoded, decode, "decoded binary", utf8("token_ids"))
 
 
+def _shared_codec(df: DataFrame, ranks_path: str) -> Broadcast[BytePairCodec]:
+    return df.sparkSession.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path)))
+
+
 def _encode_pretokens(merger: PairMerger, pretokens: list[bytes]) -> list[bytes]:
     split = regex.compile(SPLIT_PATTERN).findall
     matches, offsets = [], [0]

@@ -49,7 +49,8 @@ def test_counts_equal_those_of_the_library(spark, corpus_dir, corpus):
     tokenizer = Tokenizer.from_file(vocabulary_path(WORD_LEVEL))
     counts = (len(tokenizer.encode(text or "", add_special_tokens=False)) for _, text in corpus)
     assert Counter(rows(queries.query_token_counts(spark, corpus_dir))) == Counter(
-        (doc_id, len(utf8(text)), count, count > 2048) for (doc_id, text), count in zip(corpus, counts)
+        (doc_id, len(utf8(text)), count, count > 2048)
+        for (doc_id, text), count in zip(corpus, counts)
     )
 
 
@@ -105,7 +106,7 @@ def test_pieces_merge_alike_alone_and_in_step(name):
 
 
 def test_cutting_texts_into_pretokens_changes_no_id(ranks):
-    own, by_ranks = byte_bpe.byte_pair_encoder(ranks), library_encoding(ranks)
+    own, by_ranks = byte_bpe.BytePairCodec(ranks).encoder, library_encoding(ranks)
     by_file = Tokenizer.from_file(vocabulary_path(BYTE_LEVEL))
     cached = CachingEncoder(ByteLevelTokenizer(vocabulary_path(BYTE_LEVEL)).packed_ids)
 
