@@ -57,9 +57,11 @@ def read_warc(
 
     Spark 4.1 keeps one set of pushed predicates per loaded Python source, and would apply those
     of one query to the next. So pushing is off by default, and here nothing is pushed but
-    ``where``, which makes the result safe to filter and reuse in any way.
+    ``where``, which makes the result safe to filter and reuse in any way. Partitions are as large
+    as those of Spark's own file sources.
     """
     register_warc(spark)
-    records = spark.read.format(FORMAT).schema(schema).load(path, pushFilters=True).where(where)
+    split_bytes = spark._jconf.filesMaxPartitionBytes()
+    records = spark.read.load(path, FORMAT, schema, pushFilters=True, splitBytes=split_bytes)
     # No later filter can be moved below a generator.
-    return records.select(F.inline(F.array(F.struct("*"))))
+    return records.where(where).select(F.inline(F.array(F.struct("*"))))
