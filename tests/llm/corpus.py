@@ -18,11 +18,11 @@ ODD_TEXTS = [
     "a",
     "It's  3.14, they'll say.\n\n\tDon't   'S stop  ",
     "nul\x00byte \x1c\x1d \x0b\x0c end\x7f",
-    "no  break  em　 wide\u0085 next  line   x",
-    "Ünïcödé É é ΟΔΟΣ İstanbul ß ſ K 上海市 🙂🙂 ½ ٣",
+    "no\u00a0 break\u2003 em\u3000 wide\u0085 next\u2028 line \u1680 x",
+    "Ünïcödé É e\u0301 ΟΔΟΣ İstanbul ß \u017f \u212a 上海市 🙂🙂 ½ ٣",
     "a <|endoftext|> b<|startoftext|>c <|ENDOFTEXT|>,<|endoftext|>",
     "x" * 3000 + " " + "=" * 700 + " " * 300 + "ab" * 500,
-    "﻿mark, �.",
+    "\ufeffmark, \ufffd.",
 ]
 
 

@@ -23,7 +23,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, utf8
 
 RANKS, BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json"
 
-TRICKY_PARTS = [*" \n\t\r,.'sa1é€\x1c \u0085 　上🙂", "  ", "'ll", "<|endoftext|>"]
+TRICKY_PARTS = [*" \n\t\r,.'sa1é€\x1c\u00a0\u0085\u2003\u3000上🙂", "  ", "'ll", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(TRICKY_PARTS)).map("".join), max_size=5)
 
 
@@ -122,4 +122,4 @@ def test_cutting_texts_into_pretokens_changes_no_id(ranks):
 def test_missing_and_unknown_ids_decode(spark, ranks):
     ids = frame(spark, token_ids=[None, packed([ranks[b"a"], 2**31])], decoded="xy")
     decoded = byte_bpe.decode_ids(ids, vocabulary_path(RANKS)).select("decoded")
-    assert rows(decoded) == [(b"",), ("a�".encode(),)]
+    assert rows(decoded) == [(b"",), ("a\ufffd".encode(),)]
