@@ -2,8 +2,8 @@
 
 1. Documents with equal shingle sets collapse into one set, however many they are.
 2. Sets that agree in a band of their signatures share a *bucket*.
-3. Each set is compared with the first set of each of its buckets. That takes linear time and
-   already connects nearly all of a large group of near copies.
+3. Each set is compared with the most central set of each of its buckets. That takes linear time
+   and already connects nearly all of a large group of near copies.
 4. Buckets that still hold several components are cut into tiles of a bounded size, where all
    pairs across components are examined. So no bucket is capped, and none goes to one task.
 
@@ -13,11 +13,12 @@ execution split it.
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.arrays import lengths_of, pack_rows
 from tallyhouse.llm.common.tasks import Columns, annotate, utf8
+from tallyhouse.llm.dedup.cells import star_cells, tile_cells, with_component
 from tallyhouse.llm.dedup.components import connected_components
 from tallyhouse.llm.dedup.shingles import shingle_sets
 from tallyhouse.llm.dedup.superminhash import SLOT, signatures
@@ -25,7 +26,7 @@ from tallyhouse.llm.dedup.verification import Similarity, confirmed_links
 from tallyhouse.storage.scratch import Store, freeing_shuffles, materialize, temporary_tables
 
 # The expected number of sets on one side of a tile.
-TILE_SETS = 512
+TILE_SETS = 256
 
 # Together these tell apart rows that share an id.
 _ROW = ["doc_id", "text_key"]
@@ -49,9 +50,9 @@ def near_duplicate_groups(
         members = store(_bucket_members(sets, similarity, store), "bucket-members")
         contenders = store(_with_texts(sets.join(members, "set_id", "semi"), texts), "contenders")
 
-        stars = confirmed_links(_star_cells(members, tile_sets), contenders, similarity)
+        stars = confirmed_links(star_cells(members, tile_sets), contenders, similarity)
         forest = connected_components(stars, store)
-        tiles = _tile_cells(members, forest, tile_sets, store)
+        tiles = tile_cells(members, forest, tile_sets, store)
         bridges = store(confirmed_links(tiles, contenders, similarity), "bridges")
         if not bridges.isEmpty():
             forest = connected_components(forest.union(bridges), store)
@@ -101,71 +102,26 @@ def _with_texts(sets: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The sets in every bucket of two or more, with its ``size`` and its first set, ``pivot``."""
+    """The sets in every bucket of two or more, with its ``size`` and ``pivot``.
+
+    The pivot is the set with the most company over all its buckets. In a family of edited copies
+    that is the one they were made from, which may be the only one that each of them is close to.
+    """
     width = similarity.band_slots * SLOT.itemsize
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     banded = sets.select("*", band).select("set_id", "band", bucket.alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(
-        F.min("set_id").alias("pivot"), F.count("*").alias("size")
-    )
-    return banded.join(store(buckets.where(F.col("size") > 1), "buckets"), "bucket")
-
-
-def _star_cells(members: DataFrame, tile_sets: int) -> DataFrame:
-    """Cells with a pivot on one side and a bounded share of its buckets' sets on the other."""
-    others = members.where(F.col("set_id") != F.col("pivot"))
-    pairs = others.groupBy("pivot", "set_id").agg(F.max("size").alias("size"))
-    piece = _piece(F.ceil(F.col("size") / tile_sets))
-    sides = F.posexplode(F.array("pivot", "set_id")).alias("side", "set_id")
-    cells = pairs.select(F.xxhash64("pivot", piece).alias("cell"), sides).distinct()
-    return cells.withColumns({"component": F.col("set_id"), "band": F.lit(0)})
-
-
-def _tile_cells(members: DataFrame, forest: DataFrame, tile_sets: int, store: Store) -> DataFrame:
-    """Cells that cover every pair of a bucket's sets that is neither connected nor compared yet.
-
-    A bucket is cut into pieces, and a cell holds one or two of them. The pieces of its largest
-    component never meet each other, so a huge group with a few strangers costs linear time.
-    """
-    rest = _with_component(members.where(F.col("set_id") != F.col("pivot")), forest)
-    rest = store(rest.where(F.col("size") > 2), "bucket-components")
-    parts = rest.groupBy("bucket", "component").count()
-    mixed = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil(F.max("count") / tile_sets).alias("largest_pieces"),
-        F.ceil((F.sum("count") - F.max("count")) / tile_sets).alias("other_pieces"),
-    )
-    rest = rest.join(store(mixed.where(F.col("other_pieces") > 0), "mixed-buckets"), "bucket")
-
-    in_largest = F.col("component") == F.col("largest")
-    largest_pieces, other_pieces = F.col("largest_pieces"), F.col("other_pieces")
-    # The pieces of the largest component are numbered after the others.
-    piece_of_largest = other_pieces + _piece(largest_pieces)
-    piece = F.when(in_largest, piece_of_largest).otherwise(_piece(other_pieces))
-    n_met = F.when(in_largest, other_pieces).otherwise(other_pieces + largest_pieces)
-    met = F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met")
-    return rest.select("*", piece.alias("piece"), met).select(
-        F.xxhash64("bucket", F.least("piece", "met"), F.greatest("piece", "met")).alias("cell"),
-        F.expr("IF(piece = met, component, piece)").alias("side"),
-        "set_id",
-        "component",
-        "band",
-    )
-
-
-def _piece(n_pieces: Column) -> Column:
-    return F.pmod(F.xxhash64("set_id"), n_pieces)
-
-
-def _with_component(rows: DataFrame, forest: DataFrame) -> DataFrame:
-    joined = rows.join(forest.withColumnRenamed("node", "set_id"), "set_id", "left")
-    return joined.withColumn("component", F.coalesce("parent", "set_id")).drop("parent")
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    members = store(banded.join(store(sizes, "buckets"), "bucket"), "members")
+    company = F.sum("size").over(Window.partitionBy("set_id"))
+    most_central = F.max_by("set_id", F.struct("company", "set_id")).alias("pivot")
+    pivots = members.withColumn("company", company).groupBy("bucket").agg(most_central)
+    return members.join(store(pivots, "pivots"), "bucket")
 
 
 def _label(sketches: DataFrame, sets: DataFrame, forest: DataFrame, store: Store) -> DataFrame:
     """Name each component after its least document id, and pass that on to every document."""
-    placed = store(_with_component(sets.select("set_id", "set_key", "doc_id"), forest), "placed")
+    placed = store(with_component(sets.select("set_id", "set_key", "doc_id"), forest), "placed")
     names = store(placed.groupBy("component").agg(F.min("doc_id").alias("least_id")), "names")
     named = placed.join(names, "component").select("set_key", "least_id")
     # Documents without words share a key that no set has.

@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.common.arrays import GOLDEN, scramble
+from tallyhouse.llm.dedup.cells import tile_cells
 from tallyhouse.llm.dedup.components import connected_components
 from tallyhouse.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallyhouse.llm.dedup.superminhash import signatures
@@ -69,6 +71,36 @@ def test_crowded_buckets_lose_no_link(spark):
     assert groups_of(spark, corpus, tile_sets=8) == brute_force(corpus)
 
 
+def test_copies_that_are_close_only_to_their_source_need_no_tiles(spark):
+    source = numbered_words(0, 104)
+    corpus = [(n, f"{source} {numbered_words(n * 1000, n * 1000 + 25)}") for n in range(1, 200)]
+
+    def no_tiles(members, *others):
+        return tile_cells(members.limit(0), *others)
+
+    with patch("tallyhouse.llm.dedup.near_duplicates.tile_cells", no_tiles):
+        assert {row[2] for row in groups_of(spark, [*corpus, (200, source)])} == {1}
+
+
+@pytest.mark.parametrize(("shift", "most_rows"), [(0, 400), (60, 8 * 400)], ids=["same", "apart"])
+def test_tiles_are_small_and_cover_each_unconnected_pair(spark, shift, most_rows):
+    # Eight buckets, in which all sets but every tenth belong to one component.
+    buckets = [range(1 + band * shift, 61 + band * shift) for band in range(8)]
+    members = spark.createDataFrame(
+        [(band, band, set_id, 61, 0) for band, sets in enumerate(buckets) for set_id in sets],
+        "bucket long, band int, set_id long, size long, pivot long",
+    )
+    forest = spark.range(500).where("id % 10 > 0").selectExpr("id AS node", "0L AS parent")
+    with temporary_tables() as store:
+        tiles = tile_cells(members, forest, 4, store).groupBy("cell")
+        cells = [row[1] for row in tiles.agg(F.collect_list(F.struct("set_id", "side"))).collect()]
+    pairs = (pair for cell in cells for pair in combinations(sorted(cell), 2))
+    covered = {(a.set_id, b.set_id) for a, b in pairs if a.side != b.side}
+    in_buckets = {pair for sets in buckets for pair in combinations(sets, 2)}
+    assert covered == {(a, b) for a, b in in_buckets if a % 10 == 0 or b % 10 == 0}
+    assert max(map(len, cells)) < 20 and sum(map(len, cells)) < most_rows
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     corpus = [(5, prose(1)), (3, prose(1) + " end"), (3, prose(1) + " end"), (7, None), (None, "a")]
     extra = {name: F.lit(name) for name in ("key", "row", "kept", "text_key")}
