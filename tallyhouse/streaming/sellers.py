@@ -23,15 +23,20 @@ ON_TIME_DAYS = 3
 def seller_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Per seller: all its invoices so far, and the last day on which one landed."""
     schema = "seller_code string, cnt bigint, last_day date"
-    return KeyedTable(spark, f"{folder}/counts", schema, ["seller_code"])
+    combine = {"cnt": F.sum, "last_day": F.max}
+    return KeyedTable(spark, f"{folder}/counts", schema, ["seller_code"], combine)
 
 
 def keep_seller_counts(lines: DataFrame, folder: str, every: str | None = None) -> None:
     """Keep :func:`seller_counts_table` current. No invoice is too late to count."""
     table = seller_counts_table(lines.sparkSession, folder)
-    sellers = parse_invoices(lines).groupBy("seller_code")
-    counts = sellers.agg(F.count("*").alias("cnt"), F.max(day_of("landed_at")).alias("last_day"))
-    run_updates(counts, lambda changed, _: table.upsert(changed), folder, every)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sellers = parse_invoices(batch).groupBy("seller_code")
+        added = sellers.agg(F.count("*").alias("cnt"), F.max(day_of("landed_at")).alias("last_day"))
+        add_once(table, added, batch_id)
+
+    run_updates(lines.select("landed_at", "line"), store, folder, every)
 
 
 def daily_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
