@@ -50,6 +50,8 @@ from tallyhouse.storage.scratch import freeing_shuffles, materialize, temporary_
 MIN_BYTES = 50
 HOT_ANCHOR_FRAGMENTS = 1024
 
+_REMEMBERED_WINDOWS = 300_000
+
 _SHARED, _HOT = range(2)
 _SPAN_SCHEMA = "doc_id long, text_key long, start int, end int"
 # ``places`` packs where the fragment starts in that text. A row without a fragment is known to be
@@ -126,36 +128,55 @@ def _spans_of_originals(docs: DataFrame, window: int, hot_count: int) -> DataFra
         return materialize(by_text.agg(F.collect_list("span").alias("spans")), "repeated-spans")
 
 
+class _HotWindows:
+    """The least id with which a task has met each hot window, as far as a bounded memory goes."""
+
+    def __init__(self) -> None:
+        self._least_ids: dict[bytes, int] = {}
+
+    def lower(self, windows: list[bytes], doc_ids: np.ndarray) -> np.ndarray:
+        """Note an id for each of these distinct windows, and return the least ids so far."""
+        if len(self._least_ids) > _REMEMBERED_WINDOWS:
+            self._least_ids.clear()
+        least = np.minimum(doc_ids, list(map(self._least_ids.get, windows, doc_ids.tolist())))
+        self._least_ids.update(zip(windows, least.tolist(), strict=True))
+        return least
+
+
 def _route(census: AnchorCensus, batches: Batches) -> Iterator[Columns]:
+    hot_windows = _HotWindows()
     for block, row in open_blocks(batches):
         shared, hot = (unpack_rows(row[name].values, np.uint64)[0] for name in ("shared", "hot"))
         statuses = IntTable(shared, np.where(np.isin(shared, hot), _HOT, _SHARED))
         for fragments in fragments_of(block.texts, census.window):
             status = statuses.get(census.keys_of(fragments.anchors))
-            yield from _dispatch(block, fragments[status == _SHARED], census.window, by_anchor=True)
+            yield from _dispatch(block, fragments[status == _SHARED], census.window)
             windows = fragments[status == _HOT].single_windows()
-            yield from _dispatch(block, windows, census.window, by_anchor=False)
+            yield from _dispatch(block, windows, census.window, hot_windows)
 
 
 def _dispatch(
-    block: StoredBlock, fragments: Fragments, window: int, by_anchor: bool
+    block: StoredBlock, fragments: Fragments, window: int, hot: _HotWindows | None = None
 ) -> Iterator[Columns]:
-    """Rows for the shuffle, after combining equal fragments on the map side.
+    """Rows for the shuffle, routed by anchor or, if ``hot``, by content.
 
-    Only the first document here sends a fragment, and only once however often it has it. For the
-    others it is known to be repeated.
+    Equal fragments are combined on the map side. Only the first document sends one, and only once
+    however often it has it. For the others it is known to be repeated.
     """
     if not len(fragments.starts):
         return
     contents = fragments.contents(block.texts, window)
-    same = contents.dictionary_encode().indices.to_numpy()
-    text = block.texts.text_at(fragments.starts)
-    first = block.doc_ids[text] == _least_by_group(block.doc_ids[text], same)[same]
+    encoded = contents.dictionary_encode()
+    same, text = encoded.indices.to_numpy(), block.texts.text_at(fragments.starts)
+    least_ids = _least_by_group(block.doc_ids[text], same)
+    if hot:
+        least_ids = hot.lower(to_bytes(encoded.dictionary), least_ids)
+    first = block.doc_ids[text] == least_ids[same]
 
     grouped = np.flatnonzero(first)[np.argsort(same[first], kind="stable")]
     opens = np.flatnonzero(run_starts(same[grouped]) | run_starts(text[grouped]))
     sent = contents.take(grouped[opens])
-    routes = fragments.anchors[grouped[opens]] if by_anchor else hash_strings(to_bytes(sent))
+    routes = hash_strings(to_bytes(sent)) if hot else fragments.anchors[grouped[opens]]
     rows = _places(block, fragments.starts[grouped], opens)
     yield rows | {"route": routes.astype(np.int32), "fragment": sent}
 
