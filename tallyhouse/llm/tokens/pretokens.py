@@ -24,7 +24,7 @@ from tallyhouse.llm.common.text import (
 # Token ids are stored in binary columns as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 650_000
 LONGEST_CACHED_BYTES = 40
 
 _SPACE, _CONTROL, _LETTER, _STOP, _TWO_BYTE_SPACE, _THREE_BYTE_SPACE = range(1, 7)
@@ -49,7 +49,10 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class PretokenCache(Generic[Value]):
-    """Remembers a value per pre-token, and starts afresh when ``capacity`` is reached."""
+    """Remembers a value for each of about ``capacity`` pre-tokens.
+
+    When full, it forgets those it met last: the frequent ones are among the first to turn up.
+    """
 
     def __init__(self, capacity: int = CACHE_ENTRIES) -> None:
         self._capacity = capacity
@@ -67,7 +70,8 @@ class PretokenCache(Generic[Value]):
             if len(pretoken) <= LONGEST_CACHED_BYTES:
                 self._values[pretoken] = value
         if len(self._values) > self._capacity:
-            self._values.clear()
+            for _ in range(len(self._values) - self._capacity * 3 // 4):
+                self._values.popitem()
         return values
 
 

@@ -82,8 +82,8 @@ def test_a_cache_computes_only_misses_and_stays_bounded():
 
     assert cache.get([b"", b"bb"], lengths) == [0, 2]
     assert cache.get([b"bb", b"", b"c"], lengths) == [2, 0, 1]
-    assert cache.get([b"bb"], lengths) == [2]
-    assert computed == [b"", b"bb", b"c", b"bb"]
+    assert cache.get([b"", b"c"], lengths) == [0, 1]
+    assert computed == [b"", b"bb", b"c", b"c"]
 
 
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, corpus_dir, corpus, ranks):
