@@ -12,14 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tallyhouse.llm.common.arrays import pack_rows, unpack_rows
 from tallyhouse.llm.common.tasks import Columns, annotate, utf8
 from tallyhouse.llm.tokens.merging import PairMerger
-from tallyhouse.llm.tokens.pretokens import TOKEN_ID, CachingEncoder
+from tallyhouse.llm.tokens.pretokens import TOKEN_ID, CachingEncoder, is_plain_word
 
 # The split pattern of the 50k byte-level vocabularies. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -86,10 +87,12 @@ def _shared_codec(df: DataFrame, ranks_path: str) -> Broadcast[BytePairCodec]:
 
 
 def _encode_pretokens(merger: PairMerger, pretokens: list[bytes]) -> list[bytes]:
-    split = regex.compile(SPLIT_PATTERN).findall
+    # This engine agrees with tiktoken on what is a letter; the regex module knows newer ones.
+    split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
     matches, offsets = [], [0]
     for pretoken in pretokens:
-        matches += split(pretoken.decode(errors="replace"))
+        text = pretoken.decode(errors="replace")
+        matches += [pretoken] if is_plain_word(text) else [part.encode() for part, _ in split(text)]
         offsets.append(len(matches))
-    ids = merger.encode([match.encode() for match in matches])
+    ids = merger.encode(matches)
     return [b"".join(ids[start:end]) for start, end in pairwise(offsets)]

@@ -93,6 +93,11 @@ def byte_level_pretokens(block: TextBlock) -> Spans:
     return Spans(block.data, block.offsets, edges[opening], edges[opening + 1])
 
 
+def is_plain_word(text: str) -> bool:
+    """Whether a text is letters after at most one space, and so one match of the pattern."""
+    return text.removeprefix(" ").isalpha()
+
+
 class CachingEncoder:
     """Encodes whole texts for a byte-level tokenizer, given the packed ids of pre-tokens."""
 

@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tallyhouse.llm.tokens.pretokens import is_plain_word
+
 # The library makes a large object per input, so it gets only this many at a time.
 _INPUTS_PER_CALL = 512
 
@@ -56,8 +58,8 @@ class ByteLevelTokenizer:
         tokenize = self._tokenizer.model.tokenize
         for pretoken in pretokens:
             text = pretoken.decode(errors="replace")
-            # A plain word is one match of the pattern, and the model alone is far quicker.
-            if text.removeprefix(" ").isalpha():
+            # A plain word needs no splitting, and the model alone is far quicker.
+            if is_plain_word(text):
                 spelt = pretoken.decode("latin-1").translate(_BYTE_ALPHABET)
                 ids = [token.id for token in tokenize(spelt)]
             else:

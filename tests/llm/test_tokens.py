@@ -119,6 +119,12 @@ def test_cutting_texts_into_pretokens_changes_no_id(ranks):
     check()
 
 
+def test_characters_from_all_of_unicode_split_as_in_the_library(ranks):
+    texts = [f"{chr(code)}'s" for code in range(0, 0x34000, 13) if not 0xD800 <= code < 0xE000]
+    expected = list(map(library_encoding(ranks).encode_ordinary, texts))
+    assert encoded_by(byte_bpe.BytePairCodec(ranks).encoder, texts) == expected
+
+
 def test_missing_and_unknown_ids_decode(spark, ranks):
     ids = frame(spark, token_ids=[None, packed([ranks[b"a"], 2**31])], decoded="xy")
     decoded = byte_bpe.decode_ids(ids, vocabulary_path(RANKS)).select("decoded")
