@@ -1,19 +1,22 @@
 """Exact top-k search by inner product, with one M-tree per shard of the vectors.
 
 Vectors and queries are both hashed into groups of a bounded size, since either can be too many to
-broadcast. A task holds one shard and one block of queries, and emits only ``k`` rows per query.
+broadcast. A task holds one shard and one block of queries at a time, and however many shards it
+searches, it sends only ``k`` rows per query on to the final ranking.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.arrays import lengths_of
-from tallyhouse.llm.common.tasks import ship_package
+from tallyhouse.llm.common.tasks import Batches, Columns, map_batches, ship_package
 from tallyhouse.llm.search.mtree import MTree
 
 SCALE = 1024
@@ -57,11 +60,28 @@ def top_k_by_inner_product(
     matches = by_shard.cogroup(by_block).applyInArrow(
         lambda shard, block: _search(shard, block, k), "query_id long, vec_id long, score long"
     )
-    # One shuffle by query serves both steps; a query brings only k rows from each shard.
-    best = matches.repartition("query_id").groupBy("query_id", "vec_id").max("score")
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = best.toDF(*matches.columns).withColumn("rank", F.row_number().over(by_score))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best_in_each_partition(best_in_each_partition(matches, k).repartition("query_id"), k)
+
+
+def best_in_each_partition(matches: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best distinct ids within each partition, with their ``rank`` there."""
+    in_order = matches.drop("rank").sortWithinPartitions("query_id", F.desc("score"), "vec_id")
+    schema = "query_id long, rank int, vec_id long, score long"
+    return map_batches(in_order, partial(_first_distinct, k), schema)
+
+
+def _first_distinct(k: int, batches: Batches) -> Iterator[Columns]:
+    query, chosen = None, set()
+    for batch in batches:
+        ranks = np.zeros(len(batch), np.int32)
+        query_ids, vec_ids = (batch[name].to_numpy().tolist() for name in ("query_id", "vec_id"))
+        for row, (query_id, vec_id) in enumerate(zip(query_ids, vec_ids, strict=True)):
+            if query_id != query:
+                query, chosen = query_id, set()
+            if len(chosen) < k and vec_id not in chosen:
+                chosen.add(vec_id)
+                ranks[row] = len(chosen)
+        yield batch.append_column("rank", pa.array(ranks)).filter(ranks > 0)
 
 
 def _deal(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:

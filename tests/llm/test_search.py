@@ -7,7 +7,8 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.search.mtree import MTree
-from tallyhouse.llm.search.top_k import quantize, top_k_by_inner_product
+from tallyhouse.llm.search.top_k import best_in_each_partition, quantize, top_k_by_inner_product
+from tallyhouse.session import session_settings
 from tests.helpers import assert_matches_sql, rows
 
 
@@ -58,6 +59,14 @@ def test_many_shards_and_query_blocks_give_the_same_answer(spark):
     ]
 
 
+def test_a_task_sends_only_the_best_distinct_matches_of_all_its_shards(spark):
+    found = [(1, 7, 50), (2, 7, 5), (1, 9, 10), (1, 7, 40), (1, 8, 10), (1, 6, -3)]
+    matches = spark.createDataFrame(found, "query_id long, vec_id long, score long").coalesce(1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        best = rows(best_in_each_partition(matches, k=2))
+    assert best == [(1, 1, 7, 50), (1, 2, 8, 10), (2, 1, 7, 5)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [1.0, None], [math.nan, 0.0], [math.inf], [1e30, 1.0]]
     usable = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5]), (2, []), (3, [0.0, 1.0])]
