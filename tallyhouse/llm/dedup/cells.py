@@ -7,6 +7,7 @@ Bucket members have ``bucket``, ``band``, ``set_id``, and the bucket's ``size``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.common.skew import join_groups
 from tallyhouse.storage.scratch import Store
 
 _CROWD_COLUMNS = ("bucket", "band", "set_id", "component", "largest", "n_largest", "n_others")
@@ -62,7 +63,8 @@ def _mixed_buckets(members: DataFrame, store: Store) -> DataFrame:
         (F.sum("count") - F.max("count")).alias("n_others"),
     )
     mixed = store(buckets.where(F.col("n_others") > 0), "mixed-buckets")
-    return store(members.join(mixed, "bucket").select(*_CROWD_COLUMNS), "mixed-members")
+    in_mixed = join_groups(members, mixed, "bucket", _n_sets(), "set_id")
+    return store(in_mixed.select(*_CROWD_COLUMNS), "mixed-members")
 
 
 def _pooled(members: DataFrame, store: Store) -> DataFrame:
@@ -71,19 +73,29 @@ def _pooled(members: DataFrame, store: Store) -> DataFrame:
     A family of similar texts shows up again in every band, and is then examined only once.
     """
     is_other = F.col("component") != F.col("largest")
-    size = (F.col("n_largest") + F.col("n_others")).cast("double")
-    by_set = members.groupBy("largest", "component", "set_id")
-    distinct = store(by_set.agg(F.sum(F.when(is_other, size)).alias("n_pairs")), "crowd-members")
+    size = _n_sets().cast("double")
+    by_set = members.groupBy("largest", "component", "set_id").agg(
+        F.sum(F.when(is_other, size)).alias("n_pairs"), F.count("*").alias("n_members")
+    )
+    distinct = store(by_set, "crowd-members")
     crowds = distinct.groupBy("largest").agg(
         F.count_if(~is_other).alias("n_largest"),
         F.count_if(is_other).alias("n_others"),
         F.sum("n_pairs").alias("n_pairs_apart"),
+        F.sum("n_members").alias("n_members_apart"),
     )
-    pools = store(crowds.where(F.col("n_others") * size < F.col("n_pairs_apart")), "pools")
-    pooled = distinct.join(pools, "largest").withColumns(
-        {"bucket": F.xxhash64("largest"), "band": F.lit(0)}
-    )
-    return members.join(pools, "largest", "anti").unionByName(pooled.select(*_CROWD_COLUMNS))
+    crowds = store(crowds, "crowds")
+    saves_pairs = F.col("n_others") * size < F.col("n_pairs_apart")
+
+    pooled = join_groups(distinct, crowds.where(saves_pairs), "largest", _n_sets(), "set_id")
+    pooled = pooled.withColumns({"bucket": F.xxhash64("largest"), "band": F.lit(0)})
+    unpooled = crowds.where(~saves_pairs).select("largest", "n_members_apart")
+    apart = join_groups(members, unpooled, "largest", F.col("n_members_apart"), "set_id")
+    return apart.select(*_CROWD_COLUMNS).union(pooled.select(*_CROWD_COLUMNS))
+
+
+def _n_sets() -> Column:
+    return F.col("n_largest") + F.col("n_others")
 
 
 def _piece(n_pieces: Column) -> Column:

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.common.skew import join_groups
 from tallyhouse.llm.common.tasks import Batches, Columns, map_batches
 from tallyhouse.storage.scratch import Store
 
@@ -55,14 +56,13 @@ def connected_components(
 
     That least node gets no row. ``store`` keeps the table of each pass.
     """
-    forest = store(_merge_parents(links, nodes_in_memory), "forest")
-    while not (loose := store(_loose_nodes(forest), "loose-nodes")).isEmpty():
-        # A parent can have most nodes as children; adaptive execution splits this join then.
-        jumped = forest.join(loose, "parent", "left").select(
-            "node", F.coalesce("grandparent", "parent").alias("parent")
-        )
-        forest = store(_merge_parents(jumped, nodes_in_memory), "forest")
-    return forest
+    while True:
+        forest = store(_merge_parents(links, nodes_in_memory), "forest")
+        junctions = store(_junctions(forest), "junctions")
+        if junctions.where(F.col("grandparent").isNotNull()).isEmpty():
+            return forest
+        jumped = join_groups(forest, junctions, "parent", F.col("n_links"), "node", "left")
+        links = jumped.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
 def _merge_parents(links: DataFrame, limit: int) -> DataFrame:
@@ -85,9 +85,13 @@ def _union_find(limit: int, keep_nodes_whole: bool, batches: Batches) -> Iterato
     yield sets.links()
 
 
-def _loose_nodes(forest: DataFrame) -> DataFrame:
-    """Nodes that have several parents, or a parent and a child, with their least parent."""
+def _junctions(forest: DataFrame) -> DataFrame:
+    """Each node with several links as ``parent``, and its least parent, if any, as ``grandparent``.
+
+    The forest is final once all of them are roots.
+    """
     ends = forest.union(forest.select("parent", F.lit(None)))
-    nodes = ends.groupBy("node").agg(F.min("parent").alias("least"), F.count("*").alias("links"))
-    loose = nodes.where(F.col("least").isNotNull() & (F.col("links") > 1))
-    return loose.select(F.col("node").alias("parent"), F.col("least").alias("grandparent"))
+    nodes = ends.groupBy("node").agg(
+        F.min("parent").alias("grandparent"), F.count("*").alias("n_links")
+    )
+    return nodes.where(F.col("n_links") > 1).withColumnRenamed("node", "parent")

@@ -7,8 +7,7 @@
 4. Buckets that still hold several components are cut into tiles of a bounded size, where all
    pairs across components are examined. So no bucket is capped, and none goes to one task.
 
-Every join on a key that can be hot meets a stored table with one row per key, which lets adaptive
-execution split it.
+A set, a bucket or a component can hold much of the corpus, so the joins on them salt hot keys.
 """
 
 import numpy as np
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.arrays import lengths_of, pack_rows
+from tallyhouse.llm.common.skew import join_groups
 from tallyhouse.llm.common.tasks import Columns, annotate, utf8
 from tallyhouse.llm.dedup.cells import star_cells, tile_cells, with_component
 from tallyhouse.llm.dedup.components import connected_components
@@ -75,6 +75,10 @@ def _text_key() -> Column:
     return F.xxhash64(utf8()).alias("text_key")
 
 
+def _is_linkable() -> Column:
+    return (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+
+
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(block: list[bytes]) -> Columns:
         sets = shingle_sets(block, similarity.shingle_words)
@@ -89,11 +93,12 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """The first document with each shingle set, under a new ``set_id``."""
-    linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    """The first of the ``n_copies`` documents with each shingle set, under a new ``set_id``."""
     first = F.min(F.struct(*_ROW, "n_shingles", "signature")).alias("first")
-    sets = linkable.groupBy("set_key").agg(first)
-    return sets.select("set_key", "first.*", F.monotonically_increasing_id().alias("set_id"))
+    by_set = sketches.where(_is_linkable()).groupBy("set_key")
+    sets = by_set.agg(first, F.count("*").alias("n_copies"))
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    return sets.select("set_key", "n_copies", "first.*", set_id)
 
 
 def _with_texts(sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -112,24 +117,27 @@ def _bucket_members(sets: DataFrame, similarity: Similarity, store: Store) -> Da
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     banded = sets.select("*", band).select("set_id", "band", bucket.alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = store(banded.join(store(sizes, "buckets"), "bucket"), "members")
+    sized = join_groups(banded, store(sizes, "buckets"), "bucket", F.col("size"), "set_id")
+    members = store(sized, "members")
     company = F.sum("size").over(Window.partitionBy("set_id"))
     most_central = F.max_by("set_id", F.struct("company", "set_id")).alias("pivot")
-    pivots = members.withColumn("company", company).groupBy("bucket").agg(most_central)
-    return members.join(store(pivots, "pivots"), "bucket")
+    by_bucket = members.withColumn("company", company).groupBy("bucket", "size")
+    pivots = store(by_bucket.agg(most_central), "pivots")
+    return join_groups(members.drop("size"), pivots, "bucket", F.col("size"), "set_id")
 
 
 def _label(sketches: DataFrame, sets: DataFrame, forest: DataFrame, store: Store) -> DataFrame:
     """Name each component after its least document id, and pass that on to every document."""
-    placed = store(with_component(sets.select("set_id", "set_key", "doc_id"), forest), "placed")
-    names = store(placed.groupBy("component").agg(F.min("doc_id").alias("least_id")), "names")
-    named = placed.join(names, "component").select("set_key", "least_id")
-    # Documents without words share a key that no set has.
-    rows = sketches.select(*_ROW, "n_shingles", "set_key").join(named, "set_key", "left")
-    component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("least_id", "doc_id"))
-    return rows.select(
-        *_ROW,
-        "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+    firsts = sets.select("set_id", "set_key", "n_copies", "doc_id")
+    placed = store(with_component(firsts, forest), "placed")
+    names = placed.groupBy("component").agg(
+        F.min("doc_id").alias("component_id"), F.count("*").alias("n_sets")
     )
+    named = join_groups(placed, store(names, "names"), "component", F.col("n_sets"), "set_id")
+    named = store(named.select("set_key", "n_copies", "component_id"), "named-sets")
+
+    linkable = sketches.where(_is_linkable())
+    linked = join_groups(linkable, named, "set_key", F.col("n_copies"), "doc_id").drop("n_copies")
+    alone = sketches.where(~_is_linkable()).withColumn("component_id", F.col("doc_id"))
+    kept = F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept")
+    return linked.unionByName(alone).select(*_ROW, "n_shingles", "component_id", kept)

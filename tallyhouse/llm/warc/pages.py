@@ -5,6 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.common.skew import join_groups
 from tallyhouse.llm.common.tasks import utf8
 from tallyhouse.llm.warc.source import FORMAT, read_warc, register_warc
 from tallyhouse.storage.scratch import temporary_table
@@ -34,13 +35,11 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     rows = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
     # SHA-1 is what WARC files state, but equal SHA-1 digests of different pages can be made.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    ids = groups.agg(F.max("page_id").alias("response_id"), F.min("page_id").alias("least_id"))
-    repeated = ids.where(F.col("least_id") < F.col("response_id")).drop("least_id")
-    # Once stored, it is broadcast if small. If not, adaptive execution splits a hot payload.
-    with temporary_table(repeated, "responses") as responses:
-        records = _as_records(rows.join(responses, "content", "left"))
-        records.write.format(FORMAT).mode("append").save(folder)
+    response_id = F.max(F.when(F.length("payload") >= min_revisit_bytes, F.col("page_id")))
+    groups = rows.groupBy("content").agg(response_id.alias("response_id"), F.count("*").alias("n"))
+    with temporary_table(groups.where(F.col("n") > 1), "responses") as responses:
+        matched = join_groups(rows, responses, "content", F.col("n"), "page_id", "left")
+        _as_records(matched).write.format(FORMAT).mode("append").save(folder)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
