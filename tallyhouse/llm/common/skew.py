@@ -22,10 +22,12 @@ def join_groups(
     among them by a hash of ``row_id``. So fewer keys are salted than there are slices: only those
     are broadcast, and only their summaries are copied.
     """
-    n_slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    slice_rows = math.ceil((groups.agg(F.sum(size)).first()[0] or 1) / n_slices)
-    n_salts, salt = F.greatest(F.ceil(size / slice_rows), F.lit(1)), unused_name()
+    total, greatest = (n or 0 for n in groups.agg(F.sum(size), F.max(size)).first())
+    slice_rows = math.ceil(total / (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    if greatest <= slice_rows:
+        return rows.join(groups, key, how)
 
+    n_salts, salt = F.greatest(F.ceil(size / slice_rows), F.lit(1)), unused_name()
     hot = groups.where(n_salts > 1).select(key, n_salts.alias(salt))
     chosen = F.coalesce(F.pmod(F.xxhash64(row_id), salt), F.lit(0))
     salted = rows.join(F.broadcast(hot), key, "left").withColumn(salt, chosen)
