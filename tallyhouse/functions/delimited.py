@@ -18,15 +18,20 @@ def split_line(line: Column, separator: str) -> Column:
 
     A line that is null, empty or only separators has no fields.
     """
-    if len(separator) != 1:
-        raise ValueError(f"the separator must be one character, not {separator!r}")
+    trimmed = _without_trailing(line, separator)
     pattern = separator if separator.isalnum() else "\\" + separator
-    # Trimming a chosen character walks the whole line, so only lines that need it are trimmed.
-    trimmed = F.when(line.endswith(separator), F.rtrim(line, F.lit(separator))).otherwise(line)
     no_fields = F.array().cast("array<string>")
     return F.when(trimmed != "", F.split(trimmed, pattern)).otherwise(no_fields)
 
 
+def count_fields(line: Column, separator: str) -> Column:
+    """The number of fields that :func:`split_line` gives, without building any of them."""
+    trimmed = _without_trailing(line, separator)
+    separator_bytes = F.octet_length(trimmed) - F.octet_length(F.replace(line, F.lit(separator)))
+    n_separators = (separator_bytes / len(separator.encode())).cast("int")
+    return F.when(trimmed != "", n_separators + 1).otherwise(0)
+
+
 def join_values(columns: Sequence[str], separator: str = TAB) -> Column:
     """The columns as one line of text. A missing value keeps its place and reads ``null``."""
     texts = [F.coalesce(F.col(name).cast("string"), F.lit(MISSING_TEXT)) for name in columns]
@@ -42,3 +47,10 @@ def protect_leading_mark(line: Column) -> Column:
     first_row_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     at_risk = (F.monotonically_increasing_id() == first_row_id) & line.startswith(BYTE_ORDER_MARK)
     return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
+def _without_trailing(line: Column, separator: str) -> Column:
+    if len(separator) != 1:
+        raise ValueError(f"the separator must be one character, not {separator!r}")
+    # Trimming a chosen character walks the whole line, so only lines that need it are trimmed.
+    return F.when(line.endswith(separator), F.rtrim(line, F.lit(separator))).otherwise(line)

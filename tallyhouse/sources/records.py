@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import SPACE, TAB
+from tallyhouse.functions.delimited import SPACE, TAB, count_fields
 from tallyhouse.functions.values import to_amount, to_count, to_time
 from tallyhouse.operators.rows import (
     OnBad,
@@ -44,9 +44,13 @@ class Layout:
         return keep_width(self.split(lines), self.width)
 
     def rejected(self, lines: DataFrame) -> DataFrame:
-        """All other lines as they came, with the ``reason`` for setting them aside."""
-        classified = self.split(lines).select(*lines.columns, self.status().alias("reason"))
-        return classified.where(F.col("reason") != "accepted")
+        """All other lines as they came, with the ``reason`` for setting them aside.
+
+        They are found by counting separators, so the accepted lines are not split again.
+        """
+        width = count_fields(F.col("line"), self.separator)
+        misfits = lines.where(width != self.width if self.exact_width else width < self.width)
+        return self.split(misfits).select(*lines.columns, self.status().alias("reason"))
 
     def status(self) -> Column:
         """Whether a split line is ``accepted``, ``blank``, ``short`` or ``long``."""

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.category_ids import section_of, self_and_ancestors
+from tallyhouse.functions.delimited import count_fields
 from tallyhouse.functions.values import to_amount, to_count, to_time
 from tallyhouse.operators.rows import (
     format_row,
@@ -39,6 +40,29 @@ def test_split_drops_only_trailing_empty_fields(spark, separator):
     assert split == {None: [], **{text: expected(text) for text in texts}}
 
 
+@pytest.mark.parametrize("separator", [" ", "\t", "\\", "§", "、"])
+def test_fields_are_counted_without_trailing_empty_ones(spark, separator):
+    def expected(text):
+        trimmed = text.rstrip(separator)
+        return len(trimmed.split(separator)) if trimmed else 0
+
+    texts = {"".join(chars) for n in range(6) for chars in product("é \t" + separator, repeat=n)}
+    counted = applied(spark, lambda line: count_fields(line, separator), [*texts, None])
+    assert counted == {None: 0, **{text: expected(text) for text in texts}}
+
+
+@pytest.mark.parametrize("exact_width", [False, True])
+def test_every_line_is_either_accepted_or_rejected(spark, exact_width):
+    # Made-up lines, some with bytes that are not UTF-8.
+    parts = [b"a", b" ", b"\xe4", b"\xff"]
+    texts = [b"".join(chars) for n in range(6) for chars in product(parts, repeat=n)]
+    raw = frame(spark, digits=[text.hex() for text in texts])
+    lines = raw.withColumn("line", F.unhex("digits").cast("string"))
+    layout = Layout(" ", 2, {}, exact_width)
+    sorted_out = (part(lines).select("digits") for part in (layout.accepted, layout.rejected))
+    assert sorted(rows(union_inputs(*sorted_out))) == sorted(rows(raw))
+
+
 def test_separator_must_be_one_character(spark):
     with pytest.raises(ValueError, match="one character"):
         split_fields(frame(spark, line=["a"]), "::")
