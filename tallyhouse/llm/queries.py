@@ -63,7 +63,10 @@ def query_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has secrets, with counts and a digest of those that patterns found."""
+    """Where each document has secrets, with counts and a digest of those that patterns found.
+
+    A pattern's span is its whole match, so that of an assignment starts at the keyword.
+    """
     docs = _documents(spark, data_dir)
 
     def of_kind(*kinds: str) -> Column:
@@ -73,7 +76,7 @@ def query_secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(spans, ",")
 
-    return scan_secrets(docs, fit_secret_tagger(docs)).select(
+    return scan_secrets(docs, fit_secret_tagger(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),

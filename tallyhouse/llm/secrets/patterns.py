@@ -30,16 +30,20 @@ class Secret(NamedTuple):
     end: int
 
 
-def match_patterns(texts: Sequence[bytes]) -> list[list[Secret]]:
-    """For each text, the byte spans of each kind's leftmost matches that do not overlap."""
+def match_patterns(texts: Sequence[bytes], whole_matches: bool = False) -> list[list[Secret]]:
+    """For each text, the byte spans of each kind's leftmost matches that do not overlap.
+
+    A span covers the secret alone, or with ``whole_matches`` all that its pattern matched.
+    """
     # Most texts have none, which Arrow's automaton finds out much faster than ``re``.
     suspects = pc.match_substring_regex(pa.array(texts, pa.large_binary()), _ANY_PATTERN)
-    return [_match(text) if hit else [] for text, hit in zip(texts, suspects.to_pylist())]
+    group = 0 if whole_matches else 1
+    return [_match(text, group) if hit else [] for text, hit in zip(texts, suspects.to_pylist())]
 
 
-def _match(text: bytes) -> list[Secret]:
+def _match(text: bytes, group: int) -> list[Secret]:
     return [
-        Secret(kind, *match.span(1))
+        Secret(kind, *match.span(group))
         for kind, pattern, least in _COMPILED
         for match in pattern.finditer(text)
         if len(match[1]) >= least

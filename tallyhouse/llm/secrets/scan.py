@@ -41,16 +41,20 @@ def fit_secret_tagger(
     return fit_chain_model(examples, token_chains(nothing, tokenize(nothing)).n_features, 3)
 
 
-def scan_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, tagger: ChainModel, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start`` and ``end`` in characters, by start.
 
     The kinds are those of ``patterns.PATTERNS`` and then ``tagged``, for what the tagger finds.
     One secret can be found as several kinds, which are then in that order. A null or empty text
     has no secrets. Every row is scanned by itself.
+
+    An ``assign`` span is the assigned value. With ``whole_matches`` it starts at the keyword, such
+    as ``password``, instead.
     """
 
     def scan(texts: list[bytes]) -> Columns:
-        return {"secrets": list(map(_in_characters, texts, find_secrets(texts, tagger)))}
+        found = find_secrets(texts, tagger, whole_matches)
+        return {"secrets": list(map(_in_characters, texts, found))}
 
     return annotate(docs, scan, "secrets array<struct<kind:string,start:long,end:long>>")
 
@@ -69,8 +73,10 @@ def redact_secrets(
     return annotate(docs, redact, f"{redacted} binary").withColumn("text", text).drop(redacted)
 
 
-def find_secrets(texts: Sequence[bytes], tagger: ChainModel) -> list[list[Secret]]:
-    """The byte spans of each text's secrets."""
+def find_secrets(
+    texts: Sequence[bytes], tagger: ChainModel, whole_matches: bool = False
+) -> list[list[Secret]]:
+    """The byte spans of each text's secrets; ``whole_matches`` is as in :func:`scan_secrets`."""
     block = TextBlock(texts)
     tokens = tokenize(block)
     chains = token_chains(block, tokens)
@@ -79,7 +85,7 @@ def find_secrets(texts: Sequence[bytes], tagger: ChainModel) -> list[list[Secret
     opening = np.flatnonzero((tags != OUTSIDE) & ~continues)
     closing = np.flatnonzero((tags != OUTSIDE) & ~np.roll(continues, -1))
 
-    found = match_patterns(texts)
+    found = match_patterns(texts, whole_matches)
     owners = tokens.text[opening]
     starts, ends = np.array([tokens.starts[opening], tokens.ends[closing]]) - block.offsets[owners]
     for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist(), strict=True):
